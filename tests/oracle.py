@@ -30,8 +30,15 @@ def duckdb_rows(sql: str, root: str):
 
 
 def _sig(x: float) -> float:
-    """Nine significant digits: sums of doubles differ in the last bits with summation order."""
-    return float(f"{x:.9g}") if x != 0 else 0.0
+    return float(x)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def _norm(v):
@@ -60,13 +67,37 @@ def normalise(rows) -> list:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+def _exact_part(item):
+    """The row with every number blanked out; rows are paired within equal exact parts."""
+    if isinstance(item, tuple) and item and item[0] == "2num":
+        return ("2num",)
+    if isinstance(item, tuple):
+        return tuple(_exact_part(x) for x in item)
+    return item
+
+
+def same_rows(a: list, b: list) -> bool:
+    if len(a) != len(b):
+        return False
+    groups: dict = {}
+    for side, rows in ((0, a), (1, b)):
+        for r in rows:
+            groups.setdefault(repr(_exact_part(r)), ([], []))[side].append(r)
+    for left, right in groups.values():
+        if len(left) != len(right):
+            return False
+        if not all(_close(x, y) for x, y in zip(sorted(left, key=repr), sorted(right, key=repr))):
+            return False
+    return True
+
+
 def assert_same(df, sql: str, root: str) -> None:
     """The Spark DataFrame and the SQL return the same columns and the same multiset of rows."""
     got = [tuple(r) for r in df.collect()]
     cols, want = duckdb_rows(sql, root)
     assert list(df.columns) == cols, (list(df.columns), cols)
     a, b = normalise(got), normalise(want)
-    if a != b:
+    if not same_rows(a, b):
         sa, sb = set(a), set(b)
         extra = [r for r in a if r not in sb][:3]
         missing = [r for r in b if r not in sa][:3]
