@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,15 +29,20 @@ def build_session(master: str | None = None, app_name: str = "strata", conf: dic
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for intermediate tables and checkpoints.
 
-    Jobs that must cut lineage or stage intermediate tables write below this folder so that every
-    executor can read it back after a failure.  The setting is never invented here: a deployment must
-    provide it.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context).  Only a
+    local-mode session without one gets a fresh private folder, set as its checkpoint folder; a cluster
+    session without the setting is refused, since a machine-local folder would not survive executor loss.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
+        value = tempfile.mkdtemp(prefix="strata-")
+        sc.setCheckpointDir(value)
+        value = sc.getCheckpointDir() or value
     return value.rstrip("/")
 
 
