@@ -110,72 +110,81 @@ def is_malformed(contract: Contract):
     return F.col(OBJ).isNull() | wrong
 
 
-def variant_schema_to_type(schema: str) -> str:
-    """Translate a merged variant schema into an inferred column type.
-
-    Whole numbers stay bigint, numbers with a fraction or exponent widen to double, booleans stay
-    boolean, objects become structs with fields sorted by name; strings, arrays, mixed kinds (VARIANT)
-    and only-null fields (VOID) become string.
-    """
-    pos = 0
-
-    def parse() -> str:
-        nonlocal pos
-        if schema.startswith("OBJECT<", pos):
-            pos += len("OBJECT<")
-            fields = []
-            while schema[pos] != ">":
-                if schema[pos] == "`":
-                    end = schema.index("`", pos + 1)
-                    name = schema[pos + 1:end]
-                    pos = end + 1
-                else:
-                    end = schema.index(":", pos)
-                    name = schema[pos:end]
-                    pos = end
-                pos += 2  # ": "
-                fields.append((name, parse()))
-                if schema.startswith(", ", pos):
-                    pos += 2
-            pos += 1
-            return "struct<" + ",".join(f"{n}:{t}" for n, t in sorted(fields)) + ">"
-        if schema.startswith("ARRAY<", pos):
-            depth = 0
-            while True:
-                ch = schema[pos]
-                depth += ch == "<"
-                depth -= ch == ">"
-                pos += 1
-                if depth == 0 and ch == ">":
-                    return "string"
-        end = pos
-        while end < len(schema) and schema[end] not in ",>":
-            end += 1
-        if schema[pos:end].startswith("DECIMAL") and end < len(schema) and schema[end] == ",":
-            end = schema.index(")", end) + 1
-        word = schema[pos:end]
-        pos = end
-        if word == "BIGINT":
-            return "bigint"
-        if word.startswith("DECIMAL") or word in ("DOUBLE", "FLOAT"):
-            return "double"
-        if word == "BOOLEAN":
-            return "boolean"
+KINDS = ["int", "frac", "bool", "string", "obj", "array", "null"]
+
+
+def kind_code(v):
+    """Coarse JSON kind used for type inference: int, frac (fraction or exponent), bool, string, obj,
+    array or null."""
+    k = J.kind_name(v)
+    return (F.when(k == "BIGINT", F.lit("int"))
+            .when(k.startswith("DECIMAL") | (k == "DOUBLE"), F.lit("frac"))
+            .when(k == "BOOLEAN", F.lit("bool"))
+            .when(k == "STRING", F.lit("string"))
+            .when(k.startswith("OBJECT"), F.lit("obj"))
+            .when(k.startswith("ARRAY"), F.lit("array"))
+            .otherwise(F.lit("null")))
+
+
+def kind_counts(values: DataFrame, keys, value: str = "v") -> DataFrame:
+    """Per key, how many values are of each kind (one mergeable aggregate)."""
+    code = kind_code(F.col(value))
+    return values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_all"),
+                                     *[F.count_if(code == k).alias(f"n_{k}") for k in KINDS])
+
+
+def inferred_type_of_counts(nested: str | None = None):
+    """Column expression turning kind counts into a type name.  Objects become ``nested`` when given
+    (a struct type name), else string."""
+    nonnull = F.col("n_all") - F.col("n_null")
+    obj = F.lit(nested) if nested is not None else F.lit("string")
+    return (F.when(nonnull == 0, F.lit("string"))
+            .when(F.col("n_int") == nonnull, F.lit("bigint"))
+            .when(F.col("n_int") + F.col("n_frac") == nonnull, F.lit("double"))
+            .when(F.col("n_bool") == nonnull, F.lit("boolean"))
+            .when(F.col("n_obj") == nonnull, obj)
+            .otherwise(F.lit("string")))
+
+
+def _type_name(c: dict, children: dict) -> str:
+    nonnull = c["n_all"] - c["n_null"]
+    if nonnull == 0:
         return "string"
-
-    return parse()
-
-
-def inferred_types(objects: DataFrame) -> DataFrame:
+    if c["n_int"] == nonnull:
+        return "bigint"
+    if c["n_int"] + c["n_frac"] == nonnull:
+        return "double"
+    if c["n_bool"] == nonnull:
+        return "boolean"
+    if c["n_obj"] == nonnull:
+        return "struct<" + ",".join(f"{k}:{t}" for k, t in sorted(children.items())) + ">"
+    return "string"
+
+
+def inferred_types(objects: DataFrame, max_depth: int = 16) -> DataFrame:
     """Infer a type for every top-level field over all objects, with nested objects as structs.
 
-    ``schema_of_variant_agg`` merges the value schemas of a field across all records as a mergeable
-    aggregate, so inference is one explode and one grouped aggregate; only the merged schema strings
-    (one per distinct field, bounded by the schema, not the data) are translated into type names.
+    Each nesting level is one explode and one grouped aggregate of kind counts per field path; a deeper
+    level is computed only while some field at the current level holds objects.  The aggregated counts
+    (one row per distinct field path, bounded by the schema, not the data) are assembled into type
+    names on the driver.
     """
-    fields = (objects.filter(F.col(OBJ).isNotNull())
-              .select(F.explode(F.try_variant_get(F.col(OBJ), "$", "map<string,variant>")).alias("field_name", "v"))
-              .groupBy("field_name")
-              .agg(F.schema_of_variant_agg("v").alias("merged"), F.count(F.lit(1)).alias("occurrences")))
-    translate = F.udf(variant_schema_to_type, "string")
-    return fields.select("field_name", translate("merged").alias("inferred_type"), "occurrences")
+    level = (objects.filter(F.col(OBJ).isNotNull())
+             .select(F.explode(F.try_variant_get(F.col(OBJ), "$", "map<string,variant>")).alias("k", "v"))
+             .select(F.array("k").alias("path"), "v"))
+    counts: dict[tuple, dict] = {}
+    for _ in range(max_depth):
+        found = {tuple(r.path): r.asDict() for r in kind_counts(level, ["path"]).collect()}
+        counts.update(found)
+        if not any(c["n_obj"] for c in found.values()):
+            break
+        level = (level.filter(kind_code(F.col("v")) == "obj")
+                 .select("path", F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "v"))
+                 .select(F.concat("path", F.array("k")).alias("path"), "v"))
+
+    def type_of(path: tuple) -> str:
+        kids = {p[-1]: type_of(p) for p in counts if len(p) == len(path) + 1 and p[:len(path)] == path}
+        return _type_name(counts[path], kids)
+
+    rows = [(p[0], type_of(p), counts[p]["n_all"]) for p in counts if len(p) == 1]
+    return objects.sparkSession.createDataFrame(rows, "field_name string, inferred_type string, occurrences bigint")
