@@ -119,3 +119,7 @@ PARSED_EVENT_TIMES = f"""SELECT timestamp, {event_time()} AS event_time
 FROM (SELECT DISTINCT timestamp FROM txn_landing WHERE timestamp IS NOT NULL)"""
 DISTINCT_USERS_PER_DAY = f"""SELECT {LANDING_DATE} AS landing_date, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(DISTINCT user_id) AS BIGINT) AS users_estimate FROM txn_landing GROUP BY 1"""
+
+SILVER_WITH_LINEAGE = f"""SELECT {C6}, file_id, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {LATEST_ORDER}) AS rn
+  FROM txn_landing WHERE {GOOD}) WHERE rn = 1 AND amount > 0"""

@@ -123,3 +123,14 @@ def element_rejects(docs: DataFrame, contract: Contract, text: str = "value") ->
     elements = document_elements(docs, text)
     reason = F.when(records.is_malformed(contract), F.lit(MALFORMED_RECORD))
     return elements.select(*[c for c in elements.columns if c != records.OBJ], reason.alias("error_reason"))
+
+
+def parse_mode_counts(lines: DataFrame, contract: Contract, text: str = "value", key: str = "file_id") -> DataFrame:
+    """Per file, what each parse mode yields: PERMISSIVE keeps every non-blank line, DROPMALFORMED the
+    well-formed ones, and FAILFAST succeeds only when no line is malformed.  Counts come from a full
+    parse of every field, so they do not change with the columns a later step keeps."""
+    objs = records.with_object(records.non_blank(lines, text), text)
+    bad = records.is_malformed(contract)
+    return objs.groupBy(key).agg(F.count(F.lit(1)).alias("permissive_rows"),
+                                 F.count_if(~bad).alias("dropmalformed_rows"),
+                                 (F.count_if(bad) == 0).alias("failfast_ok"))
