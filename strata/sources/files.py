@@ -77,8 +77,9 @@ def type_json_lines(lines: DataFrame, contract: Contract, text: str = "value", m
     if mode == "DROPMALFORMED":
         out = out.filter(~F.col("_bad"))
     elif mode == "FAILFAST":
-        out = out.withColumn("_bad", F.when(F.col("_bad"), F.raise_error(F.concat(
-            F.lit("Malformed record in FAILFAST mode: "), F.col(text)))).otherwise(F.col("_bad")))
+        # A filter is always evaluated, so the first malformed record fails the read whatever is selected.
+        out = out.filter(F.when(F.col("_bad"), F.raise_error(F.concat(
+            F.lit("Malformed record in FAILFAST mode: "), F.col(text)))).otherwise(F.lit(True)))
     cols = [*keep, *fields]
     if corrupt_column:
         cols.append(F.when(F.col("_bad"), F.col(text)).alias(corrupt_column))
