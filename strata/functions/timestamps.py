@@ -17,18 +17,30 @@ RFC3339_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[Tt](\d{2}):(\d{2}):(\d{2})(\.\d+)?(
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, RFC3339_PATTERN, idx)
+class _Parts:
+    """Pieces of a text already known to have the RFC 3339 shape: fixed offsets for date and time, the
+    zone at the end (``Z`` or ``+HH:MM``), and the optional fraction in between."""
+
+    def __init__(self, text: Column):
+        self.day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+        self.hour = F.substring(text, 12, 2).cast("int")
+        self.minute = F.substring(text, 15, 2).cast("int")
+        self.second = F.substring(text, 18, 2).cast("int")
+        is_z = F.upper(F.substring(text, -1, 1)) == "Z"
+        zone_len = F.when(is_z, F.lit(1)).otherwise(F.lit(6))
+        rest = F.substring(text, 20, 1 << 20)
+        self.fraction = F.substring(rest, F.lit(1), F.length(rest) - zone_len)
+        self.sign = F.when(is_z, F.lit(1)).when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        self.off_h = F.when(is_z, F.lit(0)).otherwise(F.substring(text, -5, 2).cast("int"))
+        self.off_m = F.when(is_z, F.lit(0)).otherwise(F.substring(text, -2, 2).cast("int"))
 
 
 def rfc3339_is_valid(text: Column) -> Column:
     """True when the whole text is a valid RFC 3339 date-time (existing date, in-range time and offset)."""
     shaped = text.rlike(RFC3339_PATTERN)
-    hour, minute, second = (_part(text, i).cast("int") for i in (4, 5, 6))
-    off_h = F.when(_part(text, 10) == "", F.lit(0)).otherwise(_part(text, 10).cast("int"))
-    off_m = F.when(_part(text, 11) == "", F.lit(0)).otherwise(_part(text, 11).cast("int"))
-    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59) & (off_h <= 23) & (off_m <= 59) & day.isNotNull()
+    p = _Parts(text)
+    in_range = ((p.hour <= 23) & (p.minute <= 59) & (p.second <= 59) & (p.off_h <= 23) & (p.off_m <= 59)
+                & p.day.isNotNull())
     return F.coalesce(shaped & F.when(shaped, in_range), F.lit(False)) & text.isNotNull()
 
 
@@ -37,17 +49,13 @@ def rfc3339_to_utc(text: Column) -> Column:
 
     The offset is subtracted to reach UTC; digits of the fraction beyond microseconds are truncated.
     """
-    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    hour, minute, second = (_part(text, i).cast("long") for i in (4, 5, 6))
-    frac = _part(text, 7)
-    micros_frac = F.when(frac == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(frac, 2, 6), 6, "0").cast("long"))
-    sign = F.when(_part(text, 9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(_part(text, 10) == "", F.lit(0)).otherwise(_part(text, 10).cast("long"))
-    off_m = F.when(_part(text, 11) == "", F.lit(0)).otherwise(_part(text, 11).cast("long"))
-    local_micros = (F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY)
-                    + hour * 3_600_000_000 + minute * 60_000_000 + second * 1_000_000 + micros_frac)
-    utc_micros = local_micros - sign * (off_h * 3_600_000_000 + off_m * 60_000_000)
+    p = _Parts(text)
+    micros_frac = F.when(F.length(p.fraction) == 0, F.lit(0)).otherwise(
+        F.rpad(F.substring(p.fraction, 2, 6), 6, "0").cast("long"))
+    local_micros = (F.unix_date(p.day).cast("long") * F.lit(_MICROS_PER_DAY)
+                    + p.hour.cast("long") * 3_600_000_000 + p.minute.cast("long") * 60_000_000
+                    + p.second.cast("long") * 1_000_000 + micros_frac)
+    utc_micros = local_micros - p.sign * (p.off_h.cast("long") * 3_600_000_000 + p.off_m.cast("long") * 60_000_000)
     return F.when(rfc3339_is_valid(text), F.timestamp_micros(utc_micros))
 
 
