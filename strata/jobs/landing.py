@@ -55,7 +55,9 @@ def rules_first_failure(spark, root):
 
 
 def rules_valid_rows(spark, root):
-    return quality.valid_rows(quality.classify(_records(spark, root)))
+    """Rows failing no rule.  Filtering on the rule predicates rather than the reason column lets the
+    NOT NULL key test reach the Parquet scan."""
+    return quality.good_rows(_records(spark, root))
 
 
 def rules_invalid_rows(spark, root):
