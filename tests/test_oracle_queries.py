@@ -3,8 +3,8 @@
 import pytest
 
 import oracle
-from strata.jobs import (audit_log, audit_log_sql, contract_tables, contract_tables_sql, landing, landing_sql,
-                         raw_feeds, raw_feeds_sql)
+from strata.jobs import (audit_log, audit_log_sql, contract_tables, contract_tables_sql, landed_files,
+                         landed_files_sql, landing, landing_sql, raw_feeds, raw_feeds_sql)
 from strata.plans import history
 
 PAIRS = [
@@ -32,6 +32,7 @@ PAIRS = [
     (landing.rejects_by_reason, landing_sql.REJECTS_BY_REASON),
     (landing.timestamp_parse_utc, landing_sql.PARSED_EVENT_TIMES),
     (history.silver_upsert_batches, landing_sql.SILVER_WITH_LINEAGE),
+    (landed_files.pending_files_after_stop, landed_files_sql.PENDING_FILES),
     (audit_log.reject_rate_per_run, audit_log_sql.REJECT_RATE_PER_RUN),
     (audit_log.latest_status_per_dataset, audit_log_sql.LATEST_STATUS),
     (audit_log.failed_steps_log, audit_log_sql.FAILURE_CAUSES),
