@@ -123,3 +123,34 @@ DISTINCT_USERS_PER_DAY = f"""SELECT {LANDING_DATE} AS landing_date, CAST(count(*
 SILVER_WITH_LINEAGE = f"""SELECT {C6}, file_id, landed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {LATEST_ORDER}) AS rn
   FROM txn_landing WHERE {GOOD}) WHERE rn = 1 AND amount > 0"""
+
+# A file's multiset of rows as a sorted list of row texts; NULL, NaN and -0.0 each keep their own text.
+FILE_COPIES = """WITH r AS (SELECT file_id, concat_ws('|', coalesce(CAST(txn_id AS VARCHAR), '~'),
+    coalesce(CAST(user_id AS VARCHAR), '~'), coalesce(CAST(amount AS VARCHAR), '~'),
+    coalesce('"' || location || '"', '~'), coalesce(CAST(merchant_id AS VARCHAR), '~'),
+    coalesce('"' || timestamp || '"', '~')) AS row_text FROM txn_landing),
+f AS (SELECT r.file_id, list(row_text ORDER BY row_text) AS rows_list, CAST(count(*) AS BIGINT) AS rows,
+             any_value(ff.landed_at) AS landed_at
+      FROM r JOIN feed_files ff USING (file_id) GROUP BY r.file_id),
+g AS (SELECT *, first_value(file_id) OVER (PARTITION BY rows_list ORDER BY landed_at, file_id) AS original_file_id FROM f)
+SELECT file_id, original_file_id, rows FROM g WHERE file_id <> original_file_id"""
+
+# Silver as of the end of every landing day, computed from scratch per day and compared day to day.
+SNAPSHOT_CHANGES = f"""WITH good AS (SELECT *, {LANDING_DATE} AS day FROM txn_landing WHERE {GOOD}),
+days AS (SELECT DISTINCT {LANDING_DATE} AS day FROM txn_landing),
+snap AS (SELECT * FROM (
+  SELECT d.day AS snap_day, g.*, row_number() OVER (PARTITION BY d.day, g.txn_id ORDER BY {LATEST_ORDER}) AS rn
+  FROM days d JOIN good g ON g.day <= d.day) WHERE rn = 1 AND amount > 0),
+ordered AS (SELECT day, lag(day) OVER (ORDER BY day) AS prev_day FROM days)
+SELECT o.day AS snapshot_date,
+  CAST((SELECT count(*) FROM snap s WHERE s.snap_day = o.day) AS BIGINT) AS silver_rows,
+  CAST((SELECT count(*) FROM snap c WHERE c.snap_day = o.day AND NOT EXISTS (
+        SELECT 1 FROM snap p WHERE p.snap_day = o.prev_day AND p.txn_id = c.txn_id)) AS BIGINT) AS inserted,
+  CAST((SELECT count(*) FROM snap c JOIN snap p ON p.txn_id = c.txn_id AND p.snap_day = o.prev_day
+        WHERE c.snap_day = o.day AND NOT (c.user_id IS NOT DISTINCT FROM p.user_id
+          AND (c.amount = p.amount OR (isnan(c.amount) AND isnan(p.amount)))
+          AND c.location IS NOT DISTINCT FROM p.location AND c.merchant_id IS NOT DISTINCT FROM p.merchant_id
+          AND c.timestamp IS NOT DISTINCT FROM p.timestamp)) AS BIGINT) AS updated,
+  CAST((SELECT count(*) FROM snap p WHERE p.snap_day = o.prev_day AND NOT EXISTS (
+        SELECT 1 FROM snap c WHERE c.snap_day = o.day AND c.txn_id = p.txn_id)) AS BIGINT) AS deleted
+FROM ordered o"""

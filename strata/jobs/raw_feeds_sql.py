@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from strata.jobs.landing_sql import event_time
+
 EVENT_LINES = """(SELECT l.file_id, l.line_no, l.text FROM feed_lines l
   JOIN feed_files f ON f.file_id = l.file_id AND f.dataset_name = 'events'
   WHERE trim(l.text) <> '')"""
@@ -43,3 +45,7 @@ SELECT file_id, got = c.names AS header_ok,
        WHEN try_cast(trim(got[1]) AS BIGINT) IS NOT NULL THEN 'no header'
        ELSE 'mismatch' END AS problem
 FROM n, c"""
+
+INVALID_DATE_TIMES = f"""WITH t AS (SELECT file_id, line_no, json_extract(text, '$.timestamp') AS j FROM {EVENT_OBJECTS})
+SELECT file_id, line_no, json_extract_string(j, '$') AS value FROM t
+WHERE json_type(j) = 'VARCHAR' AND {event_time("json_extract_string(j, '$')")} IS NULL"""

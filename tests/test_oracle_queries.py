@@ -33,6 +33,9 @@ PAIRS = [
     (landing.timestamp_parse_utc, landing_sql.PARSED_EVENT_TIMES),
     (history.silver_upsert_batches, landing_sql.SILVER_WITH_LINEAGE),
     (landed_files.pending_files_after_stop, landed_files_sql.PENDING_FILES),
+    (raw_feeds.contract_date_time, raw_feeds_sql.INVALID_DATE_TIMES),
+    (landing.duplicate_file_detect, landing_sql.FILE_COPIES),
+    (history.silver_daily_snapshots, landing_sql.SNAPSHOT_CHANGES),
     (audit_log.reject_rate_per_run, audit_log_sql.REJECT_RATE_PER_RUN),
     (audit_log.latest_status_per_dataset, audit_log_sql.LATEST_STATUS),
     (audit_log.failed_steps_log, audit_log_sql.FAILURE_CAUSES),
