@@ -39,7 +39,7 @@ def snapshot_changes(good: DataFrame, days: DataFrame, key: str = "txn_id") -> D
                 .groupBy(key, "day").agg(F.max(version_struct(LATEST_VERSION_ORDER, payload)).alias("v")))
     prev = F.lag("v").over(Window.partitionBy(key).orderBy("day"))
     with_prev = day_best.withColumn("p", prev)
-    now_in = F.col("v.amount") > 0
+    now_in = F.coalesce(F.col("v.amount") > 0, F.lit(False))
     was_in = F.coalesce(F.col("p.amount") > 0, F.lit(False))
     same = F.lit(True)
     for c in payload:
