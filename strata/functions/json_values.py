@@ -57,9 +57,9 @@ def field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$['{escaped}']", "variant")
 
 
-def json_kind(value: Column) -> Column:
+def json_kind(value: Column, kind: Column | None = None) -> Column:
     """JSON kind of a field value: number, string, boolean, object, array, null; NULL when absent."""
-    k = kind_name(value)
+    k = kind_name(value) if kind is None else kind
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(k.isin("BIGINT", "DOUBLE") | k.startswith("DECIMAL"), F.lit("number"))
             .when(k == "STRING", F.lit("string"))
@@ -70,18 +70,18 @@ def json_kind(value: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
-def is_integer_literal(value: Column) -> Column:
+def is_integer_literal(value: Column, kind: Column | None = None) -> Column:
     """A JSON number written without fraction or exponent."""
-    return F.coalesce(kind_name(value) == "BIGINT", F.lit(False))
+    return F.coalesce((kind_name(value) if kind is None else kind) == "BIGINT", F.lit(False))
 
 
-def is_integral_number(value: Column) -> Column:
+def is_integral_number(value: Column, kind: Column | None = None) -> Column:
     """A JSON number whose value has no fractional part (12 and 12.0 qualify, 12.5 does not).
 
     The variant parser stores 12.0 as DECIMAL with scale 0, so decimals qualify by scale; numbers with an
     exponent are stored as DOUBLE and qualify when finite and whole.
     """
-    k = kind_name(value)
+    k = kind_name(value) if kind is None else kind
     as_double = F.try_variant_get(value, "$", "double")
     return F.coalesce(
         (k == "BIGINT")
@@ -90,18 +90,19 @@ def is_integral_number(value: Column) -> Column:
         F.lit(False))
 
 
-def typed_value(value: Column, spark_type: str, integers_exact: bool = True) -> Column:
+def typed_value(value: Column, spark_type: str, integers_exact: bool = True, kind: Column | None = None) -> Column:
     """Extract a field as ``spark_type`` only when its JSON kind fits, else NULL.
 
     bigint takes integer literals (or, with ``integers_exact=False``, any whole number); double takes any
     number; string takes only strings; boolean only booleans.  Other types take strings cast with try_cast.
     """
-    kind = json_kind(value)
+    k = kind
+    kind = json_kind(value, k)
     if spark_type == "bigint":
-        fits = is_integer_literal(value) if integers_exact else is_integral_number(value)
+        fits = is_integer_literal(value, k) if integers_exact else is_integral_number(value, k)
         return F.when(fits, F.try_variant_get(value, "$", "bigint"))
     if spark_type == "int":
-        return F.when(is_integer_literal(value), F.try_variant_get(value, "$", "int"))
+        return F.when(is_integer_literal(value, k), F.try_variant_get(value, "$", "int"))
     if spark_type == "double":
         return F.when(kind == "number", F.try_variant_get(value, "$", "double"))
     if spark_type == "string":
@@ -111,11 +112,12 @@ def typed_value(value: Column, spark_type: str, integers_exact: bool = True) ->
     return F.when(kind == "string", F.try_variant_get(value, "$", "string").try_cast(spark_type))
 
 
-def fits_type(value: Column, spark_type: str, integers_exact: bool = True) -> Column:
+def fits_type(value: Column, spark_type: str, integers_exact: bool = True, kind: Column | None = None) -> Column:
     """True when a present, non-null value has the JSON kind the type needs."""
-    kind = json_kind(value)
+    k = kind
+    kind = json_kind(value, k)
     if spark_type in ("bigint", "int"):
-        return is_integer_literal(value) if integers_exact else is_integral_number(value)
+        return is_integer_literal(value, k) if integers_exact else is_integral_number(value, k)
     if spark_type == "double":
         return F.coalesce(kind == "number", F.lit(False))
     if spark_type == "boolean":
@@ -123,6 +125,8 @@ def fits_type(value: Column, spark_type: str, integers_exact: bool = True) -> Co
     return F.coalesce(kind == "string", F.lit(False))
 
 
-def is_present(value: Column) -> Column:
+def is_present(value: Column, kind: Column | None = None) -> Column:
     """Present and not JSON null."""
+    if kind is not None:
+        return value.isNotNull() & F.coalesce(kind != "VOID", F.lit(False))
     return value.isNotNull() & ~F.coalesce(F.is_variant_null(value), F.lit(False))

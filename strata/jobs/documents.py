@@ -52,7 +52,8 @@ def schema_type_mismatch(spark, root):
 
 def _gated_counts(spark, root):
     contract, elements, checks = _gate_checks(spark, root)
-    typed = elements.select("file_id", *records.typed_fields(elements, contract))
+    prepared = records.with_fields(elements, contract)
+    typed = prepared.select("file_id", *records.typed_fields(prepared, contract))
     counts = typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("records_read"),
                                           F.count_if(is_bad(TRANSACTION_RULES)).alias("_rule_bad"))
     docs = _docs(spark, root).select("file_id")

@@ -69,7 +69,7 @@ def type_json_lines(lines: DataFrame, contract: Contract, text: str = "value", m
     read on the first one.
     """
     keep = [c for c in lines.columns if c != text]
-    objs = records.with_object(records.non_blank(lines, text), text)
+    objs = records.with_fields(records.with_object(records.non_blank(lines, text), text), contract)
     bad = records.is_malformed(contract)
     fields = records.typed_fields(objs, contract)
     mode = (mode or "PERMISSIVE").upper()
@@ -114,23 +114,26 @@ def document_elements(docs: DataFrame, text: str = "value") -> DataFrame:
 def type_documents(docs: DataFrame, contract: Contract, text: str = "value") -> DataFrame:
     """Records of one-document JSON files typed strictly: a mistyped value is NULL in its element only."""
     elements = document_elements(docs, text)
-    return elements.select(*[c for c in elements.columns if c != records.OBJ],
-                           *records.typed_fields(elements, contract))
+    keep = [c for c in elements.columns if c != records.OBJ]
+    elements = records.with_fields(elements, contract)
+    return elements.select(*keep, *records.typed_fields(elements, contract))
 
 
 def element_rejects(docs: DataFrame, contract: Contract, text: str = "value") -> DataFrame:
     """Each record of a document flagged 'Malformed record' when a contract field has the wrong kind;
     a file that does not parse gives one flagged record with no position."""
     elements = document_elements(docs, text)
+    keep = [c for c in elements.columns if c != records.OBJ]
+    elements = records.with_fields(elements, contract)
     reason = F.when(records.is_malformed(contract), F.lit(MALFORMED_RECORD))
-    return elements.select(*[c for c in elements.columns if c != records.OBJ], reason.alias("error_reason"))
+    return elements.select(*keep, reason.alias("error_reason"))
 
 
 def parse_mode_counts(lines: DataFrame, contract: Contract, text: str = "value", key: str = "file_id") -> DataFrame:
     """Per file, what each parse mode yields: PERMISSIVE keeps every non-blank line, DROPMALFORMED the
     well-formed ones, and FAILFAST succeeds only when no line is malformed.  Counts come from a full
     parse of every field, so they do not change with the columns a later step keeps."""
-    objs = records.with_object(records.non_blank(lines, text), text)
+    objs = records.with_fields(records.with_object(records.non_blank(lines, text), text), contract)
     bad = records.is_malformed(contract)
     return objs.groupBy(key).agg(F.count(F.lit(1)).alias("permissive_rows"),
                                  F.count_if(~bad).alias("dropmalformed_rows"),

@@ -31,9 +31,32 @@ def _field_checks(contract: Contract):
     return [(f.name, f.required, f.spark_type, f.value_format) for f in contract.fields]
 
 
+def with_fields(objects: DataFrame, contract: Contract) -> DataFrame:
+    """Extract every contract field's value and JSON type name once, as columns the checks reuse.
+
+    Spark keeps these expensive expressions in their own projection instead of inlining them into each
+    check, so each record's fields are looked up and typed once."""
+    cols = []
+    for name, _, _, _ in _field_checks(contract):
+        v = J.field(F.col(OBJ), name)
+        cols += [v.alias(f"_v_{name}")]
+    out = objects.select("*", *cols)
+    return out.select("*", *[J.kind_name(F.col(f"_v_{n}")).alias(f"_k_{n}") for n, _, _, _ in _field_checks(contract)])
+
+
+def _fv(name: str):
+    """Value and type-name columns of a field prepared by :func:`with_fields`."""
+    return F.col(f"_v_{name}"), F.col(f"_k_{name}")
+
+
+def drop_fields(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_v_") or c.startswith("_k_")])
+
+
 def required_violations(objects: DataFrame, contract: Contract, keys) -> DataFrame:
     """One row per (record, required field) that is absent or JSON null."""
-    checks = [F.when(~J.is_present(J.field(F.col(OBJ), name)), F.lit(name))
+    objects = with_fields(objects, contract)
+    checks = [F.when(~J.is_present(*_fv(name)), F.lit(name))
               for name, required, _, _ in _field_checks(contract) if required]
     rows = objects.filter(F.col(OBJ).isNotNull()).select(*keys, F.explode(F.array_compact(F.array(*checks))).alias("field_name"))
     return rows.withColumn("reason", F.concat(F.lit("Missing required field: "), F.col("field_name")))
@@ -44,11 +67,12 @@ def type_violations(objects: DataFrame, contract: Contract, keys) -> DataFrame:
 
     Integer labels accept any whole number (12 and 12.0); number accepts any number; string only strings.
     """
+    objects = with_fields(objects, contract)
     structs = []
     for name, _, stype, _ in _field_checks(contract):
-        v = J.field(F.col(OBJ), name)
-        bad = J.is_present(v) & ~J.fits_type(v, stype, integers_exact=False)
-        structs.append(F.when(bad, F.struct(F.lit(name).alias("field_name"), J.json_kind(v).alias("found"))))
+        v, k = _fv(name)
+        bad = J.is_present(v, k) & ~J.fits_type(v, stype, integers_exact=False, kind=k)
+        structs.append(F.when(bad, F.struct(F.lit(name).alias("field_name"), J.json_kind(v, k).alias("found"))))
     return (objects.filter(F.col(OBJ).isNotNull())
             .select(*keys, F.explode(F.array_compact(F.array(*structs))).alias("_v"))
             .select(*keys, "_v.field_name", "_v.found"))
@@ -56,13 +80,14 @@ def type_violations(objects: DataFrame, contract: Contract, keys) -> DataFrame:
 
 def date_time_violations(objects: DataFrame, contract: Contract, keys) -> DataFrame:
     """One row per record whose date-time field is a JSON string but not a valid RFC 3339 date-time."""
+    objects = with_fields(objects, contract)
     structs = []
     for name, _, _, fmt in _field_checks(contract):
         if (fmt or "").strip().lower() != "date-time":
             continue
-        v = J.field(F.col(OBJ), name)
+        v, k = _fv(name)
         s = F.try_variant_get(v, "$", "string")
-        bad = (J.json_kind(v) == "string") & ~rfc3339_is_valid(s)
+        bad = (J.json_kind(v, k) == "string") & ~rfc3339_is_valid(s)
         structs.append(F.when(bad, F.struct(F.lit(name).alias("field_name"), s.alias("value"))))
     if not structs:
         return objects.limit(0).select(*keys, F.lit(None).cast("string").alias("field_name"),
@@ -75,15 +100,16 @@ def date_time_violations(objects: DataFrame, contract: Contract, keys) -> DataFr
 def verdicts(objects: DataFrame, contract: Contract, keys) -> DataFrame:
     """Every reason that applies to each record, in contract order (at most one per field), and the
     typed fields of records with no reason."""
+    objects = with_fields(objects, contract)
     reasons = []
     for name, required, stype, fmt in _field_checks(contract):
-        v = J.field(F.col(OBJ), name)
-        present = J.is_present(v)
+        v, k = _fv(name)
+        present = J.is_present(v, k)
         missing = F.lit(required) & ~present
-        wrong = present & ~J.fits_type(v, stype, integers_exact=False)
+        wrong = present & ~J.fits_type(v, stype, integers_exact=False, kind=k)
         bad_time = F.lit(False)
         if (fmt or "").strip().lower() == "date-time":
-            bad_time = present & (J.json_kind(v) == "string") & ~rfc3339_is_valid(F.try_variant_get(v, "$", "string"))
+            bad_time = present & (J.json_kind(v, k) == "string") & ~rfc3339_is_valid(F.try_variant_get(v, "$", "string"))
         reasons.append(F.when(missing, F.lit(f"Missing required field: {name}"))
                        .when(wrong, F.lit(f"Wrong type: {name}"))
                        .when(bad_time, F.lit(f"Invalid date-time: {name}")))
@@ -91,22 +117,25 @@ def verdicts(objects: DataFrame, contract: Contract, keys) -> DataFrame:
         F.array_compact(F.array(*reasons)))
     out = objects.withColumn("reasons", reason_list)
     good = F.size("reasons") == 0
-    typed = [F.when(good, J.typed_value(J.field(F.col(OBJ), name), stype, integers_exact=False)).alias(name)
+    typed = [F.when(good, J.typed_value(*_fv(name)[:1], stype, integers_exact=False, kind=_fv(name)[1])).alias(name)
              for name, _, stype, _ in _field_checks(contract)]
     return out.select(*keys, "reasons", *typed)
 
 
 def typed_fields(objects: DataFrame, contract: Contract) -> list:
-    """Contract fields extracted with strict JSON typing: a value of the wrong kind is NULL."""
-    return [J.typed_value(J.field(F.col(OBJ), name), stype).alias(name) for name, _, stype, _ in _field_checks(contract)]
+    """Contract fields extracted with strict JSON typing: a value of the wrong kind is NULL.
+    ``objects`` must have passed through :func:`with_fields`."""
+    return [J.typed_value(_fv(name)[0], stype, kind=_fv(name)[1]).alias(name)
+            for name, _, stype, _ in _field_checks(contract)]
 
 
 def is_malformed(contract: Contract):
-    """A record is malformed when it is not exactly one object or a present field has the wrong kind."""
+    """A record is malformed when it is not exactly one object or a present field has the wrong kind.
+    Applies to a frame that has passed through :func:`with_fields`."""
     wrong = F.lit(False)
     for name, _, stype, _ in _field_checks(contract):
-        v = J.field(F.col(OBJ), name)
-        wrong = wrong | (J.is_present(v) & ~J.fits_type(v, stype))
+        v, k = _fv(name)
+        wrong = wrong | (J.is_present(v, k) & ~J.fits_type(v, stype, kind=k))
     return F.col(OBJ).isNull() | wrong
 
 
