@@ -20,6 +20,8 @@ from strata.sources import records
 from strata.specs import Contract
 
 DEFAULT_JSON_OPTIONS = {"multiLine": "true"}
+# Quoted CSV fields escape a quote by doubling it (RFC 4180), not with a backslash.
+DEFAULT_CSV_OPTIONS = {"escape": '"'}
 
 
 def merge_options(defaults: dict, options: dict | None) -> dict:
@@ -41,7 +43,7 @@ def read_json(spark: SparkSession, path: str, schema=None, options: dict | None
 
 def read_csv(spark: SparkSession, path: str, schema=None, options: dict | None = None) -> DataFrame:
     """Spark's CSV reader; with a schema, columns bind by position (the header line is skipped, not read)."""
-    reader = spark.read.options(**merge_options({}, options))
+    reader = spark.read.options(**merge_options(DEFAULT_CSV_OPTIONS, options))
     if schema is not None:
         reader = reader.schema(schema)
     else:
