@@ -58,7 +58,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Whole files as one text value each (``value``), with partition columns and the source file path."""
-    return spark.read.option("wholetext", "true").text(path).withColumn("source_file", F.col("_metadata.file_path"))
+    return spark.read.text(path, wholetext=True).withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def type_json_lines(lines: DataFrame, contract: Contract, text: str = "value", mode: str = "PERMISSIVE",
