@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata import specs, tables
-from strata.functions.rules import TRANSACTION_RULES, is_bad, status_of
-from strata.operators import gate, quality
+from strata.functions.rules import TRANSACTION_RULES, first_failure, is_bad, status_of
+from strata.jobs.landing import DEFAULT_ENVIRONMENT, DEFAULT_RUN_ID
+from strata.operators import audit, gate, quality
 from strata.session import new_work_dir
 from strata.sinks import writers
 from strata.sources import files, records
@@ -70,16 +71,46 @@ def schema_gate(spark, root):
                       F.when(passed, F.lit(0)).otherwise(F.col("records_read")).cast("long").alias("rows_rejected"))
 
 
-def bronze_ingest_inferred(spark, root):
+def bronze_ingest_inferred(spark, root, work: str | None = None, run_id: str = DEFAULT_RUN_ID,
+                           environment: str = DEFAULT_ENVIRONMENT):
     """Infer each batch's schema from its records, gate it against the contract, then apply the rules
-    to batches that pass; a drifted batch is rejected whole."""
-    out = _gated_counts(spark, root)
-    bad = F.when(F.col("gate_message").isNotNull(), F.col("records_read")).otherwise(F.col("_rule_bad"))
-    good = F.col("records_read") - F.col("records_bad")
-    return (out.withColumn("records_bad", bad.cast("long"))
-            .withColumn("records_good", good.cast("long"))
-            .select("file_id", F.col("records_read").cast("long").alias("records_read"), "records_good",
-                    "records_bad", "gate_message", status_of(F.col("records_good"), F.col("records_bad")).alias("status")))
+    to batches that pass; a drifted batch is rejected whole.
+
+    Accepted records go to bronze good typed by the contract.  The quarantine keeps every rejected
+    record with its reason (the batch's joined gate message, or the first failed rule) and its original
+    JSON in ``raw_record``, so batches of conflicting types stay readable in one table.  One audit row
+    per batch records the load's start and end time.
+    """
+    timer = audit.StepTimer()
+    contract, elements, checks = _gate_checks(spark, root)
+    prepared = records.with_fields(elements, contract)
+    typed = prepared.select("file_id", *records.typed_fields(prepared, contract),
+                            F.to_json(F.col(records.OBJ)).alias("raw_record"))
+    messages = gate.gate_messages(checks)
+    reason = F.coalesce(F.col("gate_message"), first_failure(TRANSACTION_RULES))
+    classified = typed.join(messages, "file_id", "left").withColumn("error_reason", reason)
+    work = work or new_work_dir(spark, "bronze-inferred")
+    writers.good_and_bad(classified.drop("gate_message"), f"{work}/bronze/good", f"{work}/bronze/bad")
+    good = spark.read.parquet(f"{work}/bronze/good").groupBy("file_id").agg(F.count(F.lit(1)).alias("records_good"))
+    bad = spark.read.parquet(f"{work}/bronze/bad").groupBy("file_id").agg(F.count(F.lit(1)).alias("records_bad"))
+    summary = (_docs(spark, root).select("file_id").join(messages, "file_id", "left")
+               .join(good, "file_id", "left").join(bad, "file_id", "left")
+               .fillna(0, ["records_good", "records_bad"])
+               .withColumn("records_read", F.col("records_good") + F.col("records_bad"))
+               .withColumn("status", status_of(F.col("records_good"), F.col("records_bad"))))
+    start, end, secs = timer.finish()
+    audit_rows = summary.select(
+        F.lit(run_id).alias("run_id"),
+        F.lit(DOCS).alias("dataset_name"), F.lit("bronze").alias("layer"), "status",
+        F.col("records_read").cast("long").alias("records_read"), F.col("records_good").cast("long").alias("records_good"),
+        F.col("records_bad").cast("long").alias("records_bad"),
+        F.lit(start).cast("timestamp").alias("start_time"), F.lit(end).cast("timestamp").alias("end_time"),
+        F.lit(environment).alias("environment"), F.lit(secs).alias("duration_sec"),
+        F.col("gate_message").alias("error_message"))
+    writers.append_audit(audit_rows, f"{work}/audit")
+    return summary.select("file_id", F.col("records_read").cast("long").alias("records_read"),
+                          F.col("records_good").cast("long").alias("records_good"),
+                          F.col("records_bad").cast("long").alias("records_bad"), "gate_message", "status")
 
 
 def _typed_docs_v2(spark, root):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from strata import specs, tables
 from strata.functions.json_values import BOM
+from strata.session import new_work_dir
+from strata.sinks import writers
 from strata.sources import records
 
 KEYS = ["file_id", "line_no"]
@@ -38,9 +40,20 @@ def contract_date_time(spark, root):
     return records.date_time_violations(_event_objects(spark, root), contract, KEYS).drop("field_name")
 
 
-def row_contract_quarantine(spark, root):
+def row_contract_quarantine(spark, root, work: str | None = None):
+    """Validate every events line against the full row contract, write typed good records to bronze good
+    and rejected lines (raw text and every reason) to the quarantine, then read both back as verdicts."""
     contract = _contract(spark, root, "events", 1)
-    return records.verdicts(_event_objects(spark, root), contract, KEYS)
+    verdicts = records.verdicts(_event_objects(spark, root), contract, KEYS + ["text"])
+    work = work or new_work_dir(spark, "events-quarantine")
+    good_path, bad_path = f"{work}/bronze/good", f"{work}/bronze/bad"
+    writers.good_and_bad(verdicts.withColumn("_reason", F.when(F.size("reasons") > 0, F.lit("rejected"))),
+                         good_path, bad_path, reason_column="_reason")
+    typed = [F.col(f.name) for f in contract.fields]
+    good = spark.read.parquet(good_path).select(*KEYS, F.array().cast("array<string>").alias("reasons"), *typed)
+    bad = spark.read.parquet(bad_path).select(*KEYS, "reasons", *[F.lit(None).cast(f.spark_type).alias(f.name)
+                                                                  for f in contract.fields])
+    return good.unionByName(bad)
 
 
 def scan_inferred(spark, root):

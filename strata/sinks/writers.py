@@ -6,7 +6,9 @@ own commit protocol, and every other mode only adds files.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.operators.audit import AUDIT_COLUMNS
 
@@ -34,13 +36,14 @@ def good_and_bad(classified: DataFrame, good_path: str, bad_path: str, reason_co
     """Write accepted and rejected rows of one classified batch to two tables, good first.
 
     Both tables are always written, even when a side is empty, so each stays readable with its schema.
-    The caller persists ``classified`` so the two writes read the input once.
+    The classification is persisted so the two writes read the input once.
     """
-    from pyspark.sql import functions as F
-    good = classified.filter(F.col(reason_column).isNull()).drop(reason_column)
-    bad = classified.filter(F.col(reason_column).isNotNull())
-    write(good, good_path, mode, (), options)
-    write(bad, bad_path, mode, (), options)
+    once = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write(once.filter(F.col(reason_column).isNull()).drop(reason_column), good_path, mode, (), options)
+        write(once.filter(F.col(reason_column).isNotNull()), bad_path, mode, (), options)
+    finally:
+        once.unpersist()
 
 
 def append_audit(results_df: DataFrame, path: str) -> None:

@@ -98,6 +98,42 @@ def test_document_elements_and_rejects(spark, sf001, contracts):
     assert got == sorted(want)
 
 
+def _expected_gate(body, contract):
+    found = doc_elements(body or "")
+    objs = [o for _, o in found if o is not None]
+    kinds = {}
+    for o in objs:
+        for k, v in o.items():
+            kinds.setdefault(k, []).append(kind(v))
+    msgs = []
+    for f in contract.fields:
+        if f.name not in kinds:
+            msgs.append(f"Missing column: {f.name}")
+            continue
+        ks = [k for k in kinds[f.name] if k != "null"]
+        t = ("string" if not ks else "bigint" if all(k == "int" for k in ks)
+             else "double" if all(k in ("int", "frac") for k in ks)
+             else "boolean" if all(k == "bool" for k in ks) else "string")
+        if t != f.spark_type:
+            msgs.append(f"Type mismatch on {f.name}: expected {f.label}, got {t}")
+    return " | ".join(msgs) or None, found
+
+
+def test_inferred_load_counts(spark, sf001, contracts):
+    contract = contracts[("transactions_docs", 2)]
+    got = {r.file_id: r for r in documents.bronze_ingest_inferred(spark, sf001).collect()}
+    for r in tables.dataset_documents(spark, sf001, "transactions_docs").select("file_id", "body").collect():
+        message, found = _expected_gate(r.body, contract)
+        n = len(found)
+        if message:
+            bad = n
+        else:
+            bad = sum(1 for _, o in found if o is None or typed(o.get("txn_id"), "bigint") is None
+                      or (typed(o.get("amount"), "double") or 0) < 0)
+        g = got[r.file_id]
+        assert (g.records_read, g.records_bad, g.records_good, g.gate_message) == (n, bad, n - bad, message)
+
+
 def test_schema_gate_messages(spark, sf001, contracts):
     contract = contracts[("transactions_docs", 2)]
     got = {r.file_id: (r.message, r.rows_passed, r.rows_rejected) for r in documents.schema_gate(spark, sf001).collect()}
