@@ -15,7 +15,7 @@ from strata import tables
 from strata.functions.ordering import LATEST_VERSION_ORDER, version_struct
 from strata.functions.timestamps import utc_date
 from strata.operators import quality, refine
-from strata.session import new_work_dir
+from strata.session import new_work_dir, path_exists
 from strata.sinks import writers
 
 C6 = tables.CONTRACT_COLUMNS
@@ -62,10 +62,9 @@ def silver_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _last_commit(spark: SparkSession, commits: str):
-    try:
-        return spark.read.parquet(commits).orderBy(F.col("version").desc()).first()
-    except Exception:  # no commit yet: the log folder does not exist
+    if not path_exists(spark, commits):
         return None
+    return spark.read.parquet(commits).orderBy(F.col("version").desc()).first()
 
 
 def upsert_batches(spark: SparkSession, batches: DataFrame, work: str, key: str = "txn_id",
