@@ -18,6 +18,7 @@ from strata.functions.rules import TRANSACTION_RULES, first_failure, positive
 from strata.functions.timestamps import rfc3339_to_utc, utc_hour_start
 from strata.operators import audit
 from strata.operators.quality import good_rows
+from strata.session import path_exists, shared_dir
 
 REASON = "error_reason"
 
@@ -89,6 +90,36 @@ def replace_result_writer(path: str):
     return write_batch
 
 
+def upsert_result_writer(path: str, keys, day_of):
+    """A ``foreachBatch`` function for update-mode aggregates: each micro-batch carries only the groups
+    whose totals changed, with their full new values.  The result table is partitioned by day; only the
+    days a batch touches are rewritten (dynamic partition overwrite), with the changed groups replacing
+    their old rows.  Keys compare NULL-safely, so a NULL merchant is a group of its own.  A replayed batch
+    writes the same values again, so the sink is idempotent."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.withColumn("day", day_of(batch))
+        if changed.isEmpty():
+            return
+        merged = changed
+        if path_exists(spark, path):
+            old = spark.read.parquet(path).join(changed.select("day").distinct(), "day", "left_semi")
+            same_key = None
+            for k in keys:
+                cond = old[k].eqNullSafe(changed[k])
+                same_key = cond if same_key is None else same_key & cond
+            kept = old.join(changed.select(*keys), same_key, "left_anti")
+            # Cut the lineage to the table being rewritten before overwriting its partitions; the
+            # checkpoint goes to the shared folder, so it survives the loss of an executor.
+            shared_dir(spark)
+            merged = kept.unionByName(changed).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(path))
+
+    return write_batch
+
+
 def dedup_within_watermark(records: DataFrame, key: str = "txn_id", time_column: str = "landed_at",
                            delay: str = "2 hours") -> DataFrame:
     """Drop repeats of a key seen within the watermark delay; state for a key is released once the
