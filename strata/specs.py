@@ -61,6 +61,9 @@ class DatasetSpec:
     bronze_mode: str = "append"
     silver_mode: str = "overwrite"
     environment: str | None = None
+    # How the batch schema is found: the contract as read schema ("declared"), inference then the gate
+    # ("infer_then_check"), or inference alone ("infer").
+    schema_mode: str = "declared"
 
 
 def contracts_from_table(contract_fields: DataFrame) -> dict[tuple[str, int], Contract]:

@@ -218,3 +218,24 @@ def test_run_isolates_failures_and_refuses_bad_parameters(spark, scratch):
     ingest.run(spark, specs[:1], contracts, layout, ingest.RunParams(run_id="r2"))
     assert spark.read.parquet(layout.bronze_good("tx")).count() == 4
     assert spark.read.parquet(layout.silver("tx")).count() == 1
+
+
+def test_infer_then_check_quarantines_drifted_batch(spark, scratch):
+    # Made-up feeds: one drifts (text amounts, no location), one has only whole-number amounts.
+    drift = [json.dumps({"txn_id": i, "user_id": 1, "amount": "1.5", "merchant_id": 2, "timestamp": "t"}) for i in range(3)]
+    whole = [json.dumps({"txn_id": i, "user_id": 1, "amount": 4, "location": "x", "merchant_id": 2,
+                         "timestamp": "t"}) for i in range(2)]
+    _write_lines(f"{scratch}/in/drift", drift)
+    _write_lines(f"{scratch}/in/whole", whole)
+    specs = [DatasetSpec("drift", "jsonl", f"{scratch}/in/drift", 1, schema_mode="infer_then_check"),
+             DatasetSpec("whole", "jsonl", f"{scratch}/in/whole", 1, schema_mode="infer_then_check")]
+    layout = ingest.Layout(f"{scratch}/lake")
+    res = {(r.dataset_name, r.layer): r for r in
+           ingest.run(spark, specs, {("drift", 1): TXN, ("whole", 1): TXN}, layout, ingest.RunParams(), layer="bronze")}
+    assert (res[("drift", "bronze")].status, res[("drift", "bronze")].records_bad) == ("FAILED", 3)
+    bad = spark.read.parquet(layout.bronze_bad("drift")).collect()
+    assert {r.error_reason for r in bad} == {
+        "Type mismatch on amount: expected double, got string | Missing column: location"}
+    assert all(r.raw_record and r.amount == 1.5 for r in bad)
+    whole_bad = spark.read.parquet(layout.bronze_bad("whole")).first()
+    assert whole_bad.error_reason == "Type mismatch on amount: expected double, got bigint"
