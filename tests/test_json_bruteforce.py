@@ -3,6 +3,7 @@ the same landed text (the json module, one record at a time) at scale 0.01."""
 
 import json
 import math
+import os
 
 import pytest
 
@@ -158,3 +159,116 @@ def test_schema_gate_messages(spark, sf001, contracts):
                 msgs.append(f"Type mismatch on {f.name}: expected {f.label}, got {t}")
         message = " | ".join(msgs) or None
         assert got[r.file_id] == (message, 0 if message else n, n if message else 0)
+
+
+RFC3339 = __import__("re").compile(
+    r"(\d{4})-(\d{2})-(\d{2})[Tt](\d{2}):(\d{2}):(\d{2})(\.\d+)?([Zz]|[+-](\d{2}):(\d{2}))")
+
+
+def valid_date_time(s):
+    import datetime as dt
+    m = RFC3339.fullmatch(s)
+    if not m:
+        return False
+    y, mo, d, h, mi, sec = (int(m.group(i)) for i in range(1, 7))
+    try:
+        dt.date(y, mo, d)
+    except ValueError:
+        return False
+    oh, om = int(m.group(9) or 0), int(m.group(10) or 0)
+    return h <= 23 and mi <= 59 and sec <= 59 and oh <= 23 and om <= 59
+
+
+def fits(v, spark_type, exact):
+    k = kind(v)
+    if spark_type == "bigint":
+        return k == "int" or (not exact and k == "frac" and math.isfinite(v) and float(v).is_integer())
+    if spark_type == "double":
+        return k in ("int", "frac")
+    return k == "string"
+
+
+@pytest.fixture(scope="module")
+def event_lines(spark, sf001):
+    lines = tables.dataset_lines(spark, sf001, "events").dropDuplicates(["file_id", "line_no"])
+    return lines, [r for r in lines.collect() if r.text.strip()]
+
+
+def test_parse_modes_and_corrupt_capture(spark, contracts, event_lines):
+    contract = contracts[("events", 1)]
+    lines, rows = event_lines
+    got = {r.file_id: tuple(r)[1:] for r in files.parse_mode_counts(lines.select("file_id", "text"), contract, "text").collect()}
+    want, corrupt = {}, []
+    for r in rows:
+        obj = one_object(r.text)
+        bad = obj is None or any(f.name in obj and obj[f.name] is not None and not fits(obj[f.name], f.spark_type, True)
+                                 for f in contract.fields)
+        n, ok, clean = want.get(r.file_id, (0, 0, True))
+        want[r.file_id] = (n + 1, ok + (not bad), clean and not bad)
+        if bad:
+            corrupt.append((r.file_id, r.text))
+    assert got == want
+    typed = files.type_json_lines(lines.select("file_id", "text"), contract, "text", corrupt_column="corrupt")
+    assert sorted(map(tuple, typed.filter("corrupt IS NOT NULL").select("file_id", "corrupt").collect())) == sorted(corrupt)
+
+
+def test_row_verdicts(spark, contracts, event_lines):
+    from strata.sources import records
+    contract = contracts[("events", 1)]
+    lines, rows = event_lines
+    objs = records.with_object(records.non_blank(lines.select("file_id", "line_no", "text")))
+    got = {(r.file_id, r.line_no): norm(tuple(r)[2:]) for r in
+           records.verdicts(objs, contract, ["file_id", "line_no"]).collect()}
+    for r in rows:
+        obj = one_object(r.text)
+        if obj is None:
+            want = (["Malformed record"], *[None] * 6)
+        else:
+            reasons = []
+            for f in contract.fields:
+                v = obj.get(f.name)
+                if f.required and v is None:
+                    reasons.append(f"Missing required field: {f.name}")
+                elif v is not None and not fits(v, f.spark_type, False):
+                    reasons.append(f"Wrong type: {f.name}")
+                elif f.value_format == "date-time" and isinstance(v, str) and not valid_date_time(v):
+                    reasons.append(f"Invalid date-time: {f.name}")
+            vals = [None] * 6 if reasons else [
+                (int(obj[f.name]) if f.spark_type == "bigint" else typed(obj[f.name], f.spark_type))
+                if obj.get(f.name) is not None else None for f in contract.fields]
+            want = (reasons, *vals)
+        assert got[(r.file_id, r.line_no)] == norm(want), (r.text, got[(r.file_id, r.line_no)])
+
+
+def test_inferred_types(spark, event_lines):
+    from strata.jobs import raw_feeds
+    _, rows = event_lines
+
+    def merge(values):
+        ks = [kind(v) for v in values if v is not None]
+        if not ks:
+            return "string"
+        if all(k == "int" for k in ks):
+            return "bigint"
+        if all(k in ("int", "frac") for k in ks):
+            return "double"
+        if all(k == "bool" for k in ks):
+            return "boolean"
+        if all(k == "obj" for k in ks):
+            subs = {}
+            for v in values:
+                if v is not None:
+                    for kk, vv in v.items():
+                        subs.setdefault(kk, []).append(vv)
+            return "struct<" + ",".join(f"{kk}:{merge(vv)}" for kk, vv in sorted(subs.items())) + ">"
+        return "string"
+
+    fields = {}
+    for r in rows:
+        obj = one_object(r.text)
+        if obj is not None:
+            for k, v in obj.items():
+                fields.setdefault(k, []).append(v)
+    want = {k: (merge(v), len(v)) for k, v in fields.items()}
+    got = {r.field_name: (r.inferred_type, r.occurrences) for r in raw_feeds.scan_inferred(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01").collect()}
+    assert got == want
