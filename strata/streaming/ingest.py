@@ -120,8 +120,17 @@ def upsert_result_writer(path: str, keys, day_of):
     return write_batch
 
 
-def dedup_within_watermark(records: DataFrame, key: str = "txn_id", time_column: str = "landed_at",
+def with_arrival_time(records: DataFrame, column: str = "arrived_at") -> DataFrame:
+    """Stamp each streamed record with its file's arrival in the source folder (the file's modification
+    time).  Files are picked up in that order, so the column only moves forward and no record is ever
+    behind the watermark it drives."""
+    return records.withColumn(column, F.col("_metadata.file_modification_time"))
+
+
+def dedup_within_watermark(records: DataFrame, key: str = "txn_id", time_column: str = "arrived_at",
                            delay: str = "2 hours") -> DataFrame:
-    """Drop repeats of a key seen within the watermark delay; state for a key is released once the
-    watermark passes, so a repeat arriving later than the delay passes through."""
+    """Drop repeats of a key that arrive within the delay of its first arrival; a key's state is released
+    once the watermark passes, so a repeat arriving later passes through.  The time column must only
+    move forward with arrival (see :func:`with_arrival_time`): a row already behind the watermark would
+    be dropped as late, first occurrences included."""
     return records.withWatermark(time_column, delay).dropDuplicatesWithinWatermark([key])
