@@ -8,6 +8,8 @@ files on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,13 +134,14 @@ def union_rejects(spark, root):
         "txn_id", "user_id", "amount", "location", "merchant_id", "timestamp", "fee", "currency", "error_reason")
 
 
-def bronze_schema_evolution_read(spark, root, cutover: str = "2026-02-15", table_path: str | None = None):
+def bronze_schema_evolution_read(spark, root, cutover: dt.datetime = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc),
+                                 table_path: str | None = None):
     """Append document records to one bronze table under two contract versions, then read it back whole.
 
     Files landed before the cutover are written with the version-1 columns only; later ones with the
     version-2 columns.  Reading merges the Parquet schemas, so older rows get NULL fee and currency.
     """
-    typed = _typed_docs_v2(spark, root).withColumn("_v2", F.col("landed_at") >= F.lit(cutover).cast("timestamp"))
+    typed = _typed_docs_v2(spark, root).withColumn("_v2", F.col("landed_at") >= F.lit(cutover))
     v1_cols = ["file_id", "txn_id", "user_id", "amount", "location", "merchant_id", "timestamp"]
     path = table_path or f"{new_work_dir(spark, 'bronze-evolution')}/bronze"
     writers.append(typed.filter(~F.col("_v2")).select(*v1_cols), path)
