@@ -28,3 +28,7 @@ def step_duration_profile(spark, root):
 
 def run_summary(spark, root):
     return audit_reports.run_summary(tables.run_audit(spark, root))
+
+
+def dataset_reject_trend(spark, root):
+    return audit_reports.reject_trend(tables.run_audit(spark, root))

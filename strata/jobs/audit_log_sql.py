@@ -46,3 +46,9 @@ RUN_SUMMARY = f"""SELECT run_id, CAST(count(*) AS BIGINT) AS steps,
   min(environment) AS environment, min(start_time) AS started, max(end_time) AS ended,
   CAST(sum(CASE WHEN layer = 'bronze' THEN records_read END) AS BIGINT) AS records_read
 FROM {DISTINCT_AUDIT} GROUP BY run_id"""
+
+REJECT_TREND = f"""SELECT dataset_name, CAST(timezone('UTC', start_time) AS DATE) AS day, CAST(count(*) AS BIGINT) AS steps,
+  CAST(sum(records_read) AS BIGINT) AS records_read, CAST(sum(records_bad) AS BIGINT) AS records_bad,
+  CASE WHEN sum(records_read) > 0 THEN sum(records_bad) / sum(records_read) END AS reject_rate
+FROM {DISTINCT_AUDIT} WHERE layer = 'bronze' AND status <> 'CRITICAL_ERROR' AND dataset_name IS NOT NULL
+  AND start_time IS NOT NULL GROUP BY 1, 2"""

@@ -180,3 +180,8 @@ def timestamp_parse_utc(spark, root):
 def duplicate_file_detect(spark, root):
     return profiles.duplicate_files(tables.txn_landing(spark, root).select("file_id", *C6),
                                     tables.feed_files(spark, root))
+
+
+def txn_identity_conflicts(spark, root):
+    return profiles.identity_conflicts(_bronze_good(spark, root, ["txn_id", "user_id", "merchant_id", "amount"])
+                                       .filter(F.col("txn_id").isNotNull()))

@@ -154,3 +154,10 @@ SELECT o.day AS snapshot_date,
   CAST((SELECT count(*) FROM snap p WHERE p.snap_day = o.prev_day AND NOT EXISTS (
         SELECT 1 FROM snap c WHERE c.snap_day = o.day AND c.txn_id = p.txn_id)) AS BIGINT) AS deleted
 FROM ordered o"""
+
+IDENTITY_CONFLICTS = f"""SELECT txn_id, CAST(count(*) AS BIGINT) AS versions,
+  CAST(count(DISTINCT coalesce(CAST(user_id AS VARCHAR), '<null>')) AS BIGINT) AS distinct_user_id,
+  CAST(count(DISTINCT coalesce(CAST(merchant_id AS VARCHAR), '<null>')) AS BIGINT) AS distinct_merchant_id
+FROM txn_landing WHERE {GOOD} GROUP BY txn_id
+HAVING count(DISTINCT coalesce(CAST(user_id AS VARCHAR), '<null>')) > 1
+    OR count(DISTINCT coalesce(CAST(merchant_id AS VARCHAR), '<null>')) > 1"""

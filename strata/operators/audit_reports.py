@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.rules import status_of
+from strata.functions.timestamps import utc_date
 
 SEVERITY = ["CRITICAL_ERROR", "FAILED", "PARTIAL", "SUCCESS"]
 
@@ -83,3 +84,14 @@ def run_summary(audit: DataFrame) -> DataFrame:
         F.min("start_time").alias("started"),
         F.max("end_time").alias("ended"),
         F.sum(F.when(F.col("layer") == "bronze", F.col("records_read"))).alias("records_read"))
+
+
+def reject_trend(audit: DataFrame) -> DataFrame:
+    """Per dataset and UTC day of the step start: bronze steps, rows read, rows rejected and reject rate."""
+    rows = _distinct(audit).filter((F.col("layer") == "bronze") & (F.col("status") != "CRITICAL_ERROR")
+                                   & F.col("dataset_name").isNotNull() & F.col("start_time").isNotNull())
+    agg = rows.groupBy("dataset_name", utc_date(F.col("start_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("steps"), F.sum("records_read").alias("records_read"),
+        F.sum("records_bad").alias("records_bad"))
+    return agg.withColumn("reject_rate", F.when(F.col("records_read") > 0,
+                                                F.col("records_bad") / F.col("records_read")).cast("double"))

@@ -107,3 +107,17 @@ def distinct_users_per_day(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (df.groupBy(utc_date(F.col("landed_at")).alias("landing_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("user_id", rsd).cast("long").alias("users_estimate")))
+
+
+def identity_conflicts(bronze_good: DataFrame, key: str = "txn_id", identity=("user_id", "merchant_id")) -> DataFrame:
+    """Keys whose versions disagree on who or where (account or merchant), with how many distinct values
+    each side has.  Silver keeps the latest version, so such keys deserve review rather than silent
+    replacement.  NULL counts as a value of its own."""
+    aggs = [F.count(F.lit(1)).alias("versions")]
+    for c in identity:
+        aggs.append(F.countDistinct(F.coalesce(F.col(c).cast("string"), F.lit("<null>"))).alias(f"distinct_{c}"))
+    out = bronze_good.groupBy(key).agg(*aggs)
+    cond = None
+    for c in identity:
+        cond = (F.col(f"distinct_{c}") > 1) if cond is None else cond | (F.col(f"distinct_{c}") > 1)
+    return out.filter(cond)

@@ -42,6 +42,8 @@ PAIRS = [
     (audit_log.audit_count_check, audit_log_sql.COUNT_LAW_VIOLATIONS),
     (audit_log.step_duration_profile, audit_log_sql.DURATION_PROFILE),
     (audit_log.run_summary, audit_log_sql.RUN_SUMMARY),
+    (audit_log.dataset_reject_trend, audit_log_sql.REJECT_TREND),
+    (landing.txn_identity_conflicts, landing_sql.IDENTITY_CONFLICTS),
     (contract_tables.scan_with_contract, contract_tables_sql.READ_SCHEMAS),
     (contract_tables.empty_typed_table, contract_tables_sql.EMPTY_TYPED_TABLES),
     (contract_tables.contract_version_diff, contract_tables_sql.VERSION_CHANGES),
