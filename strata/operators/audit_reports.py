@@ -50,12 +50,12 @@ def count_law_violations(audit: DataFrame) -> DataFrame:
     rows = _distinct(audit).filter(F.col("status") != "CRITICAL_ERROR")
     read, good, bad = F.col("records_read"), F.col("records_good"), F.col("records_bad")
     any_null = read.isNull() | good.isNull() | bad.isNull()
-    problems = F.array_compact(F.array(
+    problems = F.array_except(F.array(
         F.when(any_null, F.lit("null_counts")),
         F.when(~any_null & (F.col("layer") == "bronze") & (good + bad != read), F.lit("sum_mismatch")),
         F.when(~any_null & (F.col("layer") == "silver") & (bad != 0), F.lit("silver_bad")),
         F.when(~any_null & (F.col("status") != status_of(good, bad)), F.lit("status_mismatch")),
-    ))
+    ), F.array(F.lit(None).cast("string")))
     return (rows.select("run_id", "dataset_name", "layer", F.explode(problems).alias("problem"))
             .distinct())
 

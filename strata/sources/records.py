@@ -58,7 +58,8 @@ def required_violations(objects: DataFrame, contract: Contract, keys) -> DataFra
     objects = with_fields(objects, contract)
     checks = [F.when(~J.is_present(*_fv(name)), F.lit(name))
               for name, required, _, _ in _field_checks(contract) if required]
-    rows = objects.filter(F.col(OBJ).isNotNull()).select(*keys, F.explode(F.array_compact(F.array(*checks))).alias("field_name"))
+    rows = (objects.filter(F.col(OBJ).isNotNull()).select(*keys, F.explode(F.array(*checks)).alias("field_name"))
+            .filter(F.col("field_name").isNotNull()))
     return rows.withColumn("reason", F.concat(F.lit("Missing required field: "), F.col("field_name")))
 
 
@@ -74,7 +75,8 @@ def type_violations(objects: DataFrame, contract: Contract, keys) -> DataFrame:
         bad = J.is_present(v, k) & ~J.fits_type(v, stype, integers_exact=False, kind=k)
         structs.append(F.when(bad, F.struct(F.lit(name).alias("field_name"), J.json_kind(v, k).alias("found"))))
     return (objects.filter(F.col(OBJ).isNotNull())
-            .select(*keys, F.explode(F.array_compact(F.array(*structs))).alias("_v"))
+            .select(*keys, F.explode(F.array(*structs)).alias("_v"))
+            .filter(F.col("_v").isNotNull())
             .select(*keys, "_v.field_name", "_v.found"))
 
 
@@ -93,7 +95,8 @@ def date_time_violations(objects: DataFrame, contract: Contract, keys) -> DataFr
         return objects.limit(0).select(*keys, F.lit(None).cast("string").alias("field_name"),
                                        F.lit(None).cast("string").alias("value"))
     return (objects.filter(F.col(OBJ).isNotNull())
-            .select(*keys, F.explode(F.array_compact(F.array(*structs))).alias("_v"))
+            .select(*keys, F.explode(F.array(*structs)).alias("_v"))
+            .filter(F.col("_v").isNotNull())
             .select(*keys, "_v.field_name", "_v.value"))
 
 
@@ -113,8 +116,10 @@ def verdicts(objects: DataFrame, contract: Contract, keys) -> DataFrame:
         reasons.append(F.when(missing, F.lit(f"Missing required field: {name}"))
                        .when(wrong, F.lit(f"Wrong type: {name}"))
                        .when(bad_time, F.lit(f"Invalid date-time: {name}")))
+    # array_except drops the NULL entries and keeps contract order; the reasons name their field, so
+    # none repeats.  Unlike a lambda filter it stays inside generated code.
     reason_list = F.when(F.col(OBJ).isNull(), F.array(F.lit("Malformed record"))).otherwise(
-        F.array_compact(F.array(*reasons)))
+        F.array_except(F.array(*reasons), F.array(F.lit(None).cast("string"))))
     out = objects.withColumn("reasons", reason_list)
     good = F.size("reasons") == 0
     typed = [F.when(good, J.typed_value(*_fv(name)[:1], stype, integers_exact=False, kind=_fv(name)[1])).alias(name)
