@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.timestamps import rfc3339_to_utc, utc_date
+from strata.session import shared_dir
 
 
 def with_event_date(silver: DataFrame, text_column: str = "timestamp") -> DataFrame:
@@ -56,16 +57,19 @@ def rollup_totals(silver: DataFrame) -> DataFrame:
 def top_by_count(df: DataFrame, key: str, k: int, count_name: str, nulls_last: bool = True) -> DataFrame:
     """The k groups with most rows (ties: NULL last, then smaller key) with their share of all rows.
 
-    The top-k is a distributed take-ordered (each task keeps k candidates); the total is a scalar
-    subquery, so no stage ever gathers all groups in one task.
+    The per-group counts are computed once and checkpointed to the shared folder (one row per group, far
+    smaller than the input), so the input is aggregated once; the top-k is then a distributed
+    take-ordered (each task keeps k candidates) and the total a sum over the counts, so no stage gathers
+    all groups in one task.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    shared_dir(df.sparkSession)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name)).checkpoint()
     key_order = F.col(key).asc_nulls_last() if nulls_last else F.col(key).asc()
     top = counts.orderBy(F.col(count_name).desc(), key_order).limit(k)
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum(count_name)).first()[0] or 0
     rank = F.row_number().over(Window.orderBy(F.col(count_name).desc(), key_order)).cast("int")
     return top.select(rank.alias("rank"), key, count_name,
-                      (F.col(count_name) / total).cast("double").alias("share"))
+                      (F.col(count_name) / F.lit(total if total else None)).cast("double").alias("share"))
 
 
 def amount_quantiles_per_merchant(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
