@@ -43,5 +43,5 @@ def test_silver_rebuild_shuffles_once(spark, sf001):
 def test_scans_are_pruned_and_filtered(spark, sf001):
     text = plan(landing.rules_valid_rows(spark, sf001))
     assert "PushedFilters: [IsNotNull(txn_id)]" in text
-    text = plan(landing.merchant_key_skew(spark, sf001))
-    assert "ReadSchema: struct<merchant_id:bigint>" in text
+    text = plan(landing.approx_distinct_users_per_day(spark, sf001))
+    assert "ReadSchema: struct<user_id:bigint,landed_at:timestamp>" in text
