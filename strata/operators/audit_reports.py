@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.rules import status_of
 from strata.functions.timestamps import utc_date
@@ -60,14 +61,41 @@ def count_law_violations(audit: DataFrame) -> DataFrame:
             .distinct())
 
 
+def exact_percentiles(df: DataFrame, keys: list, value: str, probs: dict) -> DataFrame:
+    """Exact percentiles per group with linear interpolation between closest ranks (the value at position
+    p * (n - 1) of the ascending list), computed without gathering a group in one task.
+
+    Values are sorted globally by (group, value) with range partitioning, so a large group spreads over
+    many tasks; ``zipWithIndex`` numbers the sorted rows, each group's first index comes from a grouped
+    minimum, and only the two rows around each wanted position are kept and interpolated.
+    """
+    vals = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    ordered = vals.orderBy(*keys, "_x")
+    indexed = ordered.sparkSession.createDataFrame(
+        ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1])),
+        T.StructType(ordered.schema.fields + [T.StructField("_i", T.LongType(), False)]))
+    starts = indexed.groupBy(*keys).agg(F.min("_i").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    ranked = indexed.join(starts, keys).withColumn("_r", F.col("_i") - F.col("_s"))
+    out = starts.select(*keys)
+    for name, p in probs.items():
+        pos = F.lit(p) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        picked = (ranked.filter((F.col("_r") == lo) | (F.col("_r") == hi))
+                  .groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.first("_n").alias("_n")))
+        frac = F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))
+        out = out.join(picked.select(*keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias(name)), keys)
+    return out
+
+
 def duration_profile(audit: DataFrame) -> DataFrame:
     rows = _distinct(audit).filter(F.col("dataset_name").isNotNull() & F.col("duration_sec").isNotNull())
-    return rows.groupBy("dataset_name", "layer").agg(
+    basic = rows.groupBy("dataset_name", "layer").agg(
         F.count(F.lit(1)).alias("steps"),
         F.avg("duration_sec").alias("mean_sec"),
-        F.percentile("duration_sec", 0.5).alias("p50_sec"),
-        F.percentile("duration_sec", 0.95).alias("p95_sec"),
         F.max("duration_sec").alias("max_sec"))
+    pct = exact_percentiles(rows, ["dataset_name", "layer"], "duration_sec", {"p50_sec": 0.5, "p95_sec": 0.95})
+    return basic.join(pct, ["dataset_name", "layer"]).select(
+        "dataset_name", "layer", "steps", "mean_sec", "p50_sec", "p95_sec", "max_sec")
 
 
 def run_summary(audit: DataFrame) -> DataFrame:
