@@ -239,3 +239,26 @@ def test_infer_then_check_quarantines_drifted_batch(spark, scratch):
     assert all(r.raw_record and r.amount == 1.5 for r in bad)
     whole_bad = spark.read.parquet(layout.bronze_bad("whole")).first()
     assert whole_bad.error_reason == "Type mismatch on amount: expected double, got bigint"
+
+
+def test_command_line_run(spark, scratch, capsys):
+    from strata.__main__ import main
+    _write_lines(f"{scratch}/landing/tx", [json.dumps({"txn_id": 1, "user_id": 1, "amount": 2.0, "location": "x",
+                                                       "merchant_id": 3, "timestamp": "t"})])
+    spark.createDataFrame([("tx", "jsonl", "/landing/tx", None, 1, "txn_id", None, "append", "overwrite", "test")],
+                          "dataset_name string, input_format string, input_path string, reader_options string, "
+                          "contract_version int, dedup_key string, order_column string, bronze_mode string, "
+                          "silver_mode string, environment string").write.parquet(f"{scratch}/config/dataset_specs.parquet")
+    spark.createDataFrame([("tx", 1, f.pos, f.name, f.label, False, None) for f in TXN.fields],
+                          "dataset_name string, contract_version int, field_pos int, field_name string, "
+                          "type_label string, required boolean, value_format string"
+                          ).write.parquet(f"{scratch}/config/contract_fields.parquet")
+    code = main(["--config", f"{scratch}/config", "--lake", f"{scratch}/lake", "--input-root", scratch,
+                 "--run-id", "cli-1"])
+    assert code == 0
+    out = capsys.readouterr().out
+    assert "bronze" in out and "silver" in out and "SUCCESS" in out
+    assert spark.read.parquet(f"{scratch}/lake/audit").filter("run_id = 'cli-1'").count() == 2
+    with pytest.raises(ValueError):
+        main(["--config", f"{scratch}/config", "--lake", f"{scratch}/lake2", "--dataset", "missing"])
+    assert not os.path.exists(f"{scratch}/lake2")
