@@ -18,20 +18,6 @@ def strip_bom(text: Column) -> Column:
     return F.regexp_replace(text, f"^{BOM}", "")
 
 
-def is_single_json_value(text: Column) -> Column:
-    """True when the text holds exactly one JSON value and nothing else but white space.
-
-    ``try_parse_json`` stops after the first value, so trailing content is detected by parsing the text
-    as the first element of a two-element array: anything after the value breaks that array.
-    """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",1]"))) == 2, F.lit(False))
-
-
-def parse_document(text: Column) -> Column:
-    """Variant of a text holding exactly one JSON value, else NULL."""
-    return F.when(is_single_json_value(text), F.try_parse_json(text))
-
-
 def kind_name(value: Column) -> Column:
     """Spark's name for a variant's type: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, OBJECT<..>, ARRAY<..>, VOID."""
     return F.schema_of_variant(value)
@@ -41,10 +27,6 @@ def is_object(value: Column) -> Column:
     return F.coalesce(kind_name(value).startswith("OBJECT"), F.lit(False))
 
 
-def is_array(value: Column) -> Column:
-    return F.coalesce(kind_name(value).startswith("ARRAY"), F.lit(False))
-
-
 def parse_object(text: Column) -> Column:
     """Variant of a text that is exactly one JSON object (after trimming white space), else NULL.
 

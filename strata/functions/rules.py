@@ -56,10 +56,6 @@ def is_bad(rules=TRANSACTION_RULES) -> Column:
     return cond
 
 
-def is_good(rules=TRANSACTION_RULES) -> Column:
-    return ~is_bad(rules)
-
-
 def positive(column: str = "amount") -> Column:
     """Silver's publication filter: strictly above zero.  NaN counts as above zero, NULL does not."""
     return F.col(column) > 0

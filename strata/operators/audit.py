@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.rules import TRANSACTION_RULES, is_bad, status_of
+from strata.functions.rules import TRANSACTION_RULES, is_bad
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -41,10 +41,6 @@ def count_good_bad(df: DataFrame, rules=TRANSACTION_RULES) -> DataFrame:
                   bad.alias("records_bad"))
 
 
-def with_status(df: DataFrame, good: str = "records_good", bad: str = "records_bad") -> DataFrame:
-    return df.withColumn("status", status_of(F.col(good), F.col(bad)))
-
-
 def status_value(good: int, bad: int) -> str:
     if good == 0:
         return "FAILED"
@@ -86,8 +82,4 @@ class StepTimer:
 
 def audit_frame(spark: SparkSession, results: list[StepResult]) -> DataFrame:
     """The step results of a run as rows of the audit schema (one row per step, a few per dataset)."""
-    return spark.createDataFrame([r.as_row() for r in results], AUDIT_SCHEMA)
-
-
-def status_column(good: Column, bad: Column) -> Column:
-    return status_of(good, bad)
+    return spark.createDataFrame([r.as_row() for r in results], AUDIT_SCHEMA)
\ No newline at end of file

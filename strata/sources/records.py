@@ -49,10 +49,6 @@ def _fv(name: str):
     return F.col(f"_v_{name}"), F.col(f"_k_{name}")
 
 
-def drop_fields(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_v_") or c.startswith("_k_")])
-
-
 def required_violations(objects: DataFrame, contract: Contract, keys) -> DataFrame:
     """One row per (record, required field) that is absent or JSON null."""
     objects = with_fields(objects, contract)

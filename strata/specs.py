@@ -45,9 +45,6 @@ class Contract:
         """The typed read schema: fields in contract order, engine types, all nullable."""
         return T.StructType([T.StructField(f.name, ftypes.spark_type(f.label), True) for f in self.fields])
 
-    def ddl(self) -> str:
-        return ", ".join(f"{f.name} {f.spark_type}" for f in self.fields)
-
 
 @dataclass(frozen=True)
 class DatasetSpec:

@@ -81,15 +81,6 @@ def hourly_merchant_totals(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_sum")))
 
 
-def replace_result_writer(path: str):
-    """A ``foreachBatch`` function keeping the latest complete result of a stateful aggregate."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write_batch
-
-
 def upsert_result_writer(path: str, keys, day_of):
     """A ``foreachBatch`` function for update-mode aggregates: each micro-batch carries only the groups
     whose totals changed, with their full new values.  The result table is partitioned by day; only the
