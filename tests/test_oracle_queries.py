@@ -56,3 +56,16 @@ PAIRS = [
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 def test_job_matches_reference_sql(spark, sf001, job, sql):
     oracle.assert_same(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("job,sql", [(landing.rejects_by_reason, landing_sql.REJECTS_BY_REASON),
+                                     (landing.gold_daily_merchant_totals, landing_sql.DAILY_MERCHANT_TOTALS),
+                                     (landing.late_arrival_report, landing_sql.LATE_ARRIVALS)],
+                         ids=["rejects_by_reason", "gold_daily_merchant_totals", "late_arrival_report"])
+def test_dates_do_not_depend_on_session_zone(spark, sf001, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        oracle.assert_same(job(spark, sf001), sql, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
