@@ -91,8 +91,6 @@ def upsert_result_writer(path: str, keys, day_of):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.withColumn("day", day_of(batch))
-        if changed.isEmpty():
-            return
         merged = changed
         if path_exists(spark, path):
             old = spark.read.parquet(path).join(changed.select("day").distinct(), "day", "left_semi")
