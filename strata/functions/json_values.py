@@ -18,6 +18,11 @@ def strip_bom(text: Column) -> Column:
     return F.regexp_replace(text, f"^{BOM}", "")
 
 
+def strip_space(text: Column) -> Column:
+    """Remove surrounding white space of any kind (Spark's ``trim`` removes only the space character)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def kind_name(value: Column) -> Column:
     """Spark's name for a variant's type: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, OBJECT<..>, ARRAY<..>, VOID."""
     return F.schema_of_variant(value)

@@ -97,7 +97,7 @@ def document_elements(docs: DataFrame, text: str = "value") -> DataFrame:
     object and NULL position.
     """
     keep = [c for c in docs.columns if c != text]
-    body = F.trim(J.strip_bom(F.col(text)))
+    body = J.strip_space(J.strip_bom(F.col(text)))
     parsed = docs.select(*keep, body.alias("_body"), F.try_parse_json(body).alias("_doc"))
     parsed = parsed.filter(F.col("_body") != "")
     kind = J.kind_name(F.col("_doc"))

@@ -18,7 +18,8 @@ OBJ = "_obj"
 
 
 def non_blank(lines: DataFrame, text: str = "text") -> DataFrame:
-    return lines.filter(F.trim(F.col(text)) != "")
+    """Lines holding anything besides white space."""
+    return lines.filter(F.col(text).rlike(r"\S"))
 
 
 def with_object(lines: DataFrame, text: str = "text") -> DataFrame:
