@@ -20,6 +20,7 @@ from strata.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the selected steps and print their audit rows."""
     parser = argparse.ArgumentParser(prog="python -m strata", description="Load datasets into bronze and silver.")
     parser.add_argument("--config", required=True, help="folder with dataset_specs.parquet and contract_fields.parquet")
     parser.add_argument("--lake", required=True, help="root folder of the bronze, silver and audit tables")

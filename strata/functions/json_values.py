@@ -15,6 +15,7 @@ BOM = "﻿"
 
 
 def strip_bom(text: Column) -> Column:
+    """Remove a leading byte-order mark."""
     return F.regexp_replace(text, f"^{BOM}", "")
 
 
@@ -29,6 +30,7 @@ def kind_name(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """True when a variant holds a JSON object."""
     return F.coalesce(kind_name(value).startswith("OBJECT"), F.lit(False))
 
 

@@ -33,6 +33,7 @@ _DDL_TO_TYPE = {
 
 
 def normalise_label(label: str) -> str:
+    """A label without case or surrounding blanks."""
     return (label or "").strip().lower()
 
 
@@ -42,10 +43,12 @@ def spark_type_name(label: str) -> str:
 
 
 def is_known_label(label: str) -> bool:
+    """Whether a label names a known type."""
     return normalise_label(label) in LABEL_TO_SPARK
 
 
 def spark_type(label: str) -> T.DataType:
+    """The Spark data type of a label."""
     return _DDL_TO_TYPE[spark_type_name(label)]
 
 
@@ -59,4 +62,5 @@ def spark_type_name_col(label: Column) -> Column:
 
 
 def is_known_label_col(label: Column) -> Column:
+    """Column form of :func:`is_known_label`."""
     return F.lower(F.trim(label)).isin(list(LABEL_TO_SPARK))

@@ -33,6 +33,7 @@ def _contract(spark, root, dataset, version):
 
 
 def json_array_row_rejects(spark, root):
+    """Per element of each one-document file, 'Malformed record' when a field has the wrong kind."""
     contract = _contract(spark, root, "transactions", 1)
     return files.element_rejects(_docs(spark, root).select("file_id", "body"), contract, "body")
 
@@ -46,10 +47,12 @@ def _gate_checks(spark, root):
 
 
 def schema_missing_columns(spark, root):
+    """Contract columns each document batch lacks."""
     return gate.missing_columns(_gate_checks(spark, root)[2])
 
 
 def schema_type_mismatch(spark, root):
+    """Contract columns whose inferred batch type differs from the label, with no widening."""
     return gate.type_mismatches(_gate_checks(spark, root)[2])
 
 
@@ -66,6 +69,7 @@ def _gated_counts(spark, root):
 
 
 def schema_gate(spark, root):
+    """The all-or-nothing gate verdict of each document batch and the rows it passes or rejects."""
     out = _gated_counts(spark, root)
     passed = F.col("gate_message").isNull()
     return out.select("file_id", passed.alias("passed"), F.col("gate_message").alias("message"),

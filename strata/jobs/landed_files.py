@@ -31,4 +31,5 @@ def pending_files(files, dataset_name: str, committed_until: dt.datetime):
 
 def pending_files_after_stop(spark, root, dataset_name: str = "transactions",
                              committed_until: dt.datetime = DEFAULT_COMMITTED_UNTIL):
+    """Files a restart still has to ingest after the committed landing time."""
     return pending_files(tables.feed_files(spark, root), dataset_name, committed_until)

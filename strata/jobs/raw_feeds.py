@@ -26,16 +26,19 @@ def _event_objects(spark, root):
 
 
 def contract_required(spark, root):
+    """Events records lacking a required field (absent or JSON null)."""
     contract = _contract(spark, root, "events", 1)
     return records.required_violations(_event_objects(spark, root), contract, KEYS)
 
 
 def contract_value_types(spark, root):
+    """Events record fields whose JSON kind does not fit the contract."""
     contract = _contract(spark, root, "events", 1)
     return records.type_violations(_event_objects(spark, root), contract, KEYS)
 
 
 def contract_date_time(spark, root):
+    """Events records whose date-time field is not a valid RFC 3339 date-time."""
     contract = _contract(spark, root, "events", 1)
     return records.date_time_violations(_event_objects(spark, root), contract, KEYS).drop("field_name")
 
@@ -57,6 +60,7 @@ def row_contract_quarantine(spark, root, work: str | None = None):
 
 
 def scan_inferred(spark, root):
+    """Types inferred from the events records themselves, with how often each field occurs."""
     objects = records.with_object(records.non_blank(tables.dataset_lines(spark, root, "events")))
     return records.inferred_types(objects)
 

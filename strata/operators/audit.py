@@ -42,6 +42,7 @@ def count_good_bad(df: DataFrame, rules=TRANSACTION_RULES) -> DataFrame:
 
 
 def status_value(good: int, bad: int) -> str:
+    """Step status from its counts, as a value."""
     if good == 0:
         return "FAILED"
     return "PARTIAL" if bad > 0 else "SUCCESS"

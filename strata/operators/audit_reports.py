@@ -22,6 +22,7 @@ def _distinct(audit: DataFrame) -> DataFrame:
 
 
 def reject_rate_per_run(audit: DataFrame) -> DataFrame:
+    """Steps, read and rejected rows and the reject rate of each run's bronze steps."""
     rows = _distinct(audit).filter((F.col("layer") == "bronze") & (F.col("status") != "CRITICAL_ERROR"))
     agg = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("steps"),
                                      F.sum("records_read").alias("records_read"),
@@ -31,6 +32,7 @@ def reject_rate_per_run(audit: DataFrame) -> DataFrame:
 
 
 def latest_status(audit: DataFrame) -> DataFrame:
+    """The step with the latest start per dataset and layer (ties: greatest run id)."""
     rows = _distinct(audit).filter(F.col("dataset_name").isNotNull() & F.col("start_time").isNotNull())
     best = F.max(F.struct("start_time", "run_id", "status")).alias("_b")
     return (rows.groupBy("dataset_name", "layer").agg(best)
@@ -39,6 +41,7 @@ def latest_status(audit: DataFrame) -> DataFrame:
 
 
 def failure_causes(audit: DataFrame) -> DataFrame:
+    """Failed and critical steps grouped by status and message."""
     rows = _distinct(audit).filter(F.col("status").isin("FAILED", "CRITICAL_ERROR"))
     return rows.groupBy("status", "error_message").agg(
         F.count(F.lit(1)).alias("steps"),
@@ -88,6 +91,7 @@ def exact_percentiles(df: DataFrame, keys: list, value: str, probs: dict) -> Dat
 
 
 def duration_profile(audit: DataFrame) -> DataFrame:
+    """Count, mean, exact p50/p95 and maximum step duration per dataset and layer."""
     rows = _distinct(audit).filter(F.col("dataset_name").isNotNull() & F.col("duration_sec").isNotNull())
     basic = rows.groupBy("dataset_name", "layer").agg(
         F.count(F.lit(1)).alias("steps"),
@@ -99,6 +103,7 @@ def duration_profile(audit: DataFrame) -> DataFrame:
 
 
 def run_summary(audit: DataFrame) -> DataFrame:
+    """Per run: steps by status, worst status, environment, time span and rows read."""
     rows = _distinct(audit)
     severity = F.array_position(F.array(*[F.lit(s) for s in SEVERITY]), F.col("status"))
     counts = [F.count_if(F.col("status") == s).alias(n)

@@ -23,6 +23,7 @@ def _event_date(silver: DataFrame) -> DataFrame:
 
 
 def daily_merchant_totals(silver: DataFrame) -> DataFrame:
+    """Count, amount and largest amount per (event date, merchant)."""
     return (_event_date(silver).groupBy("event_date", "merchant_id")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.sum("amount").alias("amount_sum"),
@@ -30,6 +31,7 @@ def daily_merchant_totals(silver: DataFrame) -> DataFrame:
 
 
 def daily_user_totals(silver: DataFrame) -> DataFrame:
+    """Count, amount and distinct merchants per (event date, account)."""
     return (_event_date(silver).groupBy("event_date", "user_id")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.sum("amount").alias("amount_sum"),

@@ -81,6 +81,7 @@ def contracts_from_table(contract_fields: DataFrame) -> dict[tuple[str, int], Co
 
 
 def load_contract(contract_fields: DataFrame, dataset_name: str, version: int) -> Contract:
+    """One contract, by dataset and version; refused when absent."""
     table = contract_fields.filter((F.col("dataset_name") == dataset_name) & (F.col("contract_version") == version))
     found = contracts_from_table(table)
     if (dataset_name, version) not in found:

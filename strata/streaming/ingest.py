@@ -25,6 +25,7 @@ REASON = "error_reason"
 
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "json", options: dict | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of newly landed files read with a declared schema."""
     reader = spark.readStream.schema(schema).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

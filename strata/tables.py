@@ -13,6 +13,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def txn_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The ``txn_landing`` landing table."""
     return read_table(spark, root, "txn_landing")
 
 
@@ -22,22 +23,27 @@ def txn_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``feed_files`` landing table."""
     return read_table(spark, root, "feed_files")
 
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The ``feed_lines`` landing table."""
     return read_table(spark, root, "feed_lines")
 
 
 def contract_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The ``contract_fields`` landing table."""
     return read_table(spark, root, "contract_fields")
 
 
 def dataset_specs(spark: SparkSession, root: str) -> DataFrame:
+    """The ``dataset_specs`` landing table."""
     return read_table(spark, root, "dataset_specs")
 
 
 def run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The ``run_audit`` landing table."""
     return read_table(spark, root, "run_audit")
 
 
