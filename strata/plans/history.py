@@ -67,14 +67,37 @@ def _last_commit(spark: SparkSession, commits: str):
     return spark.read.parquet(commits).orderBy(F.col("version").desc()).first()
 
 
+def merge_changes(new_state: DataFrame, old_state: DataFrame | None, touched: DataFrame, key: str = "txn_id") -> DataFrame:
+    """Keys a merge inserted into, updated in and deleted from silver, looking only at the keys the
+    merged batches touched.  A key is in silver while its newest version's amount is positive or NaN;
+    it is updated when it stays in and its six contract columns change (NULL equals NULL, NaN equals NaN)."""
+    now = new_state.join(touched, key, "left_semi")
+    payload = [c for c in C6 if c != key]
+    if old_state is None:
+        before = now.limit(0)
+    else:
+        before = old_state.join(touched, key, "left_semi")
+    n = now.select(key, *[F.col(c).alias(f"n_{c}") for c in payload])
+    o = before.select(key, *[F.col(c).alias(f"o_{c}") for c in payload])
+    both = n.join(o, key, "full_outer")
+    now_in = F.coalesce(F.col("n_amount") > 0, F.lit(False))
+    was_in = F.coalesce(F.col("o_amount") > 0, F.lit(False))
+    same = F.lit(True)
+    for c in payload:
+        same = same & F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
+    return both.agg(F.count_if(~was_in & now_in).alias("inserted"),
+                    F.count_if(was_in & now_in & ~same).alias("updated"),
+                    F.count_if(was_in & ~now_in).alias("deleted"))
+
+
 def upsert_batches(spark: SparkSession, batches: DataFrame, work: str, key: str = "txn_id",
                    group_by: str = "month") -> DataFrame:
     """Merge landed batches into silver state in landing order, resuming after the last committed one.
 
     The state keeps the newest version of every key, including keys whose newest version is not
     positive (tombstones), so replaying an older batch can never bring a deleted key back.  Each merge
-    writes a new immutable state version, then appends a commit (version, last merged ``landed_at``);
-    a restart reads the last commit and merges only later batches.  Batches (rows of one ``landed_at``)
+    writes a new immutable state version, then appends a commit (version, last merged ``landed_at``,
+    keys inserted, updated and deleted); a restart reads the last commit and merges only later batches.  Batches (rows of one ``landed_at``)
     are merged a calendar ``group_by`` period at a time; because merging is a running maximum, this
     equals merging them one by one.
     """
@@ -86,15 +109,20 @@ def upsert_batches(spark: SparkSession, batches: DataFrame, work: str, key: str
     state_path = None if last is None else f"{states}/v{version}"
     for row in pending.select(period.alias("p")).distinct().orderBy("p").collect():
         batch = pending.filter(period == F.lit(row["p"]))
-        candidates = refine.latest_per_key(batch, key)
-        if state_path is not None:
-            candidates = candidates.unionByName(spark.read.parquet(state_path))
+        newest = refine.latest_per_key(batch, key)
+        old = spark.read.parquet(state_path) if state_path is not None else None
+        candidates = newest if old is None else newest.unionByName(old)
         merged = refine.latest_per_key(candidates, key)
         version += 1
-        state_path = f"{states}/v{version}"
-        writers.overwrite(merged, state_path)
+        new_path = f"{states}/v{version}"
+        writers.overwrite(merged, new_path)
+        changes = merge_changes(spark.read.parquet(new_path), old, newest.select(key), key)
         through = batch.agg(F.max("landed_at")).first()[0]
-        writers.append(spark.createDataFrame([(version, through)], "version bigint, last_landed_at timestamp"), commits)
+        commit = changes.select(F.lit(version).cast("long").alias("version"),
+                                F.lit(through).cast("timestamp").alias("last_landed_at"),
+                                "inserted", "updated", "deleted")
+        writers.append(commit, commits)
+        state_path = new_path
     if state_path is None:
         return batches.limit(0)
     return refine.filter_positive(spark.read.parquet(state_path))
@@ -104,3 +132,11 @@ def silver_upsert_batches(spark: SparkSession, root: str, work: str | None = Non
     """Silver maintained by merging bronze-good batches in landing order instead of rebuilding."""
     work = work or new_work_dir(spark, "silver-upsert")
     return upsert_batches(spark, _good_history(spark, root), work).select(*C6, *LINEAGE)
+
+
+def silver_upsert_audit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """One row per merge of incremental silver: the landing time merged through and the keys it inserted,
+    updated and deleted, so the incremental path reconciles with a rebuild."""
+    work = work or new_work_dir(spark, "silver-upsert-audit")
+    upsert_batches(spark, _good_history(spark, root), work)
+    return spark.read.parquet(f"{work}/commits").select("version", "last_landed_at", "inserted", "updated", "deleted")

@@ -64,3 +64,9 @@ def test_dedup_and_clean_laws(spark, sf001):
         cond = clean[c].eqNullSafe(records[c])
         same = cond if same is None else same & cond
     assert clean.join(records, same, "left_anti").count() == 0
+
+
+def test_upsert_audit_reconciles(spark, sf001):
+    commits = history.silver_upsert_audit(spark, sf001).collect()
+    assert [c.version for c in sorted(commits, key=lambda c: c.version)] == list(range(1, len(commits) + 1))
+    assert sum(c.inserted for c in commits) - sum(c.deleted for c in commits) == landing.silver(spark, sf001).count()
