@@ -104,7 +104,8 @@ def upsert_batches(spark: SparkSession, batches: DataFrame, work: str, key: str
     commits, states = f"{work}/commits", f"{work}/state"
     last = _last_commit(spark, commits)
     pending = batches if last is None else batches.filter(F.col("landed_at") > F.lit(last["last_landed_at"]))
-    period = F.date_trunc(group_by, F.col("landed_at"))
+    day = utc_date(F.col("landed_at"))
+    period = day if group_by == "day" else F.trunc(day, group_by)  # UTC calendar periods, any session zone
     version = 0 if last is None else last["version"]
     state_path = None if last is None else f"{states}/v{version}"
     for row in pending.select(period.alias("p")).distinct().orderBy("p").collect():
