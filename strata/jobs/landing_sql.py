@@ -161,3 +161,25 @@ IDENTITY_CONFLICTS = f"""SELECT txn_id, CAST(count(*) AS BIGINT) AS versions,
 FROM txn_landing WHERE {GOOD} GROUP BY txn_id
 HAVING count(DISTINCT coalesce(CAST(user_id AS VARCHAR), '<null>')) > 1
     OR count(DISTINCT coalesce(CAST(merchant_id AS VARCHAR), '<null>')) > 1"""
+
+# Incremental silver merged one UTC calendar month at a time: each month's state recomputed from scratch
+# (newest version per key, non-positive ones kept as tombstones) and compared with the previous month's.
+UPSERT_AUDIT = f"""WITH good AS (SELECT *, date_trunc('month', {LANDING_DATE}) AS m FROM txn_landing WHERE {GOOD}),
+months AS (SELECT m, max(landed_at) AS last_landed_at FROM good GROUP BY m),
+ordered AS (SELECT m, last_landed_at, CAST(row_number() OVER (ORDER BY m) AS BIGINT) AS version,
+                   lag(m) OVER (ORDER BY m) AS prev_m FROM months),
+snap AS (SELECT * FROM (
+  SELECT mo.m AS snap_m, g.*, row_number() OVER (PARTITION BY mo.m, g.txn_id ORDER BY {LATEST_ORDER}) AS rn
+  FROM months mo JOIN good g ON g.m <= mo.m) WHERE rn = 1)
+SELECT o.version, o.last_landed_at,
+  CAST((SELECT count(*) FROM snap c LEFT JOIN snap p ON p.snap_m = o.prev_m AND p.txn_id = c.txn_id
+        WHERE c.snap_m = o.m AND coalesce(c.amount > 0, false) AND NOT coalesce(p.amount > 0, false)) AS BIGINT) AS inserted,
+  CAST((SELECT count(*) FROM snap c JOIN snap p ON p.snap_m = o.prev_m AND p.txn_id = c.txn_id
+        WHERE c.snap_m = o.m AND coalesce(c.amount > 0, false) AND coalesce(p.amount > 0, false)
+          AND NOT (c.user_id IS NOT DISTINCT FROM p.user_id
+                   AND (c.amount = p.amount OR (isnan(c.amount) AND isnan(p.amount)))
+                   AND c.location IS NOT DISTINCT FROM p.location AND c.merchant_id IS NOT DISTINCT FROM p.merchant_id
+                   AND c.timestamp IS NOT DISTINCT FROM p.timestamp)) AS BIGINT) AS updated,
+  CAST((SELECT count(*) FROM snap p JOIN snap c ON c.snap_m = o.m AND c.txn_id = p.txn_id
+        WHERE p.snap_m = o.prev_m AND coalesce(p.amount > 0, false) AND NOT coalesce(c.amount > 0, false)) AS BIGINT) AS deleted
+FROM ordered o"""

@@ -32,6 +32,7 @@ PAIRS = [
     (landing.rejects_by_reason, landing_sql.REJECTS_BY_REASON),
     (landing.timestamp_parse_utc, landing_sql.PARSED_EVENT_TIMES),
     (history.silver_upsert_batches, landing_sql.SILVER_WITH_LINEAGE),
+    (history.silver_upsert_audit, landing_sql.UPSERT_AUDIT),
     (landed_files.pending_files_after_stop, landed_files_sql.PENDING_FILES),
     (raw_feeds.contract_date_time, raw_feeds_sql.INVALID_DATE_TIMES),
     (landing.duplicate_file_detect, landing_sql.FILE_COPIES),
