@@ -17,7 +17,7 @@ then costs about one comparison per member instead of one per pair, and no link
 
 * A text with fewer words than a shingle is one shingle as a whole; null, empty and blank texts have no
   shingles and link with nothing.
-* Rows sharing an id are one node: links of any of them connect it.  Rows without an id share one node.
+* Rows sharing an id are one node: links of any of them connect it.  Rows without an id are told apart by text.
 """
 
 from __future__ import annotations
@@ -26,24 +26,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm import text_scan
-from strata.llm.common import NO_ID, documents, id_key, stored, text_or_empty
+from strata.llm.common import documents, stored, text_or_empty
 
 SKETCH_WORDS = 4  # 64 bits each
 # Counters of the shingle-frequency table.  It only decides the global order, so collisions cost time, never
 # results, and its size stays fixed whatever the corpus.
 COUNTERS = 1 << 16
 
+# Documents without an id get one from their text, beyond all real ids.
+NO_ID_FROM = 1 << 62
+
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 _SIGNATURE = T.StructType([T.StructField("n_shingles", T.IntegerType()), T.StructField("d1", T.LongType()),
                            T.StructField("d2", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType())),
                            *[T.StructField(s, T.LongType()) for s in _SKETCH]])
 
 
+def _node(id_column: str, text: str) -> Column:
+    return F.coalesce(F.col(id_column).cast("long"), F.shiftrightunsigned(F.xxhash64(text_or_empty(text)), 2) + NO_ID_FROM)
+
+
 def shingle_sets(part: text_scan.Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of every text in a slice, and the index of the text each belongs to."""
     spaces = text_scan.SPACE[part.data]
@@ -244,7 +251,7 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text:
     Documents link when their sets of ``width``-word shingles (A-Z lower-cased) have a Jaccard similarity of
     at least ``percent`` / 100.
     """
-    texts = docs.select(id_key(id_column).alias("id"), text_or_empty(text).alias("text"))
+    texts = docs.select(_node(id_column, text).alias("id"), text_or_empty(text).alias("text"))
     signature = _signatures(width, percent, _frequency_levels(texts, width))
     signed = stored(texts.select("id", F.xxhash64("text").alias("version"), signature("text").alias("s"))
                     .select("id", "version", "s.*"), "signatures")
@@ -280,17 +287,21 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text:
 def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates: of each component the row with the smallest id stays.
 
-    Rows that share that id with different texts all stay; of identical ones, one does.  Documents without
-    shingles always stay.
+    Rows repeating that id are the same document and one of them stays, unless no text has shingles.
+    Documents without shingles always stay.
     """
-    found = near_duplicate_components(docs, id_column, text, width, percent)
-    gone = stored(found.where("id != component").select("id").distinct(), "near-duplicates")
-    rows = docs.select(F.struct("*").alias("row"), id_key(id_column).alias("id"))
-    return rows.join(gone, "id", "left_anti").select("row.*")
+    found = stored(near_duplicate_components(docs, id_column, text, width, percent), "near-duplicates")
+    gone = found.where("id != component").select("id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), _node(id_column, text).alias("id")).join(gone, "id", "left_anti")
+    repeated = found.where("n_shingles > 0").groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    if repeated.isEmpty():
+        return rows.select("row.*")
+    once = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.first("row").alias("row"))
+    return rows.join(repeated, "id", "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's number of 3-word shingles and its component under 90% Jaccard similarity."""
     found = near_duplicate_components(documents(spark, root), width=3, percent=90)
-    real = lambda column: F.when(F.col(column) != NO_ID, F.col(column))
+    real = lambda column: F.when(F.col(column) < NO_ID_FROM, F.col(column))
     return found.select(real("id").alias("doc_id"), "n_shingles", real("component").alias("component_id"))
