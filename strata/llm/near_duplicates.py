@@ -6,8 +6,9 @@ compares a document with the whole corpus:
 1. **Group.** Documents whose sorted shingles agree in size, prefix and digest form one group; from here on
    a group of copies, however large, is one row.
 2. **Filter.** With all shingles in one global order, rarest first, linked groups share a shingle of their
-   prefixes.  Groups meet in the task of each prefix shingle, where sizes and a 256-bit parity sketch rule
-   out pairs that cannot reach the threshold.  Neither filter loses a link.
+   prefixes.  Groups meet in the task of each prefix shingle, where sizes, places and a 256-bit parity sketch
+   rule out pairs that cannot reach the threshold; an outline, a parity sketch as long as the set, then rules out
+   pairs of long texts.  No filter loses a link.
 3. **Verify.** Whole shingle sets of the remaining pairs are compared exactly.
 4. **Expand.** Every document takes the component of its group.
 
@@ -44,7 +45,7 @@ NO_ID_FROM = 1 << 62
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 _SIGNATURE = T.StructType([T.StructField("n_shingles", T.IntegerType()), T.StructField("d1", T.LongType()),
                            T.StructField("d2", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType())),
-                           *[T.StructField(s, T.LongType()) for s in _SKETCH]])
+                           *[T.StructField(s, T.LongType()) for s in _SKETCH], T.StructField("outline", T.BinaryType())])
 
 
 def _node(id_column: str, text: str) -> Column:
@@ -52,17 +53,24 @@ def _node(id_column: str, text: str) -> Column:
 
 
 def shingle_sets(part: text_scan.Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of every text in a slice, and the index of the text each belongs to."""
+    """Distinct shingles of every text in a slice, and the index of the text each belongs to.
+
+    A shingle is a 56-bit hash below a byte that falls with its length, so that in ascending order the longest
+    come first: long words are rare words.
+    """
     spaces = text_scan.SPACE[part.data]
     starts, ends = part.runs(~spaces)
     words, owner = part.hashes(starts, ends, fold=True), part.owner(starts)
+    letters = np.concatenate([[0], np.cumsum(ends - starts)])
+    ranked = lambda values, at, length: (values >> np.uint64(8)) | (
+        (255 - np.minimum(letters[at + length] - letters[at], 255)).astype(np.uint64) << np.uint64(56))
     hashes, first = text_scan.window_hashes(words, owner, width)
-    hashes, owners = [hashes], [owner[first]]
+    hashes, owners = [ranked(hashes, first, width)], [owner[first]]
     counts = np.bincount(owner, minlength=len(part))
     for length in range(1, width):
         short, at = text_scan.window_hashes(words, owner, length)
         whole = counts[owner[at]] == length
-        hashes.append(text_scan.mix(short[whole] + np.uint64(length)))
+        hashes.append(ranked(text_scan.mix(short[whole] + np.uint64(length)), at[whole], length))
         owners.append(owner[at][whole])
     hashes, owners = np.concatenate(hashes), np.concatenate(owners)
     order = np.lexsort((hashes, owners))
@@ -92,8 +100,29 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
     return np.log2(1 + counts / max(counts.mean(), 1)).round().astype(np.uint8)
 
 
+def _outlines(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """A parity sketch of each set with about a bit per shingle; its length is a power of two."""
+    bits = 1 << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64)
+    ends = np.cumsum(bits)
+    place = (ends - bits)[owner] + (text_scan.mix(hashes) & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(place, minlength=ends[-1]) & 1).astype(np.uint8)).tobytes()
+    return [packed[a:b] for a, b in zip(((ends - bits) // 8).tolist(), (ends // 8).tolist(), strict=True)]
+
+
+@F.arrow_udf(T.LongType())
+def _outline_distance(left: pa.Array, right: pa.Array) -> pa.Array:
+    """At least so many shingles are in one of two sets only.  The longer outline is folded to the shorter."""
+    distances = []
+    for pair in zip(left.to_pylist(), right.to_pylist(), strict=True):
+        a, b = sorted((np.frombuffer(x, np.uint8) for x in pair), key=len)
+        while len(b) > len(a):
+            b = b[:len(b) // 2] ^ b[len(b) // 2:]
+        distances.append(int(np.bitwise_count(a ^ b).sum()))
+    return pa.array(distances, pa.int64())
+
+
 def _signatures(width: int, percent: int, levels: np.ndarray):
-    """A column function: size, digest, prefix in the global order, and parity sketch of each text's shingles."""
+    """A column function: size, digest, prefix in the global order, and parity sketches of each text's shingles."""
     @F.arrow_udf(_SIGNATURE)
     def signature(text: pa.Array) -> pa.Array:
         columns: list[list[np.ndarray]] = [[] for _ in _SIGNATURE]
@@ -112,14 +141,14 @@ def _signatures(width: int, percent: int, levels: np.ndarray):
             parity = np.bincount(owner * bits + (text_scan.mix(hashes) % bits).astype(np.int64), minlength=n * bits) & 1
             sketch = np.packbits(parity.astype(np.uint8)).view(np.int64).reshape(n, SKETCH_WORDS)
             whole = lambda sums: (sums[begin + sizes] - sums[begin]).view(np.int64)
-            for values, column in zip([sizes.astype(np.int32), whole(added), whole(squared), (length, prefix), *sketch.T], columns, strict=True):
+            for values, column in zip([sizes.astype(np.int32), whole(added), whole(squared), (length, prefix), *sketch.T, _outlines(hashes, owner, sizes)], columns, strict=True):
                 column.append(values)
         lengths = np.concatenate([np.zeros(0, np.int64), *[x[0] for x in columns[3]]])
         prefixes = np.concatenate([np.zeros(0, np.uint64), *[x[1] for x in columns[3]]]).view(np.int64)
-        arrays = [pa.array(np.concatenate([np.zeros(0, np.int64), *c])) if i != 3 else
-                  pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), prefixes)
-                  for i, c in enumerate(columns)]
-        return pa.StructArray.from_arrays([arrays[0].cast(pa.int32()), *arrays[1:]], names=_SIGNATURE.names)
+        arrays = [pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for i, c in enumerate(columns[:-1]) if i != 3]
+        prefix = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), prefixes)
+        outline = pa.array([x for part in columns[-1] for x in part], pa.binary())
+        return pa.StructArray.from_arrays([arrays[0].cast(pa.int32()), *arrays[1:3], prefix, *arrays[3:], outline], names=_SIGNATURE.names)
     return signature
 
 
@@ -131,6 +160,7 @@ def _close_pairs(percent: int, closest: bool):
     """
     def pairs_of(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
         token, size, group, component = rows["token"], rows["size"].astype(np.int64), rows["id"], rows["component"]
+        place = rows["place"].astype(np.int64)
         sketch = np.stack([rows[s].view(np.uint64) for s in _SKETCH], axis=1)
         at, step = np.arange(len(token)), 0
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -143,8 +173,10 @@ def _close_pairs(percent: int, closest: bool):
             at, before = at[near], before[near]
             both = size[at] + size[before]
             allowed = both - 2 * -(-percent * both // (100 + percent))
+            # The first shingle that linked sets share has few others before it, as those are in one set only.
+            reached = (place[at] <= size[at] - (both - allowed) // 2) & (place[before] <= size[before] - (both - allowed) // 2)
             distance = np.bitwise_count(sketch[at] ^ sketch[before]).sum(axis=1, dtype=np.int64)
-            fits = (distance <= allowed) & (component[at] != component[before])
+            fits = reached & (distance <= allowed) & (component[at] != component[before])
             if closest:
                 fits &= distance < best[at]
                 best[at[fits]], partner[at[fits]] = distance[fits], before[fits]
@@ -213,14 +245,19 @@ def _set_column(width: int):
     return shingles
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets reach the threshold."""
+    side = lambda name: outlines.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("outline").alias(f"outline_{name}"))
+    sizes = F.col("size_a") + F.col("size_b")
+    allowed = sizes - 2 * F.ceil(percent * sizes / (100 + percent))
+    pairs = stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                   .where(_outline_distance("outline_a", "outline_b") <= allowed).select("a", "b").distinct(), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = stored(texts.join(needed, "id", "left_semi").select("id", _set_column(width)("text").alias("shingles")), "shingle-sets")
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    part = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
     shared = _overlap("set_a", "set_b")
     size = lambda column: F.octet_length(column) / 8
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", (size("set_a") + size("set_b")).alias("sizes"), shared.alias("shared"))
+    both = pairs.join(part("a"), "a").join(part("b"), "b").select("a", "b", (size("set_a") + size("set_b")).alias("sizes"), shared.alias("shared"))
     return both.where(F.col("shared") * (100 + percent) >= percent * F.col("sizes")).select("a", "b")
 
 
@@ -258,8 +295,9 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text:
 
     same = ["n_shingles", "d1", "d2"]
     groups = stored(signed.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("id").alias("group"), F.min_by(F.struct("prefix", *_SKETCH), "id").alias("lead")), "shingle-groups")
-    tokens = groups.select(F.explode("lead.prefix").alias("token"), F.col("n_shingles").alias("size"), F.col("group").alias("id"),
+        F.min("id").alias("group"), F.min_by(F.struct("prefix", *_SKETCH, "outline"), "id").alias("lead")), "shingle-groups")
+    outlines = groups.select(F.col("group").alias("id"), F.col("n_shingles").alias("size"), "lead.outline")
+    tokens = groups.select(F.posexplode("lead.prefix").alias("place", "token"), F.col("n_shingles").alias("size"), F.col("group").alias("id"),
                            F.col("group").alias("component"), *[F.col("lead")[s].alias(s) for s in _SKETCH])
     by_token = lambda rows: rows.repartition("token").sortWithinPartitions("token", "size", "id")
     shared = stored(by_token(tokens).mapInArrow(_shared_tokens, tokens.schema), "shared-shingles")
@@ -267,11 +305,11 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text:
     pairs = "a long, b long, distance int"
     nearest = (by_token(shared).mapInArrow(_close_pairs(percent, closest=True), pairs)
                .groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b")))
-    first = connected_components(_verified(stored(nearest, "pairs"), texts, width, percent))
+    first = connected_components(_verified(nearest, outlines, texts, width, percent))
     labelled = (shared.drop("component").join(first, "id", "left")
-                .select("token", "size", "id", F.coalesce("component", "id").alias("component"), *_SKETCH))
+                .select("place", "token", "size", "id", F.coalesce("component", "id").alias("component"), *_SKETCH))
     rest = by_token(labelled).mapInArrow(_close_pairs(percent, closest=False), pairs).select("a", "b").distinct()
-    links = _verified(stored(rest, "pairs"), texts, width, percent).union(first)
+    links = _verified(rest, outlines, texts, width, percent).union(first)
 
     # An id that stands for several different texts ties their groups together.
     several = signed.where("n_shingles > 0").groupBy("id").agg(F.min("d1").alias("low"), F.max("d1").alias("high")).where("low != high")
