@@ -31,7 +31,8 @@ def propagate_labels(members: DataFrame, n_shards: int, quota: float, rounds: in
     """Move linked documents (``node``, ``link``, ``shard``) towards their neighbours' shards.
 
     In a round a shard takes newcomers only up to ``quota`` documents.  Small groups move as a whole; members
-    of a group that would fill a large part of a shard are admitted one by one.
+    of a group that would fill a large part of a shard are admitted one by one.  In the last round all small
+    groups gather, so that none is left apart; cutting the shards evenly settles what is over the quota then.
     """
     for turn in range(rounds):
         votes = members.groupBy("link", "shard").agg(F.count("*").alias("n"))
@@ -39,11 +40,14 @@ def propagate_labels(members: DataFrame, n_shards: int, quota: float, rounds: in
                                                 F.sum("n").alias("group_size")), "shard-pull")
         wishes = members.join(pull, "link").withColumn("moves", F.col("target") != F.col("shard"))
         flows = wishes.groupBy("shard", "target").agg(F.count("*").alias("n"))  # a row per pair of shards at most
-        stay, coming = F.lit(0), F.when(F.col("shard") != F.col("target"), F.col("n")).otherwise(0)
-        loads = flows.select("target", stay.alias("here"), coming.alias("coming")).union(
-            flows.select("shard", F.col("n"), F.lit(0))).groupBy("target").agg(F.sum("here").alias("here"), F.sum("coming").alias("coming"))
-        admitted = loads.select("target", F.greatest(F.lit(0.0), F.least(F.lit(1.0), (quota - F.col("here")) / F.greatest("coming", F.lit(1)))).alias("chance"))
-        ticket = F.when(F.col("group_size") > quota / 8, _draw(F.col("node"), F.lit(turn))).otherwise(_draw(F.col("link"), F.lit(turn)))
+        moving = F.when(F.col("shard") != F.col("target"), F.col("n")).otherwise(0)
+        loads = flows.select("target", F.lit(0).alias("staying"), moving.alias("coming")).union(
+            flows.select("shard", F.col("n") - moving, F.lit(0))).groupBy("target").agg(
+            F.sum("staying").alias("staying"), F.sum("coming").alias("coming"))
+        admitted = loads.select("target", F.greatest(F.lit(0.0), F.least(F.lit(1.0), (quota - F.col("staying")) / F.greatest("coming", F.lit(1)))).alias("chance"))
+        large = F.col("group_size") > quota / 8
+        gathers = ~large & F.lit(turn == rounds - 1)
+        ticket = F.when(gathers, -1.0).when(large, _draw(F.col("node"), F.lit(turn))).otherwise(_draw(F.col("link"), F.lit(turn)))
         # ``admitted`` has one row per shard.
         members = stored(wishes.join(F.broadcast(admitted), "target").select(
             "node", "link", F.when(F.col("moves") & (ticket < F.col("chance")), F.col("target")).otherwise(F.col("shard")).alias("shard")), "shard-labels")
