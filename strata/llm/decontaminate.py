@@ -6,11 +6,13 @@ template words of a benchmark item.  Two texts with the same template are the sa
 placeholders correspond, so for each alignment of document and item every value of the item must stand for one
 value of the document throughout.
 
-The windows of the whole corpus are never built: each benchmark window is represented by its longest plain word,
-and only documents that hold such a word get windows.  A window cannot match without its word, so nothing is lost.
+The windows of the whole corpus are never built.  Each benchmark window is represented by its longest plain word,
+without which it cannot match; only documents that hold the words of enough windows of one item get windows of
+their own, so nothing that would be reported is lost.
 
 * A pair is reported when an alignment holds at least ``min_share`` of the item's windows and at least
   ``min_consistent`` of its values correspond to a single value.
+* Items without any plain word are not searched for.
 * Items with fewer words than a window are one window as a whole, matched inside documents only by texts of
   the same length.  Null and empty texts match nothing.
 * Documents without an id are told apart by their text.
@@ -78,10 +80,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     windows = stored(windows.select("item", "item_at", "w.template", F.col("w.values").alias("item_values"), longest["word"].alias("anchor"),
                                     F.greatest(F.col("n_words") - (width - 1), F.lit(1)).alias("item_windows")), "benchmark-windows")
     # Spark broadcasts these tables by their stored size; a benchmark too large for that is joined by shuffle.
-    anchors = stored(windows.where("anchor is not null").select("anchor").distinct(), "benchmark-anchors")
+    anchored = windows.where("anchor is not null").groupBy("anchor", "item").agg(F.count("*").alias("n"))
+    unanchored = windows.groupBy("item").agg((min_share * F.max("item_windows") - F.count_if(F.col("anchor").isNull())).alias("needed"))
+    anchored = stored(anchored.join(unanchored, "item"), "benchmark-anchors")
+    anchors = stored(anchored.select("anchor").distinct(), "benchmark-words")
 
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text")).withColumn("version", F.xxhash64("text"))
-    holders = texts.select("version", F.explode(_plain_words(F.col("text"))).alias("anchor")).join(anchors, "anchor", "left_semi")
+    holders = texts.select("version", F.explode(_plain_words(F.col("text"))).alias("anchor")).join(anchors, "anchor", "left_semi").distinct()
+    holders = holders.join(anchored, "anchor").groupBy("version", "item").agg(F.sum("n").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
     suspects = texts.join(stored(holders.select("version").distinct(), "benchmark-suspects"), "version", "left_semi")
     found = (suspects.select("id", "version", _template_words(F.col("text")).alias("words"))
              .select("id", "version", F.posexplode(_windows("words", width)).alias("at", "w"))
