@@ -37,12 +37,12 @@ def is_object(value: Column) -> Column:
 def parse_object(text: Column) -> Column:
     """Variant of a text that is exactly one JSON object (after trimming white space), else NULL.
 
-    One parse answers both questions: ``[text,1]`` is parsed, and the text was exactly one value when
-    the sentinel 1 is the second element and there is no third (trailing content either breaks the array
-    or adds elements).  A single value is an object exactly when its text starts with ``{``.
+    One parse answers both questions: ``[text,N]`` is parsed with a number N drawn from the text's own hash,
+    and the text was exactly one value when N is the second element and there is no third.  Text that closes
+    the array itself cannot name its own hash.  A single value is an object exactly when its text starts with ``{``.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
-    single = ((F.try_variant_get(wrapped, "$[1]", "bigint") == 1)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    single = ((F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text))
               & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     starts_object = text.rlike(r"^\s*\{")
     return F.when(F.coalesce(single & starts_object, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of an RFC 3339 date-time; ranges are checked separately.
-RFC3339_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[Tt](\d{2}):(\d{2}):(\d{2})(\.\d+)?([Zz]|([+-])(\d{2}):(\d{2}))$"
+RFC3339_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[Tt](\d{2}):(\d{2}):(\d{2})(\.\d+)?([Zz]|([+-])(\d{2}):(\d{2}))\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -23,16 +23,16 @@ class _Parts:
 
     def __init__(self, text: Column):
         self.day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-        self.hour = F.substring(text, 12, 2).cast("int")
-        self.minute = F.substring(text, 15, 2).cast("int")
+        self.hour = F.substring(text, 12, 2).try_cast("int")
+        self.minute = F.substring(text, 15, 2).try_cast("int")
         self.second = F.substring(text, 18, 2).cast("int")
         is_z = F.upper(F.substring(text, -1, 1)) == "Z"
         zone_len = F.when(is_z, F.lit(1)).otherwise(F.lit(6))
-        rest = F.substring(text, 20, 1 << 20)
+        rest = F.substring(text, F.lit(20), F.length(text))
         self.fraction = F.substring(rest, F.lit(1), F.length(rest) - zone_len)
         self.sign = F.when(is_z, F.lit(1)).when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        self.off_h = F.when(is_z, F.lit(0)).otherwise(F.substring(text, -5, 2).cast("int"))
-        self.off_m = F.when(is_z, F.lit(0)).otherwise(F.substring(text, -2, 2).cast("int"))
+        self.off_h = F.when(is_z, F.lit(0)).otherwise(F.substring(text, -5, 2).try_cast("int"))
+        self.off_m = F.when(is_z, F.lit(0)).otherwise(F.substring(text, -2, 2).try_cast("int"))
 
 
 def rfc3339_is_valid(text: Column) -> Column:
@@ -51,7 +51,7 @@ def rfc3339_to_utc(text: Column) -> Column:
     """
     p = _Parts(text)
     micros_frac = F.when(F.length(p.fraction) == 0, F.lit(0)).otherwise(
-        F.rpad(F.substring(p.fraction, 2, 6), 6, "0").cast("long"))
+        F.rpad(F.substring(p.fraction, 2, 6), 6, "0").try_cast("long"))
     local_micros = (F.unix_date(p.day).cast("long") * F.lit(_MICROS_PER_DAY)
                     + p.hour.cast("long") * 3_600_000_000 + p.minute.cast("long") * 60_000_000
                     + p.second.cast("long") * 1_000_000 + micros_frac)

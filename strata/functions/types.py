@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.json_values import strip_space
+
 # Known type labels and the Spark type each stands for.
 LABEL_TO_SPARK = {
     "long": "bigint",
@@ -54,7 +56,7 @@ def spark_type(label: str) -> T.DataType:
 
 def spark_type_name_col(label: Column) -> Column:
     """Column form of :func:`spark_type_name`, for contract tables."""
-    norm = F.lower(F.trim(label))
+    norm = F.lower(strip_space(label))
     expr = None
     for key, value in LABEL_TO_SPARK.items():
         expr = F.when(norm == key, F.lit(value)) if expr is None else expr.when(norm == key, F.lit(value))
@@ -63,4 +65,4 @@ def spark_type_name_col(label: Column) -> Column:
 
 def is_known_label_col(label: Column) -> Column:
     """Column form of :func:`is_known_label`."""
-    return F.lower(F.trim(label)).isin(list(LABEL_TO_SPARK))
+    return F.lower(strip_space(label)).isin(list(LABEL_TO_SPARK))

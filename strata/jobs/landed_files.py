@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata import tables
+from strata.operators.numbering import with_row_number
 
 # Committed landing time used when a caller gives none.
 DEFAULT_COMMITTED_UNTIL = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -16,17 +16,12 @@ DEFAULT_COMMITTED_UNTIL = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 def pending_files(files, dataset_name: str, committed_until: dt.datetime):
     """Files of a dataset landed after the committed time, numbered in landing order (time, then id).
 
-    Re-deliveries are separate files and are listed.  Numbering is a range-partitioned global sort
-    followed by ``zipWithIndex`` (one small job counts each sorted partition, then every partition adds
-    its offset), so no single task has to see all pending files.
+    Re-deliveries are separate files and are listed.
     """
     pending = (files.filter((F.col("dataset_name") == dataset_name)
                             & (F.col("landed_at") > F.lit(committed_until).cast("timestamp")))
-               .select("file_id", "path", "landed_at")
-               .orderBy("landed_at", "file_id"))
-    numbered = pending.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    schema = T.StructType(pending.schema.fields + [T.StructField("seq", T.LongType(), False)])
-    return pending.sparkSession.createDataFrame(numbered, schema)
+               .select("file_id", "path", "landed_at"))
+    return with_row_number(pending, ["landed_at", "file_id"], "seq").withColumn("seq", F.col("seq") + 1)
 
 
 def pending_files_after_stop(spark, root, dataset_name: str = "transactions",

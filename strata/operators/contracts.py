@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import types as ftypes
+from strata.functions.json_values import strip_space
 from strata.specs import contracts_from_table
 
 KEY = ["dataset_name", "contract_version", "field_pos"]
@@ -48,7 +49,7 @@ def version_changes(contract_fields: DataFrame) -> DataFrame:
     """Field changes between each contract version and the next higher one of the same dataset."""
     f = fields_once(contract_fields).select(
         "dataset_name", "contract_version", "field_name", "field_pos",
-        F.lower(F.trim("type_label")).alias("label"))
+        F.lower(strip_space(F.col("type_label"))).alias("label"))
     versions = f.select("dataset_name", "contract_version").distinct()
     pairs = (versions.withColumn("to_version", F.lead("contract_version").over(
                 Window.partitionBy("dataset_name").orderBy("contract_version")))

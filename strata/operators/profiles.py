@@ -68,9 +68,9 @@ def duplicate_files(records: DataFrame, files: DataFrame, columns=CONTRACT_COLUM
                 .groupBy("file_id")
                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("h1").alias("s1"), F.sum("h2").alias("s2")))
     with_time = per_file.join(files.select("file_id", "landed_at"), "file_id", "left")
-    group = Window.partitionBy("rows", "s1", "s2")
-    original = F.min_by(F.col("file_id"), F.struct("landed_at", "file_id")).over(group)
-    return (with_time.withColumn("original_file_id", original)
+    content = ["rows", "s1", "s2"]
+    originals = with_time.groupBy(*content).agg(F.min_by("file_id", F.struct("landed_at", "file_id")).alias("original_file_id"))
+    return (with_time.join(originals, content)
             .filter(F.col("file_id") != F.col("original_file_id"))
             .select("file_id", "original_file_id", "rows"))
 

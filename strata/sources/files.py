@@ -104,12 +104,12 @@ def document_elements(docs: DataFrame, text: str = "value") -> DataFrame:
     elements = F.when(kind.startswith("ARRAY"), F.try_variant_get(F.col("_doc"), "$", "array<variant>")) \
         .when(kind.startswith("OBJECT"), F.array(F.col("_doc"))) \
         .otherwise(F.array(F.lit(None).cast("variant")))
-    exploded = parsed.select(*keep, F.posexplode(elements).alias("_pos", records.OBJ), F.col("_doc"))
-    unparsed = F.col("_doc").isNull() | ~(kind.startswith("ARRAY") | kind.startswith("OBJECT"))
+    readable = F.coalesce(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.lit(False))
+    exploded = parsed.select(*keep, readable.alias("_readable"), F.posexplode(elements).alias("_pos", records.OBJ))
     return (exploded
             .filter(J.is_object(F.col(records.OBJ)) | F.col(records.OBJ).isNull())
             .select(*keep,
-                    F.when(~unparsed, (F.col("_pos") + 1).cast("int")).alias("element_no"),
+                    F.when(F.col("_readable"), (F.col("_pos") + 1).cast("int")).alias("element_no"),
                     F.col(records.OBJ)))
 
 

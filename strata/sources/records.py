@@ -192,7 +192,7 @@ def _type_name(c: dict, children: dict) -> str:
     return "string"
 
 
-def inferred_types(objects: DataFrame, max_depth: int = 16) -> DataFrame:
+def inferred_types(objects: DataFrame) -> DataFrame:
     """Infer a type for every top-level field over all objects, with nested objects as structs.
 
     Each nesting level is one explode and one grouped aggregate of kind counts per field path; a deeper
@@ -204,7 +204,7 @@ def inferred_types(objects: DataFrame, max_depth: int = 16) -> DataFrame:
              .select(F.explode(F.try_variant_get(F.col(OBJ), "$", "map<string,variant>")).alias("k", "v"))
              .select(F.array("k").alias("path"), "v"))
     counts: dict[tuple, dict] = {}
-    for _ in range(max_depth):
+    while True:
         found = {tuple(r.path): r.asDict() for r in kind_counts(level, ["path"]).collect()}
         counts.update(found)
         if not any(c["n_obj"] for c in found.values()):
@@ -213,9 +213,8 @@ def inferred_types(objects: DataFrame, max_depth: int = 16) -> DataFrame:
                  .select("path", F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "v"))
                  .select(F.concat("path", F.array("k")).alias("path"), "v"))
 
-    def type_of(path: tuple) -> str:
-        kids = {p[-1]: type_of(p) for p in counts if len(p) == len(path) + 1 and p[:len(path)] == path}
-        return _type_name(counts[path], kids)
-
-    rows = [(p[0], type_of(p), counts[p]["n_all"]) for p in counts if len(p) == 1]
+    nested: dict[tuple, dict[str, str]] = {}
+    for path in sorted(counts, key=len, reverse=True):  # innermost fields first
+        nested.setdefault(path[:-1], {})[path[-1]] = _type_name(counts[path], nested.get(path, {}))
+    rows = [(name, kind, counts[name,]["n_all"]) for name, kind in nested.get((), {}).items()]
     return objects.sparkSession.createDataFrame(rows, "field_name string, inferred_type string, occurrences bigint")
