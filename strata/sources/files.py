@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import json_values as J
 from strata.functions.rules import MALFORMED_RECORD
@@ -51,14 +52,61 @@ def read_csv(spark: SparkSession, path: str, schema=None, options: dict | None =
     return reader.csv(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def option(options: dict | None, *names: str) -> str | None:
+    """The value of the first of these reader options that is set; names compare case-insensitively."""
+    lower = {k.lower(): v for k, v in (options or {}).items()}
+    return next((lower[n.lower()] for n in names if n.lower() in lower), None)
+
+
+def _text(spark: SparkSession, path: str, options: dict | None, whole: bool) -> DataFrame:
+    rows = spark.read.options(**(options or {})).text(path, wholetext=whole).withColumn("source_file", F.col("_metadata.file_path"))
+    encoding = option(options, "encoding", "charset")
+    if encoding is None or encoding.upper() in ("UTF-8", "UTF8"):
+        return rows
+    return rows.withColumn("value", F.decode(F.col("value").cast("binary"), encoding))
+
+
+def read_lines(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
     """Raw lines of text files (``value``), with partition columns and the source file path."""
-    return spark.read.text(path).withColumn("source_file", F.col("_metadata.file_path"))
+    return _text(spark, path, options, whole=False)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
     """Whole files as one text value each (``value``), with partition columns and the source file path."""
-    return spark.read.text(path, wholetext=True).withColumn("source_file", F.col("_metadata.file_path"))
+    return _text(spark, path, options, whole=True)
+
+
+def with_parse_mode(rows: DataFrame, mode: str | None, bad: str = "_bad", text: str = "_raw") -> DataFrame:
+    """Treat rows flagged ``bad`` as Spark's parse modes do: keep them (PERMISSIVE, the default), drop them
+    (DROPMALFORMED), or fail the read with the text of the first (FAILFAST)."""
+    mode = (mode or "PERMISSIVE").upper()
+    if mode == "DROPMALFORMED":
+        return rows.filter(~F.col(bad))
+    if mode == "FAILFAST":
+        # A filter is always evaluated, so the first malformed record fails the read whatever is selected.
+        return rows.filter(F.when(F.col(bad), F.raise_error(F.concat(
+            F.lit("Malformed record in FAILFAST mode: "), F.col(text)))).otherwise(F.lit(True)))
+    return rows
+
+
+def load_json_lines(spark: SparkSession, path: str, schema: T.StructType, options: dict | None = None) -> DataFrame:
+    """JSON Lines typed by Spark's JSON parser with the given schema and reader options, one object per line.
+
+    A line that is not exactly one object, such as two objects or an object and a comma, has all fields NULL
+    and counts as malformed, where the plain reader would load its first object.  Blank lines yield nothing.
+    """
+    corrupt = option(options, "columnNameOfCorruptRecord")
+    fields = T.StructType([f for f in schema if f.name != corrupt]).add("_corrupt", T.StringType())
+    lines = records.non_blank(read_lines(spark, path, options).drop("source_file"), "value")
+    keep = [F.col(c) for c in lines.columns if c != "value" and c not in schema.names]
+    parse = merge_options(options or {}, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    # An object without inner braces ends with its line, so only other lines need the full check.
+    single = F.when(F.col("value").rlike(r"^\s*\{[^{}]*\}\s*$"), True).otherwise(J.parse_object(F.col("value")).isNotNull())
+    parsed = lines.withColumn("_row", F.when(single, F.from_json("value", fields, parse)))
+    flagged = parsed.withColumn("_bad", F.col("_row").isNull() | F.col("_row._corrupt").isNotNull())
+    typed = [F.when(F.col("_bad"), F.col("value")).alias(f.name) if f.name == corrupt else F.col("_row")[f.name].alias(f.name)
+             for f in schema]
+    return with_parse_mode(flagged, option(options, "mode"), text="value").select(*typed, *keep)
 
 
 def type_json_lines(lines: DataFrame, contract: Contract, text: str = "value", mode: str = "PERMISSIVE",
@@ -74,27 +122,20 @@ def type_json_lines(lines: DataFrame, contract: Contract, text: str = "value", m
     objs = records.with_fields(records.with_object(records.non_blank(lines, text), text), contract)
     bad = records.is_malformed(contract)
     fields = records.typed_fields(objs, contract)
-    mode = (mode or "PERMISSIVE").upper()
-    out = objs.withColumn("_bad", bad)
-    if mode == "DROPMALFORMED":
-        out = out.filter(~F.col("_bad"))
-    elif mode == "FAILFAST":
-        # A filter is always evaluated, so the first malformed record fails the read whatever is selected.
-        out = out.filter(F.when(F.col("_bad"), F.raise_error(F.concat(
-            F.lit("Malformed record in FAILFAST mode: "), F.col(text)))).otherwise(F.lit(True)))
+    out = with_parse_mode(objs.withColumn("_bad", bad), mode, text=text)
     cols = [*keep, *fields]
     if corrupt_column:
         cols.append(F.when(F.col("_bad"), F.col(text)).alias(corrupt_column))
     return out.select(*cols)
 
 
-def document_elements(docs: DataFrame, text: str = "value") -> DataFrame:
+def document_elements(docs: DataFrame, text: str = "value", unread: str | None = None) -> DataFrame:
     """The records a one-document JSON file yields, with their 1-based position.
 
     A byte-order mark and surrounding white space are ignored.  An array yields its object elements; a
     single object yields itself (position 1); empty text or an empty array yields nothing; several
     values one after another yield the first; text that does not parse yields one record with a NULL
-    object and NULL position.
+    object and NULL position, and its text in the column ``unread`` when that is named.
     """
     keep = [c for c in docs.columns if c != text]
     body = J.strip_space(J.strip_bom(F.col(text)))
@@ -105,6 +146,9 @@ def document_elements(docs: DataFrame, text: str = "value") -> DataFrame:
         .when(kind.startswith("OBJECT"), F.array(F.col("_doc"))) \
         .otherwise(F.array(F.lit(None).cast("variant")))
     readable = F.coalesce(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.lit(False))
+    if unread:  # only such documents carry their text along, and each yields one record
+        parsed = parsed.withColumn(unread, F.when(~readable, F.col("_body")))
+        keep = [*keep, unread]
     exploded = parsed.select(*keep, readable.alias("_readable"), F.posexplode(elements).alias("_pos", records.OBJ))
     return (exploded
             .filter(J.is_object(F.col(records.OBJ)) | F.col(records.OBJ).isNull())
@@ -113,6 +157,21 @@ def document_elements(docs: DataFrame, text: str = "value") -> DataFrame:
                     F.col(records.OBJ)))
 
 
+def load_documents(spark: SparkSession, path: str, contract: Contract, options: dict | None = None) -> DataFrame:
+    """Records of one-document JSON files typed strictly by the contract, under the dataset's reader options.
+
+    One bad element does not mark its whole file: the corrupt-record column, when named, holds that element's
+    own JSON, or the file's text when the file does not parse.
+    """
+    elements = document_elements(read_documents(spark, path, options).drop("source_file"), unread="_unread")
+    keep = [c for c in elements.columns if c not in (records.OBJ, "element_no", "_unread")]
+    elements = records.with_fields(elements, contract).withColumn("_bad", records.is_malformed(contract))
+    raw = F.when(F.col("_bad"), F.coalesce("_unread", F.to_json(records.OBJ)))
+    out = with_parse_mode(elements.withColumn("_raw", raw), option(options, "mode"))
+    corrupt = option(options, "columnNameOfCorruptRecord")
+    return out.select(*keep, *records.typed_fields(elements, contract), *([F.col("_raw").alias(corrupt)] if corrupt else []))
+
+
 def type_documents(docs: DataFrame, contract: Contract, text: str = "value") -> DataFrame:
     """Records of one-document JSON files typed strictly: a mistyped value is NULL in its element only."""
     elements = document_elements(docs, text)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import types as ftypes
+from strata.functions.rules import TRANSACTION_RULES, Rule
 
 SUPPORTED_FORMATS = ("jsonl", "json", "csv")
 
@@ -61,6 +62,11 @@ class DatasetSpec:
     # How the batch schema is found: the contract as read schema ("declared"), inference then the gate
     # ("infer_then_check"), or inference alone ("infer").
     schema_mode: str = "declared"
+    # Row rules in the order they are checked, and the condition a key's latest version meets to be published.
+    rules: tuple[Rule, ...] = TRANSACTION_RULES
+    publish_when: str = "amount > 0"
+    # Typed fields the producer lands with each JSON record beside those of the contract, such as ``landed_at``.
+    lineage_fields: dict = field(default_factory=dict)
 
 
 def contracts_from_table(contract_fields: DataFrame) -> dict[tuple[str, int], Contract]:
@@ -97,11 +103,21 @@ def parse_options(text: str | None) -> dict:
     return {str(k): str(v) for k, v in (value or {}).items()}
 
 
+def parse_rules(text: str | None) -> tuple[Rule, ...]:
+    """Row rules stored as a JSON array of ``{"reason": ..., "predicate": ...}``; NULL means the transaction rules."""
+    if not text:
+        return TRANSACTION_RULES
+    return tuple(Rule(r["reason"], r["predicate"]) for r in json.loads(text))
+
+
 def specs_from_table(dataset_specs: DataFrame, input_root: str | None = None) -> list[DatasetSpec]:
-    """Dataset specs from their table.  ``input_root`` re-homes landing folders below another root."""
+    """Dataset specs from their table.  ``input_root`` re-homes landing folders below another root.
+
+    The columns ``rules`` (see :func:`parse_rules`), ``publish_when`` and ``schema_mode`` are optional.
+    """
     out = []
     for r in dataset_specs.orderBy("dataset_name").collect():
-        path = r.input_path
+        path, more = r.input_path, r.asDict()
         if input_root is not None:
             path = f"{input_root.rstrip('/')}/{path.lstrip('/')}"
         out.append(DatasetSpec(
@@ -109,5 +125,6 @@ def specs_from_table(dataset_specs: DataFrame, input_root: str | None = None) ->
             contract_version=r.contract_version, reader_options=parse_options(r.reader_options),
             dedup_key=r.dedup_key or "txn_id", order_column=r.order_column,
             bronze_mode=r.bronze_mode or "append", silver_mode=r.silver_mode or "overwrite",
-            environment=r.environment))
+            environment=r.environment, schema_mode=more.get("schema_mode") or "declared",
+            rules=parse_rules(more.get("rules")), publish_when=more.get("publish_when") or "amount > 0"))
     return out

@@ -10,15 +10,18 @@ a restart resumes after the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.rules import TRANSACTION_RULES, first_failure, positive
 from strata.functions.timestamps import rfc3339_to_utc, utc_hour_start
 from strata.operators import audit
 from strata.operators.quality import good_rows
-from strata.session import path_exists, shared_dir
+from strata.session import path_exists
 
 REASON = "error_reason"
 
@@ -38,15 +41,15 @@ def bronze_batch_writer(good_path: str, bad_path: str, audit_path: str, dataset_
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         start = dt.datetime.now(dt.timezone.utc)
-        classified = batch.withColumn(REASON, first_failure(rules)).withColumn("batch_id", F.lit(batch_id))
+        classified = batch.withColumn(REASON, first_failure(rules))
         classified.persist()
         try:
             counts = classified.agg(F.count(F.lit(1)).alias("r"), F.count_if(F.col(REASON).isNotNull()).alias("b")).first()
             good = classified.filter(F.col(REASON).isNull()).drop(REASON, *drop_columns)
             bad = classified.filter(F.col(REASON).isNotNull()).drop(*drop_columns)
-            replace = {"partitionOverwriteMode": "dynamic"}
-            good.write.mode("overwrite").options(**replace).partitionBy("batch_id").parquet(good_path)
-            bad.write.mode("overwrite").options(**replace).partitionBy("batch_id").parquet(bad_path)
+            # Each batch owns its folder.  A side without rows still leaves a file there, so its table stays readable.
+            good.write.mode("overwrite").parquet(f"{good_path}/batch_id={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{bad_path}/batch_id={batch_id}")
         finally:
             classified.unpersist()
         end = dt.datetime.now(dt.timezone.utc)
@@ -54,8 +57,7 @@ def bronze_batch_writer(good_path: str, bad_path: str, audit_path: str, dataset_
         row = audit.StepResult(f"{run_id}-batch-{batch_id}", dataset_name, "bronze",
                                audit.status_value(read - bad_n, bad_n), read, read - bad_n, bad_n, start, end,
                                environment, (end - start).total_seconds(), None)
-        frame = audit.audit_frame(batch.sparkSession, [row]).withColumn("batch_id", F.lit(batch_id))
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(audit_path)
+        audit.audit_frame(batch.sparkSession, [row]).write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
 
     return write_batch
 
@@ -82,30 +84,45 @@ def hourly_merchant_totals(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_sum")))
 
 
+def upserted_rows(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """The current rows of a table kept by :func:`upsert_result_writer`, with their ``day``.
+
+    ``schema`` is that of the aggregate.  ``before`` gives the table as it was before that batch.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    versions = T.StructType([*schema, T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, f"{path}/commits"):
+        return spark.createDataFrame([], versions).drop("batch_id")
+    earlier = F.lit(True) if before is None else F.col("batch_id") < before
+    commits = spark.read.schema("day date, batch_id long").parquet(f"{path}/commits").filter(earlier)
+    newest = commits.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    stored = spark.read.schema(versions).parquet(f"{path}/data").filter(earlier)
+    return stored.join(newest, ["day", "batch_id"], "left_semi").drop("batch_id")
+
+
 def upsert_result_writer(path: str, keys, day_of):
     """A ``foreachBatch`` function for update-mode aggregates: each micro-batch carries only the groups
-    whose totals changed, with their full new values.  The result table is partitioned by day; only the
-    days a batch touches are rewritten (dynamic partition overwrite), with the changed groups replacing
-    their old rows.  Keys compare NULL-safely, so a NULL merchant is a group of its own.  A replayed batch
-    writes the same values again, so the sink is idempotent."""
+    whose totals changed, with their full new values.
+
+    A batch writes new versions of the days it touches, with the changed groups in place of their old rows, to a
+    folder of its own, and then a commit record naming those days.  Nothing committed is ever replaced, so a crash
+    at any point loses nothing, and a replayed batch starts from the same earlier state.  Keys compare NULL-safely,
+    so a NULL merchant is a group of its own; days must not be NULL.  Read the table with :func:`upserted_rows`.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.withColumn("day", day_of(batch))
-        merged = changed
-        if path_exists(spark, path):
-            old = spark.read.parquet(path).join(changed.select("day").distinct(), "day", "left_semi")
-            same_key = None
-            for k in keys:
-                cond = old[k].eqNullSafe(changed[k])
-                same_key = cond if same_key is None else same_key & cond
-            kept = old.join(changed.select(*keys), same_key, "left_anti")
-            # Cut the lineage to the table being rewritten before overwriting its partitions; the
-            # checkpoint goes to the shared folder, so it survives the loss of an executor.
-            shared_dir(spark)
-            merged = kept.unionByName(changed).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(path))
+        changed = batch.withColumn("day", day_of(batch)).persist()
+        try:
+            days = changed.select("day").distinct()
+            old = upserted_rows(batch.sparkSession, path, batch.schema, before=batch_id).join(days, "day", "left_semi")
+            new_keys = changed.select(*[F.col(k).alias(f"_{k}") for k in keys])
+            same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+            merged = old.join(new_keys, same_key, "left_anti").unionByName(changed)
+            merged.write.mode("overwrite").partitionBy("day").parquet(f"{path}/data/batch_id={batch_id}")
+            days.write.mode("overwrite").parquet(f"{path}/commits/batch_id={batch_id}")
+        finally:
+            changed.unpersist()
 
     return write_batch
 

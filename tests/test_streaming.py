@@ -11,6 +11,8 @@ from strata.streaming import ingest as stream
 SCHEMA = ("txn_id bigint, user_id bigint, amount double, location string, merchant_id bigint, "
           "timestamp string, file_id bigint")
 
+TOTALS = "window_start timestamp, merchant_id bigint, txn_count bigint, amount_sum double"
+
 
 def land(src, name, rows):
     os.makedirs(src, exist_ok=True)
@@ -62,5 +64,5 @@ def test_hourly_totals_upsert_across_restarts(spark, scratch):
     run()
     land(src, "b.json", [rec(3, 1.0, 2)])  # a late row for the same hour updates its total
     run()
-    rows = spark.read.parquet(out).collect()
+    rows = stream.upserted_rows(spark, out, TOTALS).collect()
     assert len(rows) == 1 and (rows[0].txn_count, rows[0].amount_sum) == (3, 8.0)
