@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata import specs, tables
+from strata.functions.ordering import LATEST_VERSION_ORDER
 from strata.functions.rules import TRANSACTION_RULES, first_failure, is_bad, status_of
 from strata.jobs.landing import DEFAULT_ENVIRONMENT, DEFAULT_RUN_ID
-from strata.operators import audit, gate, quality
+from strata.operators import audit, gate, gold, quality, refine
 from strata.session import new_work_dir
 from strata.sinks import writers
 from strata.sources import files, records
@@ -151,3 +152,12 @@ def bronze_schema_evolution_read(spark, root, cutover: dt.datetime = dt.datetime
     writers.append(typed.filter(~F.col("_v2")).select(*v1_cols), path)
     writers.append(typed.filter(F.col("_v2")).select(*v1_cols, "fee", "currency"), path)
     return spark.read.option("mergeSchema", "true").parquet(path).select(*v1_cols, "fee", "currency")
+
+
+def gold_daily_fee_totals(spark, root):
+    """Silver of the document feed, which carries fees and currencies, totalled per day, merchant and currency."""
+    contract = _contract(spark, root, DOCS, 2)
+    elements = records.with_fields(files.document_elements(_docs(spark, root), "body"), contract)
+    well_formed = elements.filter(~records.is_malformed(contract))
+    rows = quality.good_rows(well_formed.select("file_id", "landed_at", *records.typed_fields(elements, contract)))
+    return gold.daily_fee_totals(refine.silver_rows(rows, order=[*LATEST_VERSION_ORDER, "fee", "currency"]))

@@ -193,6 +193,11 @@ def late_arrival_report(spark, root):
     return profiles.late_arrivals(tables.txn_landing(spark, root).select("timestamp", "landed_at"))
 
 
+def late_rows_beyond_watermark(spark, root, delay: dt.timedelta = dt.timedelta(hours=24)):
+    """Per landing day, the rows a streaming watermark of this delay would drop, to size the delay."""
+    return profiles.rows_beyond_watermark(tables.txn_landing(spark, root).select("timestamp", "landed_at"), delay)
+
+
 def rejects_by_reason(spark, root):
     """Bronze rejects per landing day and reason, with their share of the day's rows."""
     return profiles.rejects_by_reason(tables.txn_landing(spark, root).select("txn_id", "amount", "landed_at"))

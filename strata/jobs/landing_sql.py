@@ -183,3 +183,20 @@ SELECT o.version, o.last_landed_at,
   CAST((SELECT count(*) FROM snap p JOIN snap c ON c.snap_m = o.m AND c.txn_id = p.txn_id
         WHERE p.snap_m = o.prev_m AND coalesce(p.amount > 0, false) AND NOT coalesce(c.amount > 0, false)) AS BIGINT) AS deleted
 FROM ordered o"""
+
+ROWS_BEYOND_WATERMARK = f"""WITH t AS (SELECT landed_at, {event_time()} AS event FROM txn_landing),
+w AS (SELECT *, max(event) OVER (ORDER BY landed_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM t)
+SELECT {LANDING_DATE} AS landing_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE event IS NULL) AS BIGINT) AS no_event_time,
+  CAST(count(*) FILTER (WHERE event <= newest - INTERVAL 24 HOUR) AS BIGINT) AS dropped FROM w GROUP BY 1"""
+
+# A period ends at the first later landing time whose newest version differs or is not published.
+PUBLISHED_PERIODS = f"""WITH best AS (SELECT *, coalesce(amount > 0, false) AS live, ({C6}) AS version FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id, landed_at ORDER BY {LATEST_ORDER}) AS rn
+  FROM txn_landing WHERE {GOOD}) WHERE rn = 1),
+seen AS (SELECT *, lag(live) OVER k AS was_live, lag(version) OVER k AS earlier FROM best
+         WINDOW k AS (PARTITION BY txn_id ORDER BY landed_at))
+SELECT {C6}, landed_at AS valid_from,
+  (SELECT min(b.landed_at) FROM best b WHERE b.txn_id = s.txn_id AND b.landed_at > s.landed_at
+     AND (NOT b.live OR b.version IS DISTINCT FROM s.version)) AS valid_to
+FROM seen s WHERE live AND NOT (coalesce(was_live, false) AND earlier IS NOT DISTINCT FROM version)"""

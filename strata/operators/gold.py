@@ -45,6 +45,17 @@ def daily_location_totals(silver: DataFrame) -> DataFrame:
                  F.sum("amount").alias("amount_sum")))
 
 
+def daily_fee_totals(silver: DataFrame) -> DataFrame:
+    """Count, amount and fees per (event date, merchant, currency); the case of a currency does not matter.
+
+    ``fee_sum`` is NULL where no transaction of the group has a fee.  Currencies are not converted.
+    """
+    return (_event_date(silver).groupBy("event_date", "merchant_id", F.upper("currency").alias("currency"))
+            .agg(F.count(F.lit(1)).alias("txn_count"),
+                 F.sum("amount").alias("amount_sum"),
+                 F.sum("fee").alias("fee_sum")))
+
+
 def rollup_totals(silver: DataFrame) -> DataFrame:
     """Totals per (day, merchant), per day and overall in one pass; ``level`` tells subtotals apart
     from real NULL groups (2 = day and merchant, 1 = day, 0 = grand total)."""

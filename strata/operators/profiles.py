@@ -7,6 +7,8 @@ are few (days x reasons), never over raw records.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,3 +123,26 @@ def identity_conflicts(bronze_good: DataFrame, key: str = "txn_id", identity=("u
     for c in identity:
         cond = (F.col(f"distinct_{c}") > 1) if cond is None else cond | (F.col(f"distinct_{c}") > 1)
     return out.filter(cond)
+
+
+def rows_beyond_watermark(df: DataFrame, delay: dt.timedelta) -> DataFrame:
+    """Per UTC landing day, the rows a streaming watermark of the given delay would drop.
+
+    A row meets the newest event time among all rows landed before it, less the delay, and is dropped when its
+    own event time is not after that.  The running maximum is taken within each minute and over whole minutes,
+    so one window holds a minute's landing times and the other one row per minute, however many rows there are.
+    """
+    event_us = F.unix_micros(rfc3339_to_utc(F.col("timestamp")))
+    times = df.select("landed_at", event_us.alias("event")).groupBy("landed_at", "event").agg(F.count(F.lit(1)).alias("n"))
+    minute = F.floor(F.unix_micros("landed_at") / F.lit(60_000_000))
+    moments = times.groupBy("landed_at").agg(F.max("event").alias("newest")).withColumn("minute", minute)
+    earlier_rows = (Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("minute").agg(F.max("newest").alias("newest")).select(
+        "minute", F.max("newest").over(Window.orderBy("minute").rowsBetween(*earlier_rows)).alias("before"))
+    within = F.max("newest").over(Window.partitionBy("minute").orderBy("landed_at").rowsBetween(*earlier_rows))
+    seen = moments.withColumn("within", within).join(minutes, "minute").select(
+        "landed_at", (F.greatest("before", "within") - delay // dt.timedelta(microseconds=1)).alias("watermark"))
+    count = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("long")
+    return times.join(seen, "landed_at").groupBy(utc_date(F.col("landed_at")).alias("landing_date")).agg(
+        F.sum("n").alias("rows"), count(F.col("event").isNull()).alias("no_event_time"),
+        count(F.col("event") <= F.col("watermark")).alias("dropped"))

@@ -61,6 +61,27 @@ def silver_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_changes(_good_history(spark, root), days)
 
 
+def published_periods(good: DataFrame, key: str = "txn_id") -> DataFrame:
+    """Every published version of each key with the period in which it was silver's row.
+
+    A period starts when a version with a positive or NaN amount arrives whose contract columns differ from what
+    is published, and ends (``valid_to``, exclusive) with the next version that differs or is not published.  An
+    identical row sent again changes nothing; ``valid_to`` is NULL while the period lasts.
+    """
+    payload = [c for c in C6 if c != key]
+    moments = (good.groupBy(key, "landed_at").agg(F.max(version_struct(LATEST_VERSION_ORDER, payload)).alias("v"))
+               .select(key, "landed_at", F.when(F.col("v.amount") > 0, F.struct(*[F.col(f"v.{c}") for c in payload])).alias("row")))
+    in_order = Window.partitionBy(key).orderBy("landed_at")
+    changes = moments.withColumn("before", F.lag("row").over(in_order)).filter(~F.col("row").eqNullSafe(F.col("before")))
+    periods = changes.withColumn("valid_to", F.lead("landed_at").over(in_order)).filter(F.col("row").isNotNull())
+    return periods.select(key, "row.*", F.col("landed_at").alias("valid_from"), "valid_to")
+
+
+def silver_history(spark: SparkSession, root: str) -> DataFrame:
+    """All published versions of every transaction with their periods, so silver can be queried as of any moment."""
+    return published_periods(_good_history(spark, root)).select(*C6, "valid_from", "valid_to")
+
+
 def _last_commit(spark: SparkSession, commits: str):
     if not path_exists(spark, commits):
         return None
