@@ -2,9 +2,10 @@
 
 Each text is reduced to a handful of counts, turned into a vector of shape statistics (word length,
 symbols, capitals, shouting, repetition).  For every language and source the centre and covariance of
-those vectors are estimated from the tightest part of the rows (minimum covariance determinant, by
-concentration steps over all rows as Spark aggregates), so junk does not widen its own tolerance.  A
-document is rejected when its Mahalanobis distance from that estimate is beyond ``CUTOFF``.
+those vectors are estimated from the tightest half of the distinct texts (minimum covariance determinant,
+by concentration steps over all rows as Spark aggregates), so junk does not widen its own tolerance as long as
+it is the smaller part of them.  A document is rejected when its Mahalanobis distance from that estimate is
+beyond ``CUTOFF``.
 
 * Null or empty text has no words and fails the base rules.
 * Null language or source is a group of its own.  A group with fewer than ``min_rows`` usable rows borrows
@@ -41,7 +42,13 @@ DIMENSIONS = len(FLOORS)
 # Squared distance beyond which a text is rejected; a Gaussian vector of seven statistics exceeds it about
 # once in a hundred thousand times, which leaves room for the heavier tails of real text.
 CUTOFF = 36.0
-MEDIAN_CHI2 = DIMENSIONS * (1 - 2 / (9 * DIMENSIONS)) ** 3
+# Share of a group's texts that the estimate is made from: junk that is fewer than the rest need not be in it.
+CORE = 0.5
+# The nearest half of Gaussian vectors of seven statistics has this much less variance than all of them.
+CONSISTENCY = 1.694
+# Standard deviation of Gaussian values by their median absolute deviation.
+MAD_SCALE = 1.4826
+_LOWER = [(i, j) for i in range(DIMENSIONS) for j in range(i + 1)]
 
 
 def _byte_table(characters: str) -> np.ndarray:
@@ -131,51 +138,54 @@ def _distance2(vector: str = "v") -> Column:
     return sum(terms[1:], terms[0])
 
 
-def _estimates(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group from its count, sums and sums of products."""
-    lower = [(i, j) for i in range(DIMENSIONS) for j in range(i + 1)]
-    for batch in moments:
+def _estimates(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centre and inverse covariance of each group from its ``moments``: row count, sums and sums of products."""
+    for batch in groups:
         rows = []
-        for key, n, sums, products in batch[["key", "n", "sums", "products"]].itertuples(index=False):
-            centre, covariance = np.asarray(sums) / n, np.zeros((DIMENSIONS, DIMENSIONS))
-            for (i, j), value in zip(lower, products, strict=True):
-                covariance[i, j] = covariance[j, i] = value / n - centre[i] * centre[j]
-            precision = np.linalg.inv(covariance + np.diag(np.square(FLOORS)))
+        for key, moments in batch[["key", "moments"]].itertuples(index=False):
+            means = np.asarray(moments)[1:] / moments[0]
+            centre, covariance = means[:DIMENSIONS], np.zeros((DIMENSIONS, DIMENSIONS))
+            for (i, j), product in zip(_LOWER, means[DIMENSIONS:], strict=True):
+                covariance[i, j] = covariance[j, i] = product - centre[i] * centre[j]
+            precision = np.linalg.inv(CONSISTENCY * covariance + np.diag(np.square(FLOORS)))
             rows.append((key, centre.tolist(), precision.ravel().tolist()))
         yield pd.DataFrame(rows, columns=["key", "centre", "precision"])
 
 
+def _model(moments: DataFrame) -> DataFrame:
+    return stored(moments.mapInPandas(_estimates, "key string, centre array<double>, precision array<double>"), "quality-model")
+
+
 def fit_outlier_model(docs: DataFrame, counts: str = "counts", lang: str = "lang", source: str = "source",
-                      min_rows: int = 200, core: float = 0.75, steps: int = 3) -> DataFrame:
-    """Robust centre, precision and spread per group of texts that pass the base rules.
+                      version: str = "version", min_rows: int = 200, steps: int = 3) -> DataFrame:
+    """Robust centre and precision per group of texts that pass the base rules.
 
-    ``docs`` needs the counts of :func:`text_counts`.  Starting from medians and quartile ranges, each of
-    ``steps`` rounds keeps the ``core`` share of a group's rows nearest to the estimate and re-estimates from
-    them.  Every round is a partial aggregate over all rows, so a group holding a third of them is summed in
-    every task.
+    ``docs`` needs the counts of :func:`text_counts` and a hash of the text, ``version``: equal texts of a group
+    count once.  Starting from medians and median absolute deviations, each of ``steps`` rounds keeps the half of
+    a group's texts nearest to the estimate and re-estimates from them.  Every round is a partial aggregate over
+    all rows, so a group holding a third of them is summed in every task.
     """
     vectors = docs.where(~base_failed(counts)).select(
-        _vector(counts).alias("v"), F.explode(_groups(F.col(lang), F.col(source))).alias("key"))
-    vectors = stored(vectors, "quality-vectors")
-    quartiles = vectors.groupBy("key").agg(F.count("*").alias("n"), *[
-        F.percentile_approx(F.col("v")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(DIMENSIONS)])
-    spread = lambda i: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + FLOORS[i] ** 2
-    model = stored(quartiles.where(F.col("n") >= min_rows).select(
-        "key", F.array(*[F.col(f"q{i}")[1] for i in range(DIMENSIONS)]).alias("centre"),
-        F.array(*[1 / spread(i) if i == j else F.lit(0.0) for i in range(DIMENSIONS) for j in range(DIMENSIONS)])
-        .alias("precision")), "quality-model")
+        _vector(counts).alias("v"), F.col(version).alias("version"), F.explode(_groups(F.col(lang), F.col(source))).alias("key"))
+    vectors = stored(vectors.distinct().drop("version"), "quality-vectors")
+    median = lambda value: F.percentile_approx(value, 0.5, 1000)
+    medians = stored(vectors.groupBy("key").agg(
+        F.count("*").cast("double").alias("n"), F.array(*[median(F.col("v")[i]) for i in range(DIMENSIONS)]).alias("middle"))
+        .where(F.col("n") >= min_rows), "quality-medians")
+    spreads = vectors.join(medians, "key").groupBy("key", "n", "middle").agg(F.array(*[
+        median(F.abs(F.col("v")[i] - F.col("middle")[i])) for i in range(DIMENSIONS)]).alias("spread"))
+    middle = lambda i: F.col("middle")[i]
+    model = _model(spreads.select("key", F.array("n", *[F.col("n") * middle(i) for i in range(DIMENSIONS)], *[
+        F.col("n") * (middle(i) * middle(j) + (F.pow(MAD_SCALE * F.col("spread")[i], 2) if i == j else 0)) for i, j in _LOWER])
+        .alias("moments")))
     for _ in range(steps):
         scored = vectors.join(model, "key").select("key", "v", _distance2().alias("d2"))
-        reach = stored(scored.groupBy("key").agg(F.percentile_approx("d2", core, 1000).alias("reach")), "quality-reach")
+        reach = stored(scored.groupBy("key").agg(F.percentile_approx("d2", CORE, 1000).alias("reach")), "quality-reach")
         nearest = scored.join(reach, "key").where("d2 <= reach")
-        moments = nearest.groupBy("key").agg(
-            F.count("*").alias("n"), F.array(*[F.sum(F.col("v")[i]) for i in range(DIMENSIONS)]).alias("sums"),
-            F.array(*[F.sum(F.col("v")[i] * F.col("v")[j]) for i in range(DIMENSIONS) for j in range(i + 1)]).alias("products"))
-        model = stored(moments.mapInPandas(_estimates, "key string, centre array<double>, precision array<double>"),
-                       "quality-model")
-    middle = vectors.join(model, "key").groupBy("key").agg(F.percentile_approx(_distance2(), 0.5, 1000).alias("middle"))
-    return stored(model.join(middle, "key").select(
-        "key", "centre", "precision", F.greatest(F.col("middle") / MEDIAN_CHI2, F.lit(1.0)).alias("widen")), "quality-model")
+        model = _model(nearest.groupBy("key").agg(F.array(
+            F.count("*").cast("double"), *[F.sum(F.col("v")[i]) for i in range(DIMENSIONS)],
+            *[F.sum(F.col("v")[i] * F.col("v")[j]) for i, j in _LOWER]).alias("moments")))
+    return model
 
 
 def with_verdict(docs: DataFrame, model: DataFrame, counts: str = "counts", lang: str = "lang",
@@ -184,26 +194,26 @@ def with_verdict(docs: DataFrame, model: DataFrame, counts: str = "counts", lang
     rows = docs.select(F.struct("*").alias("row"), _vector(counts).alias("v"), base_failed(counts).alias("base_failed"),
                        _groups(F.col(lang), F.col(source)).alias("keys"))
     for i, level in enumerate(("own", "language", "table")):
-        fitted = model.select(F.col("key").alias(f"key{i}"), F.struct("centre", "precision", "widen").alias(level))
+        fitted = model.select(F.col("key").alias(f"key{i}"), F.struct("centre", "precision").alias(level))
         rows = rows.join(fitted, F.col("keys")[i] == F.col(f"key{i}"), "left")
     rows = rows.withColumn("fit", F.coalesce("own", "language", "table")).select(
-        "row", "v", "base_failed", "fit.centre", "fit.precision", "fit.widen")
-    rows = rows.select("row", "base_failed", (_distance2() / F.col("widen")).alias("distance2"))
+        "row", "v", "base_failed", "fit.centre", "fit.precision")
+    rows = rows.select("row", "base_failed", _distance2().alias("distance2"))
     return rows.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance2") <= CUTOFF, F.lit(True)))
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """The documents that pass the base rules and are no outliers of their language and source."""
     counted = docs.select(F.struct("*").alias("document"), F.col(lang).alias("lang"), F.col(source).alias("source"),
-                          text_counts(F.col(text).cast("string")).alias("counts"))
-    model = fit_outlier_model(counted.select("lang", "source", "counts"))
+                          F.xxhash64(F.col(text).cast("string")).alias("version"), text_counts(F.col(text).cast("string")).alias("counts"))
+    model = fit_outlier_model(counted.select("lang", "source", "version", "counts"))
     return with_verdict(counted, model).where("kept").select("row.document.*")
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, whether base rules reject it, and the final verdict."""
-    counted = stored(documents(spark, root).select("doc_id", "lang", "source", text_counts("text").alias("counts")),
-                     "quality-counts")
+    counted = stored(documents(spark, root).select("doc_id", "lang", "source", F.xxhash64("text").alias("version"),
+                                                       text_counts("text").alias("counts")), "quality-counts")
     verdicts = with_verdict(counted, fit_outlier_model(counted))
     return verdicts.select("row.doc_id", *[F.col("row.counts")[c].alias(c) for c in COUNTS[:5]],
                            "base_failed", "kept", "distance2")

@@ -231,6 +231,14 @@ def test_quality_rules_reject_junk_only(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(clean)))
 
 
+def test_junk_filling_much_of_a_source_is_rejected(spark):
+    clean = [prose(i, 60 + i % 50) + "." for i in range(300)]
+    # Made up for the test: many slightly different junk texts, and one of them copied more often than all others.
+    junk = [" ".join(w + "%%$" for w in prose(1000 + i, 60).split()) for i in range(200)]
+    kept = quality.keep_good_documents(table(spark, clean + junk + junk[:1] * 600))
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == set(range(len(clean)))
+
+
 def test_pipeline_stages_take_empty_tables(spark, scratch):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES:
