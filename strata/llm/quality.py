@@ -8,9 +8,9 @@ it is the smaller part of them.  A document is rejected when its Mahalanobis dis
 beyond ``CUTOFF``.
 
 * Null or empty text has no words and fails the base rules.
-* Null language or source is a group of its own.  A group with fewer than ``min_rows`` usable rows borrows
-  the estimate of its language, and that of the whole table if the language is small too; with no
-  estimate at all, the base rules alone decide.
+* Null language or source is a group of its own.  Every group's estimate is blended with that of its language,
+  and this with that of the whole table, as if ``BORROWED`` texts of the wider group were added: a small source
+  is judged mostly by its language, a large one by itself.
 * Equal texts of one group always get the same verdict.  Other columns pass through untouched.
 """
 
@@ -48,6 +48,8 @@ CORE = 0.5
 CONSISTENCY = 1.694
 # Standard deviation of Gaussian values by their median absolute deviation.
 MAD_SCALE = 1.4826
+# Texts of the wider group that count towards each estimate; a covariance of seven statistics needs some dozens.
+BORROWED = 50
 _LOWER = [(i, j) for i in range(DIMENSIONS) for j in range(i + 1)]
 
 
@@ -139,11 +141,17 @@ def _distance2(vector: str = "v") -> Column:
 
 
 def _estimates(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group from its ``moments``: row count, sums and sums of products."""
+    """Centre and inverse covariance of each group from ``levels``: its moments and those of wider groups.
+
+    Moments are a row count, sums and sums of products.
+    """
     for batch in groups:
         rows = []
-        for key, moments in batch[["key", "moments"]].itertuples(index=False):
-            means = np.asarray(moments)[1:] / moments[0]
+        for key, levels in batch[["key", "levels"]].itertuples(index=False):
+            means, borrowed = 0.0, 0
+            for moments in reversed(levels):
+                means = (np.asarray(moments)[1:] + borrowed * means) / (moments[0] + borrowed)
+                borrowed = BORROWED
             centre, covariance = means[:DIMENSIONS], np.zeros((DIMENSIONS, DIMENSIONS))
             for (i, j), product in zip(_LOWER, means[DIMENSIONS:], strict=True):
                 covariance[i, j] = covariance[j, i] = product - centre[i] * centre[j]
@@ -153,11 +161,18 @@ def _estimates(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _model(moments: DataFrame) -> DataFrame:
-    return stored(moments.mapInPandas(_estimates, "key string, centre array<double>, precision array<double>"), "quality-model")
+    """Estimates of all groups from their ``moments``; ``keys`` are those of the group and of wider ones."""
+    moments = stored(moments, "quality-moments")
+    rows = moments.select(F.col("keys")[0].alias("key"), "keys", F.col("moments").alias("level0"))
+    for i in (1, 2):
+        wider = moments.select(F.col("keys")[0].alias(f"key{i}"), F.col("moments").alias(f"level{i}"))
+        rows = rows.join(wider, F.get("keys", F.lit(i)) == F.col(f"key{i}"), "left")
+    rows = rows.select("key", F.array_compact(F.array("level0", "level1", "level2")).alias("levels"))
+    return stored(rows.mapInPandas(_estimates, "key string, centre array<double>, precision array<double>"), "quality-model")
 
 
 def fit_outlier_model(docs: DataFrame, counts: str = "counts", lang: str = "lang", source: str = "source",
-                      version: str = "version", min_rows: int = 200, steps: int = 3) -> DataFrame:
+                      version: str = "version", steps: int = 3) -> DataFrame:
     """Robust centre and precision per group of texts that pass the base rules.
 
     ``docs`` needs the counts of :func:`text_counts` and a hash of the text, ``version``: equal texts of a group
@@ -165,24 +180,25 @@ def fit_outlier_model(docs: DataFrame, counts: str = "counts", lang: str = "lang
     a group's texts nearest to the estimate and re-estimates from them.  Every round is a partial aggregate over
     all rows, so a group holding a third of them is summed in every task.
     """
+    groups = _groups(F.col(lang), F.col(source))
     vectors = docs.where(~base_failed(counts)).select(
-        _vector(counts).alias("v"), F.col(version).alias("version"), F.explode(_groups(F.col(lang), F.col(source))).alias("key"))
-    vectors = stored(vectors.distinct().drop("version"), "quality-vectors")
+        _vector(counts).alias("v"), F.col(version).alias("version"), F.explode(F.array(*[F.slice(groups, i, 3) for i in (1, 2, 3)])).alias("keys"))
+    vectors = stored(vectors.distinct().select("v", "keys", F.col("keys")[0].alias("key")), "quality-vectors")
     median = lambda value: F.percentile_approx(value, 0.5, 1000)
     medians = stored(vectors.groupBy("key").agg(
-        F.count("*").cast("double").alias("n"), F.array(*[median(F.col("v")[i]) for i in range(DIMENSIONS)]).alias("middle"))
-        .where(F.col("n") >= min_rows), "quality-medians")
-    spreads = vectors.join(medians, "key").groupBy("key", "n", "middle").agg(F.array(*[
+        F.count("*").cast("double").alias("n"), F.array(*[median(F.col("v")[i]) for i in range(DIMENSIONS)]).alias("middle")),
+        "quality-medians")
+    spreads = vectors.join(medians, "key").groupBy("keys", "n", "middle").agg(F.array(*[
         median(F.abs(F.col("v")[i] - F.col("middle")[i])) for i in range(DIMENSIONS)]).alias("spread"))
     middle = lambda i: F.col("middle")[i]
-    model = _model(spreads.select("key", F.array("n", *[F.col("n") * middle(i) for i in range(DIMENSIONS)], *[
+    model = _model(spreads.select("keys", F.array("n", *[F.col("n") * middle(i) for i in range(DIMENSIONS)], *[
         F.col("n") * (middle(i) * middle(j) + (F.pow(MAD_SCALE * F.col("spread")[i], 2) if i == j else 0)) for i, j in _LOWER])
         .alias("moments")))
     for _ in range(steps):
-        scored = vectors.join(model, "key").select("key", "v", _distance2().alias("d2"))
+        scored = vectors.join(model, "key").select("key", "keys", "v", _distance2().alias("d2"))
         reach = stored(scored.groupBy("key").agg(F.percentile_approx("d2", CORE, 1000).alias("reach")), "quality-reach")
         nearest = scored.join(reach, "key").where("d2 <= reach")
-        model = _model(nearest.groupBy("key").agg(F.array(
+        model = _model(nearest.groupBy("keys").agg(F.array(
             F.count("*").cast("double"), *[F.sum(F.col("v")[i]) for i in range(DIMENSIONS)],
             *[F.sum(F.col("v")[i] * F.col("v")[j]) for i, j in _LOWER]).alias("moments")))
     return model

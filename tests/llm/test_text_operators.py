@@ -239,6 +239,14 @@ def test_junk_filling_much_of_a_source_is_rejected(spark):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == set(range(len(clean)))
 
 
+def test_small_sources_are_judged_too(spark):
+    clean = [prose(i, 60 + i % 50) + "." for i in range(60)]
+    # Made up for the test: one junk text in each of four sources of 16 texts.
+    junk = [" ".join(w + "%%$" for w in prose(1000 + i, 60).split()) for i in range(4)]
+    docs = table(spark, clean + junk).withColumn("source", (F.col("doc_id") % 4).cast("string"))
+    assert {r.doc_id for r in quality.keep_good_documents(docs).select("doc_id").collect()} == set(range(len(clean)))
+
+
 def test_pipeline_stages_take_empty_tables(spark, scratch):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES:
