@@ -49,8 +49,14 @@ def _template_words(text: Column) -> Column:
     return F.filter(F.split(plain, r"\s+"), lambda word: word != "")
 
 
-def _plain_words(text: Column) -> Column:
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+def _searched_words(text: Column) -> Column:
+    """The words of a text as in its template, without looking for placeholders."""
+    return F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s]+", ""), r"\s+")
+
+
+def _searchable(word: Column) -> Column:
+    """Whether a template word is found by :func:`_searched_words`; one that ends in a number may have lost a unit."""
+    return ~F.contains(word, F.lit(_VALUE)) & ~F.rlike(word, F.lit(r"\p{N}$"))
 
 
 def _windows(words: str, width: int) -> Column:
@@ -76,7 +82,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     questions = stored(questions.select("item", _template_words(F.col("text")).alias("words")), "benchmark-words")
     windows = questions.select("item", F.size("words").alias("n_words"), "words", F.posexplode(_windows("words", width)).alias("item_at", "w"))
     run = F.slice("words", F.col("item_at") + 1, width)
-    longest = F.array_max(F.transform(F.filter(run, lambda w: ~F.contains(w, F.lit(_VALUE))), lambda w: F.struct(F.length(w), w.alias("word"))))
+    longest = F.array_max(F.transform(F.filter(run, _searchable), lambda w: F.struct(F.length(w), w.alias("word"))))
     windows = stored(windows.select("item", "item_at", "w.template", F.col("w.values").alias("item_values"), longest["word"].alias("anchor"),
                                     F.greatest(F.col("n_words") - (width - 1), F.lit(1)).alias("item_windows")), "benchmark-windows")
     # Spark broadcasts these tables by their stored size; a benchmark too large for that is joined by shuffle.
@@ -86,7 +92,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     anchors = stored(anchored.select("anchor").distinct(), "benchmark-words")
 
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text")).withColumn("version", F.xxhash64("text"))
-    holders = texts.select("version", F.explode(_plain_words(F.col("text"))).alias("anchor")).join(anchors, "anchor", "left_semi").distinct()
+    holders = texts.select("version", F.explode(_searched_words(F.col("text"))).alias("anchor")).join(anchors, "anchor", "left_semi").distinct()
     holders = holders.join(anchored, "anchor").groupBy("version", "item").agg(F.sum("n").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
     suspects = texts.join(stored(holders.select("version").distinct(), "benchmark-suspects"), "version", "left_semi")
     found = (suspects.select("id", "version", _template_words(F.col("text")).alias("words"))

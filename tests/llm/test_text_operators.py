@@ -167,6 +167,16 @@ def test_reworded_questions_are_found(spark):
     assert clean.columns == docs.columns and clean.count() == len(texts) - 2
 
 
+def test_questions_with_marks_inside_words_are_found(spark):
+    questions = ["which of the old towns kept a long-standing rule on the sale of salt",
+                 "which of the old towns kept the shopkeeper's-association rule on the sale of salt",
+                 "which of the old towns had a cafe\u0301-concerto\u0301s and a rule on the sale of salt",
+                 "\u0915\u093f\u0938 \u0928\u0926\u0940 \u0915\u0947 \u0915\u093f\u0928\u093e\u0930\u0947 \u092a\u0941\u0930\u093e\u0928\u0940 \u0930\u093e\u091c\u0927\u093e\u0928\u0940 \u0925\u0940 \u0914\u0930 \u0915\u094d\u092f\u094b\u0902"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = table(spark, [f"{prose(i, 20)}. {q}. {prose(i + 9, 20)}" for i, q in enumerate(questions)])
+    assert {(r.id, r.item) for r in decontaminate.find_leaks(docs, items).collect() if r.share == 1} >= {(i, i) for i in range(4)}
+
+
 def test_archives_round_trip(spark, scratch):
     big = "<p>" + "same page " * 30
     rows = [(3, "u3", big), (1, "u1", big), (2, None, None), (4, "u4", "tiny"), (5, "u5", "tiny"), (None, "x\ny", big), (6, "é", "é" * 90)]
