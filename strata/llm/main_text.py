@@ -4,7 +4,11 @@ Every piece of text in a page hangs on a path of tags from the root.  Text lengt
 per path: article paragraphs share one path with long, punctuated text, while menus, buttons and captions sit
 on paths with little text per node.  Both ratios are smoothed over neighbouring pieces in page order, fused, and
 thresholded by their spread; the selected pieces show which container holds the article.  All blocks of that
-container are then returned, short ones too, without the parts that are boilerplate by their tag, role or class.
+container are then returned, short ones too, without the parts that are boilerplate.
+
+Menus, footers and the like are boilerplate by their tag or role.  A class or id only raises a doubt, as articles
+have sections named "related-work" too: such an element goes if its paths also have little text per node.  Forms
+and reader comments can read like an article; they stay only if they hold the page's text themselves.
 
 * Null or empty html gives an empty text; so does a page with boilerplate only.
 * Broken markup is read as browsers do: open tags end with their parent, a new paragraph ends the last one,
@@ -31,13 +35,22 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style noscript template textarea title iframe svg math".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 CONTAINERS = set("html body main article section div td tr tbody table center".split())
-# Tags, ARIA roles and words of class or id names whose content is never part of an article.
-BOILERPLATE_TAGS = set("nav header footer aside form button select dialog menu head object".split()) | RAW
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Tags and ARIA roles whose content is never part of an article.
+BOILERPLATE_TAGS = set("nav header footer aside button select dialog menu head object".split()) | RAW
 BOILERPLATE_ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar".split())
+# Words of class or id names that boilerplate often has.
 BOILERPLATE_NAMES = set("""ad ads adv advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr
 notice notification alert popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended
 recommendations sidebar widget widgets menu nav navbar navigation breadcrumb breadcrumbs pagination pager header footer masthead toolbar
 comment comments commentlist disqus reply replies respond discussion""".split())
+# Names of reader comments, if nothing else is in the name.
+COMMENT_NAMES = set("comment comments commentlist disqus reply replies respond discussion".split())
+# Share of the page's text from which on a form is taken for the page itself; and an element that is named as
+# comments or stands beside a marked article.
+FORM_SHARE, ASIDE_SHARE = 0.5, 0.9
+# An element in doubt is content if its paths reach this part of the ratio that the other text has.
+LIKE_CONTENT = 0.5
 # An element that starts ends an open one of these kinds, as long as none of the given parents lies between.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -49,12 +62,17 @@ _PUNCTUATION = re.compile(r"[,.;:!?…。，、！？]")
 
 @dataclass
 class Element:
-    """An open or closed tag; ``skipped`` if it or a parent is boilerplate."""
+    """An open or closed tag; ``skipped`` if it or a parent is boilerplate.
+
+    ``doubtful`` elements may be boilerplate; they need at least ``needed`` of the page's text to stay.
+    """
 
     tag: str
     path: str
     parent: Element | None
     skipped: bool
+    doubtful: bool = False
+    needed: float = 0.0
     weight: float = 0.0
     children: list[Element] = field(default_factory=list)
 
@@ -72,10 +90,12 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
     names = {}
     for name, *values in _NAMES.findall(attributes):
         names.setdefault(name.lower(), "".join(values).lower())
-    words = set(re.split(r"[^a-z]+", names.get("class", "") + " " + names.get("id", "")))
-    skipped = parent.skipped or tag in BOILERPLATE_TAGS or names.get("role") in BOILERPLATE_ROLES or (
-        tag not in ("html", "body", "article", "main") and bool(words & BOILERPLATE_NAMES))
-    return Element(tag, f"{parent.path}/{tag}" + (f".{names['class']}" if names.get("class") else ""), parent, skipped)
+    named = f"{names.get('class', '')} {names.get('id', '')}"
+    skipped = parent.skipped or tag in BOILERPLATE_TAGS or names.get("role") in BOILERPLATE_ROLES
+    doubtful = tag == "form" or (tag not in HEADINGS | {"html", "body", "article", "main"}
+                                 and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", named)))
+    needed = ASIDE_SHARE if doubtful and not COMMENT_NAMES.isdisjoint(named.split()) else FORM_SHARE if tag == "form" else 0.0
+    return Element(tag, f"{parent.path}/{tag}" + (f".{names['class']}" if names.get("class") else ""), parent, skipped, doubtful, needed)
 
 
 def read_pieces(page: str) -> tuple[Element, list[Piece]]:
@@ -122,8 +142,8 @@ def read_pieces(page: str) -> tuple[Element, list[Piece]]:
     return root, pieces
 
 
-def _content_weights(pieces: list[Piece]) -> np.ndarray:
-    """Text length of the pieces whose path looks like content, 0 for the others."""
+def _content_weights(pieces: list[Piece]) -> tuple[np.ndarray, np.ndarray]:
+    """Text length of the pieces whose path looks like content, 0 for the others; and the ratio of each piece's path."""
     lengths = np.array([len(p.text.strip()) for p in pieces], float)
     marks = np.array([len(_PUNCTUATION.findall(p.text)) for p in pieces], float)
     _, path = np.unique([p.element.path for p in pieces], return_inverse=True)
@@ -132,7 +152,46 @@ def _content_weights(pieces: list[Piece]) -> np.ndarray:
     bell = np.array([math.exp(-x * x / 2) for x in (-2, -1, 0, 1, 2)])
     smooth = lambda values: np.convolve(values, bell / bell.sum(), "full")[2:-2]
     fused = np.sqrt(smooth(ratios[0][path]) * (1 + smooth(ratios[1][path])))
-    return np.where(fused >= min(fused.std(), fused.mean()), lengths, 0)
+    return np.where(fused >= min(fused.std(), fused.mean()), lengths, 0), np.sqrt(ratios[0] * (1 + ratios[1]))[path]
+
+
+def _content(pieces: list[Piece], ratios: np.ndarray) -> np.ndarray:
+    """Which pieces are in no doubtful element that turns out to be boilerplate.
+
+    Elements in doubt are compared with the text outside of them and with that of any element around half the page.
+    """
+    lengths = np.array([len(p.text.strip()) for p in pieces], float)
+    inside: dict[int, list[int]] = {}
+    doubtful: dict[int, Element] = {}
+    marked = np.zeros(len(pieces), bool)
+    for i, piece in enumerate(pieces):
+        element = piece.element
+        while element:
+            marked[i] |= element.tag in ("article", "main") and lengths[i] > 0
+            if element.doubtful:
+                doubtful[id(element)] = element
+                inside.setdefault(id(element), []).append(i)
+            element = element.parent
+    kept = np.ones(len(pieces), bool)
+    sure = np.ones(len(pieces), bool)
+    for within in inside.values():
+        if 2 * lengths[within].sum() < lengths.sum():
+            sure[within] = False
+    mean = lambda which: np.dot(ratios[which], lengths[which]) / max(lengths[which].sum(), 1)
+    usual = mean(sure)
+    for key, within in inside.items():
+        needed = ASIDE_SHARE if marked.any() and not marked[within].any() else doubtful[key].needed
+        if lengths[within].sum() < needed * lengths.sum() or mean(within) < LIKE_CONTENT * usual:
+            kept[within] = False
+    return kept
+
+
+def _holder(root: Element) -> Element:
+    """The smallest container that still holds most of the selected text."""
+    holder = root
+    while holder.tag not in ("article", "main") and (inside := [c for c in holder.children if c.tag in CONTAINERS and c.weight > 0.7 * root.weight]):
+        holder = inside[0]
+    return holder
 
 
 def main_text(page: str) -> str:
@@ -140,15 +199,15 @@ def main_text(page: str) -> str:
     root, pieces = read_pieces(page)
     if not pieces:
         return ""
-    for piece, weight in zip(pieces, _content_weights(pieces), strict=True):
+    weights, ratios = _content_weights(pieces)
+    kept = _content(pieces, ratios)
+    pieces, weights = [p for p, keep in zip(pieces, kept, strict=True) if keep], weights[kept]
+    for piece, weight in zip(pieces, weights.tolist(), strict=True):
         element = piece.element
-        while weight and element:
+        while element:
             element.weight += weight
             element = element.parent
-    holder = root
-    # Go down to the smallest container that still holds most of the selected text.
-    while holder.tag not in ("article", "main") and (inside := [c for c in holder.children if c.tag in CONTAINERS and c.weight > 0.7 * root.weight]):
-        holder = inside[0]
+    holder = _holder(root)
     blocks: dict[int, list[str]] = {}
     for piece in pieces:
         element = piece.element

@@ -212,6 +212,18 @@ def test_main_text_leaves_out_boilerplate():
     assert main_text.main_text(page[:page.index("Short")]).startswith("Tea & toast")
 
 
+LONG = "It goes on, at length, with some more words, and then it ends. "
+
+
+def test_main_text_keeps_article_parts_with_boilerplate_names():
+    parts = f"""<h1>Title</h1><p>{LONG * 3}</p><h2 class="section-header">Earlier</h2><section id="related-work"><p>{LONG * 2}</p></section>
+      <section id="notification-settings"><p>{LONG * 3}</p></section>"""
+    extra = f'<div class="share">Share</div><div class="related-posts"><a>More</a> <a>Old</a></div><div id="comments"><p>{LONG}</p></div>'
+    expected = ["Title", (LONG * 3).strip(), "Earlier", (LONG * 2).strip(), (LONG * 3).strip()]
+    for page in (f"<article>{parts}{extra}</article>", f'<form id="aspnetForm"><nav>Menu</nav><div>{parts}{extra}</div></form>'):
+        assert main_text.main_text(f"<html><body>{page}</body></html>").split("\n\n") == expected
+
+
 def test_languages_by_held_out_accuracy(spark):
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "efgab"}
     rng = random.Random(3)
