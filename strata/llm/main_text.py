@@ -74,6 +74,7 @@ class Element:
     doubtful: bool = False
     needed: float = 0.0
     weight: float = 0.0
+    headed: bool = False
     children: list[Element] = field(default_factory=list)
 
 
@@ -187,11 +188,18 @@ def _content(pieces: list[Piece], ratios: np.ndarray) -> np.ndarray:
 
 
 def _holder(root: Element) -> Element:
-    """The smallest container that still holds most of the selected text."""
+    """The smallest container with all selected text and headings, or the article element with most of the text."""
     holder = root
     while holder.tag not in ("article", "main") and (inside := [c for c in holder.children if c.tag in CONTAINERS and c.weight > 0.7 * root.weight]):
         holder = inside[0]
-    return holder
+    if holder.tag in ("article", "main"):
+        return holder
+    holder = root
+    while True:
+        filled = [c for c in holder.children if c.weight or c.headed]
+        if len(filled) != 1 or filled[0].tag not in CONTAINERS or filled[0].weight < holder.weight:
+            return holder
+        holder = filled[0]
 
 
 def main_text(page: str) -> str:
@@ -203,9 +211,11 @@ def main_text(page: str) -> str:
     kept = _content(pieces, ratios)
     pieces, weights = [p for p, keep in zip(pieces, kept, strict=True) if keep], weights[kept]
     for piece, weight in zip(pieces, weights.tolist(), strict=True):
-        element = piece.element
+        element, headed = piece.element, False
         while element:
+            headed = headed or (element.tag in HEADINGS and bool(piece.text.strip()))
             element.weight += weight
+            element.headed = element.headed or headed
             element = element.parent
     holder = _holder(root)
     blocks: dict[int, list[str]] = {}

@@ -224,6 +224,13 @@ def test_main_text_keeps_article_parts_with_boilerplate_names():
         assert main_text.main_text(f"<html><body>{page}</body></html>").split("\n\n") == expected
 
 
+def test_main_text_without_article_tag_is_whole():
+    page = f"<body><nav>Menu</nav><div class=post><h1>Title</h1><p>An intro.</p><div class=body><p>{LONG * 9}</p></div></div></body>"
+    assert main_text.main_text(page).split("\n\n") == ["Title", "An intro.", (LONG * 9).strip()]
+    page = f"<body><section><p>{LONG * 6}</p></section><section><p>{LONG * 2}</p></section></body>"
+    assert main_text.main_text(page).split("\n\n") == [(LONG * 6).strip(), (LONG * 2).strip()]
+
+
 def test_languages_by_held_out_accuracy(spark):
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "efgab"}
     rng = random.Random(3)
