@@ -13,8 +13,8 @@ their own, so nothing that would be reported is lost.
 * A pair is reported when an alignment holds at least ``min_share`` of the item's windows and at least
   ``min_consistent`` of its values correspond to a single value.
 * Items without any plain word are not searched for.
-* Items with fewer words than a window are one window as a whole, matched inside documents only by texts of
-  the same length.  Null and empty texts match nothing.
+* Items with fewer words than a window are one window as a whole.  Inside a longer text they match only with the
+  same values, as a few words with other values say little.  Null and empty texts match nothing.
 * Documents without an id are told apart by their text.
 """
 
@@ -59,16 +59,16 @@ def _searchable(word: Column) -> Column:
     return ~F.contains(word, F.lit(_VALUE)) & ~F.rlike(word, F.lit(r"\p{N}$"))
 
 
-def _windows(words: str, width: int) -> Column:
+def _windows(words: str, width: str) -> Column:
     """For each run of ``width`` words: a hash of its template and the values of its placeholders."""
     kind = lambda word: F.substring_index(word, _VALUE, 1)
     value = lambda word: F.substring_index(word, _VALUE, -1)
-    at = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
-    run = lambda i: F.slice(words, i, width)
+    at = F.sequence(F.lit(1), F.greatest(F.size(words) - F.col(width) + 1, F.lit(1)))
+    run = lambda i: F.slice(words, i, F.col(width))
     each = F.transform(at, lambda i: F.struct(
         F.xxhash64(F.transform(run(i), kind)).alias("template"),
         F.transform(F.filter(run(i), lambda w: F.contains(w, F.lit(_VALUE))), value).alias("values")))
-    return F.when(F.size(words) > 0, each)
+    return F.when((F.size(words) > 0) & (F.size(words) >= F.col(width)), each)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -79,26 +79,34 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     the item it holds, ``reworded`` whether any value differs from the item's.
     """
     questions = items.select(F.col(item_id).alias("item"), text_or_empty(item_text).alias("text"))
-    questions = stored(questions.select("item", _template_words(F.col("text")).alias("words")), "benchmark-words")
-    windows = questions.select("item", F.size("words").alias("n_words"), "words", F.posexplode(_windows("words", width)).alias("item_at", "w"))
-    run = F.slice("words", F.col("item_at") + 1, width)
+    questions = questions.select("item", _template_words(F.col("text")).alias("words"))
+    questions = stored(questions.select("item", "words", F.least(F.size("words"), F.lit(width)).alias("width")), "benchmark-words")
+    windows = questions.select("item", "width", "words", F.posexplode(_windows("words", "width")).alias("item_at", "w"))
+    run = F.slice("words", F.col("item_at") + 1, F.col("width"))
     longest = F.array_max(F.transform(F.filter(run, _searchable), lambda w: F.struct(F.length(w), w.alias("word"))))
     windows = stored(windows.select("item", "item_at", "w.template", F.col("w.values").alias("item_values"), longest["word"].alias("anchor"),
-                                    F.greatest(F.col("n_words") - (width - 1), F.lit(1)).alias("item_windows")), "benchmark-windows")
+                                    (F.size("words") - F.col("width") + 1).alias("item_windows"), F.col("width").alias("item_width")), "benchmark-windows")
     # Spark broadcasts these tables by their stored size; a benchmark too large for that is joined by shuffle.
-    anchored = windows.where("anchor is not null").groupBy("anchor", "item").agg(F.count("*").alias("n"))
-    unanchored = windows.groupBy("item").agg((min_share * F.max("item_windows") - F.count_if(F.col("anchor").isNull())).alias("needed"))
-    anchored = stored(anchored.join(unanchored, "item"), "benchmark-anchors")
+    long = windows.where(F.col("item_width") == width)
+    anchored = long.where("anchor is not null").groupBy("anchor", "item").agg(F.count("*").alias("n"))
+    unanchored = long.groupBy("item").agg((min_share * F.max("item_windows") - F.count_if(F.col("anchor").isNull())).alias("needed"))
+    # A short item needs all of its plain words.
+    short = questions.where(F.col("width") < width).select("item", "width", F.array_distinct(F.filter("words", _searchable)).alias("plain"))
+    short = short.select("item", F.explode("plain").alias("anchor"), F.lit(1).alias("n"), F.size("plain").alias("needed"), "width")
+    anchored = stored(anchored.join(unanchored, "item").withColumn("width", F.lit(width)).unionByName(short), "benchmark-anchors")
     anchors = stored(anchored.select("anchor").distinct(), "benchmark-words")
 
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text")).withColumn("version", F.xxhash64("text"))
     holders = texts.select("version", F.explode(_searched_words(F.col("text"))).alias("anchor")).join(anchors, "anchor", "left_semi").distinct()
-    holders = holders.join(anchored, "anchor").groupBy("version", "item").agg(F.sum("n").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
-    suspects = texts.join(stored(holders.select("version").distinct(), "benchmark-suspects"), "version", "left_semi")
-    found = (suspects.select("id", "version", _template_words(F.col("text")).alias("words"))
-             .select("id", "version", F.posexplode(_windows("words", width)).alias("at", "w"))
-             .select("id", "version", "at", "w.template", F.col("w.values").alias("values"))
-             .join(windows.drop("anchor"), "template"))
+    holders = holders.join(anchored, "anchor").groupBy("version", "item").agg(
+        F.sum("n").alias("n"), F.max("needed").alias("needed"), F.max("width").alias("width")).where("n >= needed")
+    suspects = stored(holders.groupBy("version").agg(F.collect_set("width").alias("widths")), "benchmark-suspects")
+    same_values = (F.col("item_width") == width) | (F.col("n_words") == F.col("item_width")) | (F.col("item_values") == F.col("values"))
+    found = (texts.join(suspects, "version").select("id", "version", "widths", _template_words(F.col("text")).alias("words"))
+             .select("id", "version", "words", F.explode("widths").alias("width"))
+             .select("id", "version", F.size("words").alias("n_words"), F.posexplode(_windows("words", "width")).alias("at", "w"))
+             .select("id", "version", "n_words", "at", "w.template", F.col("w.values").alias("values"))
+             .join(windows.drop("anchor"), "template").where(same_values))
 
     slots = found.select("id", "version", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_windows",
                          F.explode_outer(F.arrays_zip("item_values", "values")).alias("slot"))

@@ -177,6 +177,14 @@ def test_questions_with_marks_inside_words_are_found(spark):
     assert {(r.id, r.item) for r in decontaminate.find_leaks(docs, items).collect() if r.share == 1} >= {(i, i) for i in range(4)}
 
 
+def test_short_questions_are_found_inside_documents(spark):
+    items = spark.createDataFrame([(1, "What is 12 times 7?"), (2, "who painted the ceiling")], "item_id long, text string")
+    texts = [f"{prose(1, 20)}. What is 12 times 7? {prose(2, 20)}", f"{prose(3, 20)}. What is 13 times 7? {prose(4, 20)}",
+             "what is 13 times 7", f"{prose(5, 9)}, who painted the ceiling", "the ceiling, who painted"]
+    leaks = {(r.id, r.item, r.reworded) for r in decontaminate.find_leaks(table(spark, texts), items).collect()}
+    assert leaks == {(0, 1, False), (2, 1, True), (3, 2, False)}
+
+
 def test_archives_round_trip(spark, scratch):
     big = "<p>" + "same page " * 30
     rows = [(3, "u3", big), (1, "u1", big), (2, None, None), (4, "u4", "tiny"), (5, "u5", "tiny"), (None, "x\ny", big), (6, "é", "é" * 90)]
