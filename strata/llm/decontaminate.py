@@ -1,7 +1,8 @@
 """Benchmark decontamination that also catches questions with changed numbers and names.
 
 Texts are turned into templates: numbers, units after a number, and names (capitalised words inside a sentence)
-become typed placeholders; case and punctuation go.  A document is suspect when it holds runs of ``WINDOW``
+become typed placeholders; case and punctuation go.  As names also start sentences, a second template takes every
+capitalised word for a name; either may match.  A document is suspect when it holds runs of ``WINDOW``
 template words of a benchmark item.  Two texts with the same template are the same question only if the
 placeholders correspond, so for each alignment of document and item every value of the item must stand for one
 value of the document throughout.
@@ -35,20 +36,29 @@ _NUMBER = r"(?<![\p{L}\p{N}])\p{N}[\p{N}.,:/]*(?<=\p{N})(?![\p{L}\p{N}])"
 _VALUE = "\ue000"
 
 
-def _slotted(text: Column) -> Column:
-    """The text with a placeholder type before the value of each number, unit and name."""
+def _slotted(text: Column, capitals: bool) -> Column:
+    """The text with a placeholder type before the value of each number, unit and name.
+
+    With ``capitals``, every capitalised word is a name, not only those inside a sentence.
+    """
     units = rf"(?<=\p{{N}}) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])"
     text = F.regexp_replace(text, units, f" unit{_VALUE}$1")
     text = F.regexp_replace(text, rf"({_NUMBER})", f"num{_VALUE}$1")
+    if capitals:
+        return F.regexp_replace(text, r"(?<!\S)([^\p{L}\p{N}\s]*)(\p{Lu}\p{L}*)", f"$1name{_VALUE}$2")
     return F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{L}*)", f"name{_VALUE}$1")
 
 
-def _template_words(text: Column) -> Column:
+def _template_words(text: Column, capitals: bool = False) -> Column:
     """Words in lower case, placeholders as ``type`` + separator + value."""
-    plain = F.regexp_replace(F.lower(_slotted(text)), rf"[^\p{{L}}\p{{N}}{_VALUE}\s]+", "")
+    plain = F.regexp_replace(F.lower(_slotted(text, capitals)), rf"[^\p{{L}}\p{{N}}{_VALUE}\s]+", "")
     return F.filter(F.split(plain, r"\s+"), lambda word: word != "")
 
 
+def _both_templates(text: Column) -> Column:
+    return F.array(_template_words(text), _template_words(text, capitals=True))
+
+
 def _searched_words(text: Column) -> Column:
     """The words of a text as in its template, without looking for placeholders."""
     return F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s]+", ""), r"\s+")
@@ -60,13 +70,16 @@ def _searchable(word: Column) -> Column:
 
 
 def _windows(words: str, width: str) -> Column:
-    """For each run of ``width`` words: a hash of its template and the values of its placeholders."""
+    """For each run of ``width`` words: a hash of its template and the values of its placeholders.
+
+    The column ``way`` tells which of both templates the words are from.
+    """
     kind = lambda word: F.substring_index(word, _VALUE, 1)
     value = lambda word: F.substring_index(word, _VALUE, -1)
     at = F.sequence(F.lit(1), F.greatest(F.size(words) - F.col(width) + 1, F.lit(1)))
     run = lambda i: F.slice(words, i, F.col(width))
     each = F.transform(at, lambda i: F.struct(
-        F.xxhash64(F.transform(run(i), kind)).alias("template"),
+        F.xxhash64("way", F.transform(run(i), kind)).alias("template"),
         F.transform(F.filter(run(i), lambda w: F.contains(w, F.lit(_VALUE))), value).alias("values")))
     return F.when((F.size(words) > 0) & (F.size(words) >= F.col(width)), each)
 
@@ -79,19 +92,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     the item it holds, ``reworded`` whether any value differs from the item's.
     """
     questions = items.select(F.col(item_id).alias("item"), text_or_empty(item_text).alias("text"))
-    questions = questions.select("item", _template_words(F.col("text")).alias("words"))
-    questions = stored(questions.select("item", "words", F.least(F.size("words"), F.lit(width)).alias("width")), "benchmark-words")
-    windows = questions.select("item", "width", "words", F.posexplode(_windows("words", "width")).alias("item_at", "w"))
-    run = F.slice("words", F.col("item_at") + 1, F.col("width"))
-    longest = F.array_max(F.transform(F.filter(run, _searchable), lambda w: F.struct(F.length(w), w.alias("word"))))
-    windows = stored(windows.select("item", "item_at", "w.template", F.col("w.values").alias("item_values"), longest["word"].alias("anchor"),
+    questions = questions.select("item", _both_templates(F.col("text")).alias("both"))
+    questions = questions.select("item", "both", F.posexplode("both").alias("way", "words"))
+    questions = stored(questions.select("item", "both", "way", "words", F.least(F.size("words"), F.lit(width)).alias("width")), "benchmark-words")
+    windows = questions.select("item", "both", "way", "width", "words", F.posexplode(_windows("words", "width")).alias("item_at", "w"))
+    run = lambda words: F.slice(words, F.col("item_at") + 1, F.col("width"))
+    longest = lambda words: F.array_max(F.transform(F.filter(run(words), _searchable), lambda w: F.struct(F.length(w), w.alias("word"))))["word"]
+    # Words that are plain in the second template are plain in the first too.
+    strict, loose = longest(F.col("both")[1]), longest(F.col("both")[0])
+    windows = stored(windows.select("item", "way", "item_at", "w.template", F.col("w.values").alias("item_values"), F.coalesce(strict, loose).alias("anchor"), strict.isNull().alias("free"),
                                     (F.size("words") - F.col("width") + 1).alias("item_windows"), F.col("width").alias("item_width")), "benchmark-windows")
     # Spark broadcasts these tables by their stored size; a benchmark too large for that is joined by shuffle.
-    long = windows.where(F.col("item_width") == width)
+    long = windows.where((F.col("item_width") == width) & (F.col("way") == 0))
     anchored = long.where("anchor is not null").groupBy("anchor", "item").agg(F.count("*").alias("n"))
-    unanchored = long.groupBy("item").agg((min_share * F.max("item_windows") - F.count_if(F.col("anchor").isNull())).alias("needed"))
+    unanchored = long.groupBy("item").agg((min_share * F.max("item_windows") - F.count_if("free")).alias("needed"))
     # A short item needs all of its plain words.
-    short = questions.where(F.col("width") < width).select("item", "width", F.array_distinct(F.filter("words", _searchable)).alias("plain"))
+    plain = lambda way: F.array_distinct(F.filter(F.col("both")[way], _searchable))
+    short = questions.where((F.col("width") < width) & (F.col("way") == 0)).select(
+        "item", "width", F.when(F.size(plain(1)) > 0, plain(1)).otherwise(plain(0)).alias("plain"))
     short = short.select("item", F.explode("plain").alias("anchor"), F.lit(1).alias("n"), F.size("plain").alias("needed"), "width")
     anchored = stored(anchored.join(unanchored, "item").withColumn("width", F.lit(width)).unionByName(short), "benchmark-anchors")
     anchors = stored(anchored.select("anchor").distinct(), "benchmark-words")
@@ -102,19 +120,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
         F.sum("n").alias("n"), F.max("needed").alias("needed"), F.max("width").alias("width")).where("n >= needed")
     suspects = stored(holders.groupBy("version").agg(F.collect_set("width").alias("widths")), "benchmark-suspects")
     same_values = (F.col("item_width") == width) | (F.col("n_words") == F.col("item_width")) | (F.col("item_values") == F.col("values"))
-    found = (texts.join(suspects, "version").select("id", "version", "widths", _template_words(F.col("text")).alias("words"))
-             .select("id", "version", "words", F.explode("widths").alias("width"))
+    found = (texts.join(suspects, "version").select("id", "version", "widths", F.posexplode(_both_templates(F.col("text"))).alias("way", "words"))
+             .select("id", "version", "way", "words", F.explode("widths").alias("width"))
              .select("id", "version", F.size("words").alias("n_words"), F.posexplode(_windows("words", "width")).alias("at", "w"))
              .select("id", "version", "n_words", "at", "w.template", F.col("w.values").alias("values"))
-             .join(windows.drop("anchor"), "template").where(same_values))
+             .join(windows.drop("anchor", "free"), "template").where(same_values))
 
-    slots = found.select("id", "version", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_windows",
+    slots = found.select("id", "version", "item", "way", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_windows",
                          F.explode_outer(F.arrays_zip("item_values", "values")).alias("slot"))
-    by_value = slots.groupBy("id", "version", "item", "shift", F.col("slot.item_values").alias("value")).agg(
+    by_value = slots.groupBy("id", "version", "item", "way", "shift", F.col("slot.item_values").alias("value")).agg(
         F.collect_set("item_at").alias("at"), F.max("item_windows").alias("item_windows"),
         (F.min("slot.values").eqNullSafe(F.max("slot.values"))).alias("single"),
         F.coalesce(F.min("slot.values") != F.col("value"), F.lit(False)).alias("changed"))
-    by_shift = by_value.groupBy("id", "version", "item", "shift").agg(
+    by_shift = by_value.groupBy("id", "version", "item", "way", "shift").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n_windows"), F.max("item_windows").alias("item_windows"),
         F.avg(F.when(F.col("value").isNotNull(), F.col("single").cast("int"))).alias("consistent"), F.max("changed").alias("reworded"))
     leaks = by_shift.withColumn("share", F.col("n_windows") / F.col("item_windows")).where(

@@ -185,6 +185,13 @@ def test_short_questions_are_found_inside_documents(spark):
     assert leaks == {(0, 1, False), (2, 1, True), (3, 2, False)}
 
 
+def test_changed_names_at_the_start_of_sentences_are_found(spark):
+    question = "Tom has 5 apples. Tom buys 3 more apples. Tom gives 2 away. How many apples has Tom left?"
+    docs = table(spark, [f"{prose(1, 20)}.\n{question.replace('Tom', 'Anna')} {prose(2, 20)}", question.lower()])
+    leaks = decontaminate.find_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert (0, True) in {(r.id, r.reworded) for r in leaks}
+
+
 def test_archives_round_trip(spark, scratch):
     big = "<p>" + "same page " * 30
     rows = [(3, "u3", big), (1, "u1", big), (2, None, None), (4, "u4", "tiny"), (5, "u5", "tiny"), (None, "x\ny", big), (6, "é", "é" * 90)]
