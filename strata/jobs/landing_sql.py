@@ -200,3 +200,20 @@ SELECT {C6}, landed_at AS valid_from,
   (SELECT min(b.landed_at) FROM best b WHERE b.txn_id = s.txn_id AND b.landed_at > s.landed_at
      AND (NOT b.live OR b.version IS DISTINCT FROM s.version)) AS valid_to
 FROM seen s WHERE live AND NOT (coalesce(was_live, false) AND earlier IS NOT DISTINCT FROM version)"""
+
+# Silver as of each landing day, and the event dates whose (key, amount) pairs differ from the day before.
+RESTATED_DAYS = f"""WITH good AS (SELECT txn_id, user_id, amount, location, merchant_id, timestamp, file_id, landed_at, {LANDING_DATE} AS day,
+  CAST(timezone('UTC', {event_time()}) AS DATE) AS event_date FROM txn_landing WHERE {GOOD}),
+days AS (SELECT day, lag(day) OVER (ORDER BY day) AS prev_day FROM (SELECT DISTINCT {LANDING_DATE} AS day FROM txn_landing)),
+snap AS (SELECT snap_day, txn_id, event_date, amount FROM (
+  SELECT d.day AS snap_day, g.*, row_number() OVER (PARTITION BY d.day, g.txn_id ORDER BY {LATEST_ORDER}) AS rn
+  FROM days d JOIN good g ON g.day <= d.day) WHERE rn = 1 AND amount > 0),
+now AS (SELECT d.day, s.txn_id, s.event_date, s.amount FROM days d JOIN snap s ON s.snap_day = d.day),
+was AS (SELECT d.day, s.txn_id, s.event_date, s.amount FROM days d JOIN snap s ON s.snap_day = d.prev_day),
+differing AS (SELECT DISTINCT day, event_date FROM ((SELECT * FROM now EXCEPT SELECT * FROM was) UNION ALL (SELECT * FROM was EXCEPT SELECT * FROM now))),
+totals_now AS (SELECT day, event_date, count(*) AS n, sum(amount) AS total FROM now GROUP BY 1, 2),
+totals_was AS (SELECT day, event_date, count(*) AS n, sum(amount) AS total FROM was GROUP BY 1, 2)
+SELECT d.day AS landing_date, d.event_date, CAST(w.n AS BIGINT) AS count_before, CAST(coalesce(n.n, 0) AS BIGINT) AS count_after,
+  w.total AS sum_before, coalesce(n.total, 0.0) AS sum_after
+FROM differing d JOIN totals_was w ON w.day = d.day AND w.event_date IS NOT DISTINCT FROM d.event_date
+LEFT JOIN totals_now n ON n.day = d.day AND n.event_date IS NOT DISTINCT FROM d.event_date"""

@@ -8,18 +8,22 @@ landing order is a running ``max`` per key.
 
 from __future__ import annotations
 
+import datetime as dt
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import tables
 from strata.functions.ordering import LATEST_VERSION_ORDER, version_struct
 from strata.functions.timestamps import utc_date
-from strata.operators import quality, refine
-from strata.session import new_work_dir, path_exists
-from strata.sinks import writers
+from strata.operators import gold, quality, refine
+from strata.session import new_work_dir
+from strata.sinks.versioned import Change, VersionedTables
 
 C6 = tables.CONTRACT_COLUMNS
 LINEAGE = ["file_id", "landed_at"]
+MERGES = "version long, last_landed_at timestamp, inserted long, updated long, deleted long"
 
 
 def _good_history(spark: SparkSession, root: str) -> DataFrame:
@@ -82,10 +86,44 @@ def silver_history(spark: SparkSession, root: str) -> DataFrame:
     return published_periods(_good_history(spark, root)).select(*C6, "valid_from", "valid_to")
 
 
-def _last_commit(spark: SparkSession, commits: str):
-    if not path_exists(spark, commits):
-        return None
-    return spark.read.parquet(commits).orderBy(F.col("version").desc()).first()
+def restated_days(good: DataFrame, key: str = "txn_id") -> DataFrame:
+    """Event dates whose published totals changed with a landing day: rows and amounts before and after it.
+
+    A key's published row can only change on a day on which the key landed.  Each such change takes the old amount from
+    its event date and adds the new one to its own, and totals are running sums of these few changes, so no
+    snapshot is ever compared with another.  Amounts are added as decimals, so that removing a huge one leaves no error;
+    what does not fit is added as a double.  A date that had no rows before the landing day is new, not restated.
+    """
+    day_best = (gold.with_event_date(good).withColumn("day", utc_date(F.col("landed_at"))).groupBy(key, "day")
+                .agg(F.max(version_struct(LATEST_VERSION_ORDER, ["event_date"])).alias("v")))
+    in_order = Window.partitionBy(key).orderBy("day")
+    published = F.when(F.col("v.amount") > 0, F.struct("v.event_date", "v.amount"))
+    changed = (day_best.select(key, "day", published.alias("now")).withColumn("was", F.lag("now").over(in_order))
+               .filter(~F.col("now").eqNullSafe(F.col("was"))))
+    part = lambda row, sign: F.when(F.col(row).isNotNull(), F.struct(f"{row}.event_date", f"{row}.amount", F.lit(sign).alias("sign")))
+    moves = changed.select("day", F.explode(F.array_compact(F.array(part("was", -1), part("now", 1)))).alias("m")).select("day", "m.*")
+
+    infinite = F.col("amount") == float("inf")
+    exact = F.when(~F.isnan("amount") & ~infinite, F.col("amount").try_cast("decimal(28,12)"))
+    rest = F.when(exact.isNull() & ~F.isnan("amount") & ~infinite, F.col("amount")).otherwise(0.0)
+    signed = lambda value: F.when(F.col("sign") < 0, -value).otherwise(value)
+    parts = {"n": F.col("sign"), "nan": F.when(F.isnan("amount"), F.col("sign")).otherwise(0), "inf": F.when(infinite, F.col("sign")).otherwise(0),
+             "exact": F.coalesce(signed(exact), F.lit(0)), "rest": signed(rest)}
+    totals = moves.groupBy("day", "event_date").agg(*[F.sum(value).alias(name) for name, value in parts.items()])
+    by_date = Window.partitionBy("event_date").orderBy("day")  # one row per date and landing day that changed it
+    spans = {"before": by_date.rowsBetween(Window.unboundedPreceding, -1), "after": by_date.rowsBetween(Window.unboundedPreceding, 0)}
+    sums = totals.select("day", "event_date", *[F.coalesce(F.sum(name).over(span), F.lit(0)).alias(f"{name}_{when}")
+                                                for when, span in spans.items() for name in parts])
+    amount = lambda when: (F.when(F.col(f"n_{when}") == 0, 0.0).when(F.col(f"nan_{when}") > 0, float("nan")).when(F.col(f"inf_{when}") > 0, float("inf"))
+                           .otherwise(F.col(f"exact_{when}").cast("double") + F.col(f"rest_{when}")))
+    return sums.filter("n_before > 0").select(
+        F.col("day").alias("landing_date"), "event_date", *[F.col(f"n_{when}").cast("long").alias(f"count_{when}") for when in spans],
+        *[amount(when).alias(f"sum_{when}") for when in spans])
+
+
+def gold_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Which days of the daily gold totals each landing day changed after they were published, and by how much."""
+    return restated_days(_good_history(spark, root))
 
 
 def merge_changes(new_state: DataFrame, old_state: DataFrame | None, touched: DataFrame, key: str = "txn_id") -> DataFrame:
@@ -111,43 +149,45 @@ def merge_changes(new_state: DataFrame, old_state: DataFrame | None, touched: Da
                     F.count_if(was_in & ~now_in).alias("deleted"))
 
 
-def upsert_batches(spark: SparkSession, batches: DataFrame, work: str, key: str = "txn_id",
-                   group_by: str = "month") -> DataFrame:
-    """Merge landed batches into silver state in landing order, resuming after the last committed one.
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def upsert_batches(spark: SparkSession, batches: DataFrame, work: str, key: str = "txn_id", group_by: str = "month",
+                   buckets: int = 64) -> DataFrame:
+    """Merge landed batches into silver state in landing order, resuming after the last merged one.
 
     The state keeps the newest version of every key, including keys whose newest version is not
-    positive (tombstones), so replaying an older batch can never bring a deleted key back.  Each merge
-    writes a new immutable state version, then appends a commit (version, last merged ``landed_at``,
-    keys inserted, updated and deleted); a restart reads the last commit and merges only later batches.  Batches (rows of one ``landed_at``)
-    are merged a calendar ``group_by`` period at a time; because merging is a running maximum, this
-    equals merging them one by one.
+    positive (tombstones), so replaying an older batch can never bring a deleted key back.  It is stored in
+    ``buckets`` by key, and a merge reads and writes only those that its keys fall into; choose their number so that
+    one is a few hundred MB, and keep it for the life of the state.  New bucket files, the last merged ``landed_at`` and
+    the keys inserted, updated and deleted are committed together, so a merge that stopped is simply done again.
+    Batches (rows of one ``landed_at``) are merged a calendar ``group_by`` period at a time; because merging is a
+    running maximum, this equals merging them one by one.
     """
-    commits, states = f"{work}/commits", f"{work}/state"
-    last = _last_commit(spark, commits)
+    tables = VersionedTables(spark, work)
+    last = tables.read("merges", MERGES).orderBy(F.desc("version")).first()
     pending = batches if last is None else batches.filter(F.col("landed_at") > F.lit(last["last_landed_at"]))
     day = utc_date(F.col("landed_at"))
     period = day if group_by == "day" else F.trunc(day, group_by)  # UTC calendar periods, any session zone
-    version = 0 if last is None else last["version"]
-    state_path = None if last is None else f"{states}/v{version}"
-    for row in pending.select(period.alias("p")).distinct().orderBy("p").collect():
-        batch = pending.filter(period == F.lit(row["p"]))
-        newest = refine.latest_per_key(batch, key)
-        old = spark.read.parquet(state_path) if state_path is not None else None
-        candidates = newest if old is None else newest.unionByName(old)
-        merged = refine.latest_per_key(candidates, key)
-        version += 1
-        new_path = f"{states}/v{version}"
-        writers.overwrite(merged, new_path)
-        changes = merge_changes(spark.read.parquet(new_path), old, newest.select(key), key)
-        through = batch.agg(F.max("landed_at")).first()[0]
-        commit = changes.select(F.lit(version).cast("long").alias("version"),
-                                F.lit(through).cast("timestamp").alias("last_landed_at"),
-                                "inserted", "updated", "deleted")
-        writers.append(commit, commits)
-        state_path = new_path
-    if state_path is None:
-        return batches.limit(0)
-    return refine.filter_positive(spark.read.parquet(state_path))
+    starts = [dt.datetime.combine(r.p, dt.time(), dt.timezone.utc) for r in pending.select(period.alias("p")).distinct().orderBy("p").collect()]
+    for version, (start, end) in enumerate(pairwise([*starts, None]), last["version"] + 1 if last else 1):
+        batch = pending.filter(F.col("landed_at") >= F.lit(start))
+        batch = batch if end is None else batch.filter(F.col("landed_at") < F.lit(end))
+        newest = refine.latest_per_key(batch, key).withColumn("bucket", _bucket(key, buckets))
+        touched = {f"bucket={r.bucket}" for r in newest.select("bucket").distinct().collect()}
+        files = [name for name in tables.files("state") if touched & set(name.split("/"))]
+        old = tables.read("state", batches.schema, files).withColumn("bucket", _bucket(key, buckets))
+        # One shuffle: rows placed by bucket are also grouped by key within it.
+        payload = [c for c in batches.columns if c != key]
+        merged = (newest.unionByName(old).repartition("bucket").groupBy("bucket", key)
+                  .agg(F.max(version_struct(LATEST_VERSION_ORDER, payload)).alias("v")).select("bucket", key, *[f"v.{c}" for c in payload]))
+        state = Change(tables.stage(merged, "state", ["bucket"]), files)
+        changes = merge_changes(tables.read("state", batches.schema, state.add), old if files else None, newest.select(key), key)
+        through = batch.agg(F.max("landed_at").alias("last_landed_at"))
+        merge = changes.crossJoin(through).select(F.lit(version).cast("long").alias("version"), "last_landed_at", "inserted", "updated", "deleted")
+        tables.commit({"state": state, "merges": Change(tables.stage(merge, "merges"))})
+    return refine.filter_positive(tables.read("state", batches.schema))
 
 
 def silver_upsert_batches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -161,4 +201,4 @@ def silver_upsert_audit(spark: SparkSession, root: str, work: str | None = None)
     updated and deleted, so the incremental path reconciles with a rebuild."""
     work = work or new_work_dir(spark, "silver-upsert-audit")
     upsert_batches(spark, _good_history(spark, root), work)
-    return spark.read.parquet(f"{work}/commits").select("version", "last_landed_at", "inserted", "updated", "deleted")
+    return VersionedTables(spark, work).read("merges", MERGES)

@@ -37,6 +37,7 @@ PAIRS = [
     (raw_feeds.contract_date_time, raw_feeds_sql.INVALID_DATE_TIMES),
     (landing.duplicate_file_detect, landing_sql.FILE_COPIES),
     (history.silver_daily_snapshots, landing_sql.SNAPSHOT_CHANGES),
+    (history.gold_restatements, landing_sql.RESTATED_DAYS),
     (history.silver_history, landing_sql.PUBLISHED_PERIODS),
     (landing.late_rows_beyond_watermark, landing_sql.ROWS_BEYOND_WATERMARK),
     (audit_log.reject_rate_per_run, audit_log_sql.REJECT_RATE_PER_RUN),
