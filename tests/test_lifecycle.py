@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import refine
-from strata.plans import erasure, history, replay
+from strata.plans import all_feeds, erasure, history, replay
 from strata.plans.ingest import RunParams
 from strata.sinks.versioned import Change, VersionedTables
 from strata.specs import Contract, ContractField
@@ -153,3 +153,22 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, scratch):
     assert len(before) == 16 and 1 <= len({bucket(name) for name in before ^ set(store.files("state"))}) <= 2
     assert rows_of(result) == rows_of(refine.silver_rows(good))
     assert [tuple(r)[2:] for r in store.read("merges").orderBy("version").collect()] == [(200, 0, 0), (0, 1, 1)]
+
+
+def test_a_transaction_sent_by_several_feeds_is_published_once(spark, scratch):
+    columns = "txn_id bigint, user_id bigint, amount double, timestamp string, file_id bigint, landed_at timestamp"
+    feed = lambda *rows, more="": spark.createDataFrame(list(rows), columns + more)
+    time = "2026-01-01T02:00:00+02:00"
+    feeds = {
+        "first": feed((1, 7, 5.0, time, 1, at(1)), (2, 7, 5.0, time, 1, at(1)), (3, 7, 5.0, time, 1, at(1)), (None, 7, 5.0, time, 1, at(1)), (6, 7, 1.0, time, 9, at(4))),
+        "second": feed((1, 8, 6.0, "N/A", 2, at(2)), (2, 8, 0.0, time, 2, at(2)), (4, 8, -1.0, time, 2, at(2)), (6, 7, 1.0, time, 9, at(4))),
+        "priced": feed((3, 9, 7.0, time, 3, at(3), 0.5, "EUR", None), (3, 9, 99.0, time, 4, at(4), 0.5, "EUR", "Malformed record"),
+                       more=", fee double, currency string, error_reason string")}
+    store = VersionedTables(spark, scratch)
+    for _ in range(2):  # publishing again replaces everything
+        all_feeds.publish(store, feeds)
+        silver = {r.txn_id: (r.user_id, r.amount, r.fee, r.currency, r.dataset_name, r.event_time is None) for r in store.read("silver").collect()}
+        assert silver == {1: (8, 6.0, None, None, "second", True), 3: (9, 7.0, 0.5, "EUR", "priced", False), 6: (7, 1.0, None, None, "second", False)}
+        assert store.read("silver").count() == 3
+        held = {(r.dataset_name, r.error_reason) for r in store.read("quarantine").collect()}
+        assert held == {("first", "Missing txn_id"), ("second", "Negative amount"), ("priced", "Malformed record")}
