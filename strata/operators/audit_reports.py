@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.rules import status_of
 from strata.functions.timestamps import utc_date
+from strata.operators.numbering import with_row_number
 
 SEVERITY = ["CRITICAL_ERROR", "FAILED", "PARTIAL", "SUCCESS"]
 
@@ -68,15 +68,12 @@ def exact_percentiles(df: DataFrame, keys: list, value: str, probs: dict) -> Dat
     """Exact percentiles per group with linear interpolation between closest ranks (the value at position
     p * (n - 1) of the ascending list), computed without gathering a group in one task.
 
-    Values are sorted globally by (group, value) with range partitioning, so a large group spreads over
-    many tasks; ``zipWithIndex`` numbers the sorted rows, each group's first index comes from a grouped
-    minimum, and only the two rows around each wanted position are kept and interpolated.
+    Rows are numbered in the order of (group, value) over range partitions, so a large group spreads over
+    many tasks; each group's first number comes from a grouped minimum, and only the two rows around each
+    wanted position are kept and interpolated.
     """
     vals = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    ordered = vals.orderBy(*keys, "_x")
-    indexed = ordered.sparkSession.createDataFrame(
-        ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1])),
-        T.StructType(ordered.schema.fields + [T.StructField("_i", T.LongType(), False)]))
+    indexed = with_row_number(vals, [*keys, "_x"], "_i")
     starts = indexed.groupBy(*keys).agg(F.min("_i").alias("_s"), F.count(F.lit(1)).alias("_n"))
     ranked = indexed.join(starts, keys).withColumn("_r", F.col("_i") - F.col("_s"))
     out = starts.select(*keys)

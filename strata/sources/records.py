@@ -7,11 +7,12 @@ that parse, so validation runs in one projection without Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import json_values as J
 from strata.functions.timestamps import rfc3339_is_valid
+from strata.session import stored
 from strata.specs import Contract
 
 OBJ = "_obj"
@@ -164,11 +165,11 @@ def kind_counts(values: DataFrame, keys, value: str = "v") -> DataFrame:
                                      *[F.count_if(code == k).alias(f"n_{k}") for k in KINDS])
 
 
-def inferred_type_of_counts(nested: str | None = None):
+def inferred_type_of_counts(nested: Column | None = None):
     """Column expression turning kind counts into a type name.  Objects become ``nested`` when given
-    (a struct type name), else string."""
+    (a column of struct type names), else string."""
     nonnull = F.col("n_all") - F.col("n_null")
-    obj = F.lit(nested) if nested is not None else F.lit("string")
+    obj = F.lit("string") if nested is None else nested
     return (F.when(nonnull == 0, F.lit("string"))
             .when(F.col("n_int") == nonnull, F.lit("bigint"))
             .when(F.col("n_int") + F.col("n_frac") == nonnull, F.lit("double"))
@@ -177,44 +178,26 @@ def inferred_type_of_counts(nested: str | None = None):
             .otherwise(F.lit("string")))
 
 
-def _type_name(c: dict, children: dict) -> str:
-    nonnull = c["n_all"] - c["n_null"]
-    if nonnull == 0:
-        return "string"
-    if c["n_int"] == nonnull:
-        return "bigint"
-    if c["n_int"] + c["n_frac"] == nonnull:
-        return "double"
-    if c["n_bool"] == nonnull:
-        return "boolean"
-    if c["n_obj"] == nonnull:
-        return "struct<" + ",".join(f"{k}:{t}" for k, t in sorted(children.items())) + ">"
-    return "string"
-
-
 def inferred_types(objects: DataFrame) -> DataFrame:
     """Infer a type for every top-level field over all objects, with nested objects as structs.
 
     Each nesting level is one explode and one grouped aggregate of kind counts per field path; a deeper
-    level is computed only while some field at the current level holds objects.  The aggregated counts
-    (one row per distinct field path, bounded by the schema, not the data) are assembled into type
-    names on the driver.
+    level is computed only while some field at the current level holds objects.  Type names are then put together from
+    the innermost level outwards.  Paths stay in Spark throughout, so objects with ids as keys are no burden.
     """
-    level = (objects.filter(F.col(OBJ).isNotNull())
-             .select(F.explode(F.try_variant_get(F.col(OBJ), "$", "map<string,variant>")).alias("k", "v"))
-             .select(F.array("k").alias("path"), "v"))
-    counts: dict[tuple, dict] = {}
-    while True:
-        found = {tuple(r.path): r.asDict() for r in kind_counts(level, ["path"]).collect()}
-        counts.update(found)
-        if not any(c["n_obj"] for c in found.values()):
-            break
-        level = (level.filter(kind_code(F.col("v")) == "obj")
-                 .select("path", F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "v"))
-                 .select(F.concat("path", F.array("k")).alias("path"), "v"))
-
-    nested: dict[tuple, dict[str, str]] = {}
-    for path in sorted(counts, key=len, reverse=True):  # innermost fields first
-        nested.setdefault(path[:-1], {})[path[-1]] = _type_name(counts[path], nested.get(path, {}))
-    rows = [(name, kind, counts[name,]["n_all"]) for name, kind in nested.get((), {}).items()]
-    return objects.sparkSession.createDataFrame(rows, "field_name string, inferred_type string, occurrences bigint")
+    members = lambda value: F.explode(F.try_variant_get(value, "$", "map<string,variant>")).alias("k", "v")
+    values = objects.filter(F.col(OBJ).isNotNull()).select(members(F.col(OBJ))).select(F.array("k").alias("path"), "v")
+    levels = []
+    while not levels or levels[-1].agg(F.max("n_obj")).first()[0]:
+        levels.append(stored(kind_counts(values, ["path"]), "field-kinds"))
+        values = (values.filter(kind_code(F.col("v")) == "obj").select("path", members(F.col("v")))
+                  .select(F.concat("path", F.array("k")).alias("path"), "v"))
+
+    fields = objects.sparkSession.createDataFrame([], "parent array<string>, fields string")
+    for counts in reversed(levels):
+        struct = F.concat(F.lit("struct<"), F.coalesce("fields", F.lit("")), F.lit(">"))
+        typed = counts.join(fields, F.col("path") == F.col("parent"), "left").withColumn("type", inferred_type_of_counts(struct))
+        by_name = F.array_sort(F.collect_list(F.struct(F.element_at("path", -1).alias("name"), "type")))
+        fields = typed.groupBy(F.slice("path", 1, F.size("path") - 1).alias("parent")).agg(
+            F.array_join(F.transform(by_name, lambda f: F.concat_ws(":", f["name"], f["type"])), ",").alias("fields"))
+    return typed.select(F.col("path")[0].alias("field_name"), F.col("type").alias("inferred_type"), F.col("n_all").alias("occurrences"))
