@@ -220,10 +220,14 @@ def with_verdict(docs: DataFrame, model: DataFrame, counts: str = "counts", lang
 
 def keep_good_documents(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """The documents that pass the base rules and are no outliers of their language and source."""
-    counted = docs.select(F.struct("*").alias("document"), F.col(lang).alias("lang"), F.col(source).alias("source"),
-                          F.xxhash64(F.col(text).cast("string")).alias("version"), text_counts(F.col(text).cast("string")).alias("counts"))
-    model = fit_outlier_model(counted.select("lang", "source", "version", "counts"))
-    return with_verdict(counted, model).where("kept").select("row.document.*")
+    version = F.xxhash64(F.col(text).cast("string")).alias("version")
+    counted = stored(docs.select(F.col(lang).alias("lang"), F.col(source).alias("source"), version, text_counts(F.col(text).cast("string")).alias("counts")),
+                     "quality-counts")
+    # Equal texts of a group share their verdict, so rejected ones are found again by group and text.
+    group = lambda lang, source: _groups(F.col(lang), F.col(source))[0].alias("group")
+    rejected = with_verdict(counted, fit_outlier_model(counted)).where(~F.col("kept")).select(group("row.lang", "row.source"), "row.version")
+    rows = docs.select(F.struct("*").alias("row"), group(lang, source), version)
+    return rows.join(stored(rejected.distinct(), "quality-rejected"), ["group", "version"], "left_anti").select("row.*")
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
