@@ -7,13 +7,15 @@ template words of a benchmark item.  Two texts with the same template are the sa
 placeholders correspond, so for each alignment of document and item every value of the item must stand for one
 value of the document throughout.
 
-The windows of the whole corpus are never built.  Each benchmark window is represented by its longest plain word,
-without which it cannot match; only documents that hold the words of enough windows of one item get windows of
-their own, so nothing that would be reported is lost.
+The windows of the whole corpus are never built.  Each benchmark window is represented by one plain word, its anchor,
+without which it cannot match: the one that fewest items have.  An anchor found in a document tells where the item would
+start there; only where enough windows of an item agree on its start do its words in the document become windows
+of their own, so nothing that would be reported is lost.
 
 * A pair is reported when an alignment holds at least ``min_share`` of the item's windows and at least
   ``min_consistent`` of its values correspond to a single value.
-* Items without any plain word are not searched for.
+* Windows without any plain word, such as sums, are looked for by one of their values.
+* In scripts without spaces between words every character counts as a word.
 * Items with fewer words than a window are one window as a whole.  Inside a longer text they match only with the
   same values, as a few words with other values say little.  Null and empty texts match nothing.
 * Documents without an id are told apart by their text.
@@ -36,13 +38,17 @@ _NUMBER = r"(?<![\p{L}\p{N}])\p{N}[\p{N}.,:/]*(?<=\p{N})(?![\p{L}\p{N}])"
 _VALUE = "\ue000"
 
 
+# Scripts that put no spaces between words.
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+_UNIT = rf"(?<=\p{{N}}) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])"
+
+
 def _slotted(text: Column, capitals: bool) -> Column:
     """The text with a placeholder type before the value of each number, unit and name.
 
     With ``capitals``, every capitalised word is a name, not only those inside a sentence.
     """
-    units = rf"(?<=\p{{N}}) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])"
-    text = F.regexp_replace(text, units, f" unit{_VALUE}$1")
+    text = F.regexp_replace(F.regexp_replace(text, _UNSPACED, " $1 "), _UNIT, f" unit{_VALUE}$1")
     text = F.regexp_replace(text, rf"({_NUMBER})", f"num{_VALUE}$1")
     if capitals:
         return F.regexp_replace(text, r"(?<!\S)([^\p{L}\p{N}\s]*)(\p{Lu}\p{L}*)", f"$1name{_VALUE}$2")
@@ -60,13 +66,13 @@ def _both_templates(text: Column) -> Column:
 
 
 def _searched_words(text: Column) -> Column:
-    """The words of a text as in its template, without looking for placeholders."""
-    return F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s]+", ""), r"\s+")
+    """The words of a text in the places they have in its template, without looking for placeholders."""
+    spaced = F.regexp_replace(F.regexp_replace(text, _UNSPACED, " $1 "), _UNIT, " $1")
+    return F.filter(F.split(F.regexp_replace(F.lower(spaced), r"[^\p{L}\p{N}\s]+", ""), r"\s+"), lambda word: word != "")
 
 
-def _searchable(word: Column) -> Column:
-    """Whether a template word is found by :func:`_searched_words`; one that ends in a number may have lost a unit."""
-    return ~F.contains(word, F.lit(_VALUE)) & ~F.rlike(word, F.lit(r"\p{N}$"))
+def _is_plain(word: Column) -> Column:
+    return ~F.contains(word, F.lit(_VALUE))
 
 
 def _windows(words: str, width: str) -> Column:
@@ -84,6 +90,32 @@ def _windows(words: str, width: str) -> Column:
     return F.when((F.size(words) > 0) & (F.size(words) >= F.col(width)), each)
 
 
+def _anchors(questions: DataFrame, width: int, min_share: float) -> DataFrame:
+    """Words to search documents for: the ``item`` and ``place`` each is from, the ``n`` windows it stands for and how many the item needs.
+
+    A window prefers a word that is plain in both templates, then one that is plain in the first, then a value; of these
+    the one that fewest items have, then the longest.  An item shorter than a window needs all words of its best kind.
+    """
+    first, second = F.col("w")["first"], F.col("w")["second"]
+    kind = F.when(_is_plain(second), 2).when(_is_plain(first), 1).otherwise(0)
+    zipped = F.zip_with(F.col("both")[0], F.col("both")[1], lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    words = questions.select("item", "width", "item_windows", F.posexplode(zipped).alias("place", "w")).select(
+        "item", "width", "item_windows", "place", kind.alias("kind"), F.substring_index(first, _VALUE, -1).alias("anchor"))
+    rarity = words.groupBy("anchor").agg((-F.count_distinct("item")).alias("rarity"))
+    words = stored(words.join(rarity, "anchor"), "benchmark-places")
+
+    covering = F.sequence(F.greatest(F.col("place") - F.col("width") + 1, F.lit(0)), F.least("place", F.col("item_windows") - 1))
+    best = F.max(F.struct("kind", "rarity", F.length("anchor").alias("length"), "anchor", "place")).alias("best")
+    chosen = words.where(F.col("width") == width).select("*", F.explode(covering).alias("item_at")).groupBy("item", "item_at", "item_windows").agg(best)
+    # Windows without a word that is plain in both templates may match in the second one without their anchor.
+    needed = chosen.groupBy("item").agg((min_share * F.max("item_windows") - F.count_if(F.col("best.kind") == 1)).alias("needed"))
+    long = chosen.groupBy("item", "best.anchor", "best.place").agg(F.count("*").alias("n")).join(needed, "item")
+    short = words.where(F.col("width") < width)
+    short = short.join(short.groupBy("item").agg(F.max("kind").alias("kind")), ["item", "kind"])
+    short = short.select("item", "anchor", "place", F.lit(1).cast("long").alias("n")).join(short.groupBy("item").agg(F.count("*").cast("double").alias("needed")), "item")
+    return long.unionByName(short)
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id",
                item_text: str = "text", width: int = WINDOW, min_share: float = 0.3, min_consistent: float = 0.75) -> DataFrame:
     """One row per document and benchmark item found in it.
@@ -91,42 +123,35 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     ``id`` and ``version`` (a hash of the text) identify the document; ``n_windows`` and ``share`` tell how much of
     the item it holds, ``reworded`` whether any value differs from the item's.
     """
-    questions = items.select(F.col(item_id).alias("item"), text_or_empty(item_text).alias("text"))
-    questions = questions.select("item", _both_templates(F.col("text")).alias("both"))
-    questions = questions.select("item", "both", F.posexplode("both").alias("way", "words"))
-    questions = stored(questions.select("item", "both", "way", "words", F.least(F.size("words"), F.lit(width)).alias("width")), "benchmark-words")
-    windows = questions.select("item", "both", "way", "width", "words", F.posexplode(_windows("words", "width")).alias("item_at", "w"))
-    run = lambda words: F.slice(words, F.col("item_at") + 1, F.col("width"))
-    longest = lambda words: F.array_max(F.transform(F.filter(run(words), _searchable), lambda w: F.struct(F.length(w), w.alias("word"))))["word"]
-    # Words that are plain in the second template are plain in the first too.
-    strict, loose = longest(F.col("both")[1]), longest(F.col("both")[0])
-    windows = stored(windows.select("item", "way", "item_at", "w.template", F.col("w.values").alias("item_values"), F.coalesce(strict, loose).alias("anchor"), strict.isNull().alias("free"),
-                                    (F.size("words") - F.col("width") + 1).alias("item_windows"), F.col("width").alias("item_width")), "benchmark-windows")
+    questions = items.select(F.col(item_id).alias("item"), _both_templates(text_or_empty(item_text)).alias("both"))
+    questions = stored(questions.select("item", "both", F.size(F.col("both")[0]).alias("item_words"), F.least(F.size(F.col("both")[0]), F.lit(width)).alias("width"))
+                       .withColumn("item_windows", F.col("item_words") - F.col("width") + 1), "benchmark-words")
+    windows = questions.select("*", F.posexplode("both").alias("way", "words")).select(
+        "item", "way", "item_windows", F.col("width").alias("item_width"), F.posexplode(_windows("words", "width")).alias("item_at", "w"))
+    windows = stored(windows.select("item", "way", "item_at", "w.template", F.col("w.values").alias("item_values"), "item_windows", "item_width"), "benchmark-windows")
     # Spark broadcasts these tables by their stored size; a benchmark too large for that is joined by shuffle.
-    long = windows.where((F.col("item_width") == width) & (F.col("way") == 0))
-    anchored = long.where("anchor is not null").groupBy("anchor", "item").agg(F.count("*").alias("n"))
-    unanchored = long.groupBy("item").agg((min_share * F.max("item_windows") - F.count_if("free")).alias("needed"))
-    # A short item needs all of its plain words.
-    plain = lambda way: F.array_distinct(F.filter(F.col("both")[way], _searchable))
-    short = questions.where((F.col("width") < width) & (F.col("way") == 0)).select(
-        "item", "width", F.when(F.size(plain(1)) > 0, plain(1)).otherwise(plain(0)).alias("plain"))
-    short = short.select("item", F.explode("plain").alias("anchor"), F.lit(1).alias("n"), F.size("plain").alias("needed"), "width")
-    anchored = stored(anchored.join(unanchored, "item").withColumn("width", F.lit(width)).unionByName(short), "benchmark-anchors")
-    anchors = stored(anchored.select("anchor").distinct(), "benchmark-words")
+    anchors = stored(_anchors(questions, width, min_share), "benchmark-anchors")
 
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text")).withColumn("version", F.xxhash64("text"))
-    holders = texts.select("version", F.explode(_searched_words(F.col("text"))).alias("anchor")).join(anchors, "anchor", "left_semi").distinct()
-    holders = holders.join(anchored, "anchor").groupBy("version", "item").agg(
-        F.sum("n").alias("n"), F.max("needed").alias("needed"), F.max("width").alias("width")).where("n >= needed")
-    suspects = stored(holders.groupBy("version").agg(F.collect_set("width").alias("widths")), "benchmark-suspects")
+    hits = texts.select("id", "version", F.posexplode(_searched_words(F.col("text"))).alias("at", "anchor")).join(anchors, "anchor")
+    aligned = hits.groupBy("id", "version", "item", (F.col("at") - F.col("place")).alias("shift")).agg(
+        F.sum("n").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
+    stretches = aligned.select("version", "item", "shift").distinct().join(questions.select("item", "item_words", "width"), "item")
+    suspects = stored(stretches.groupBy("version").agg(F.collect_list(F.struct("item", "shift", "item_words", "width")).alias("stretches")), "benchmark-suspects")
+    # Only the words that an item would cover go on, not the whole text.
+    first = lambda s: F.greatest(s["shift"], F.lit(0))
+    cut = lambda s: F.struct(s["item"].alias("item"), s["shift"].alias("shift"), s["width"].alias("width"), first(s).alias("first"), F.slice(
+        "words", first(s) + 1, F.greatest(s["item_words"] + s["shift"] - first(s), F.lit(0))).alias("words"))
+    found = (texts.join(suspects, "version").select("id", "version", "stretches", F.posexplode(_both_templates(F.col("text"))).alias("way", "words"))
+             .select("id", "version", "way", F.size("words").alias("n_words"), F.explode(F.transform("stretches", cut)).alias("s"))
+             .select("id", "version", "way", "n_words", "s.*")
+             .select("id", "version", "n_words", "item", "shift", "first", F.posexplode(_windows("words", "width")).alias("at", "w"))
+             .select("id", "version", "n_words", "item", (F.col("first") + F.col("at") - F.col("shift")).alias("item_at"), "shift", "w.template", F.col("w.values").alias("values"))
+             .join(windows, ["item", "item_at", "template"]))
     same_values = (F.col("item_width") == width) | (F.col("n_words") == F.col("item_width")) | (F.col("item_values") == F.col("values"))
-    found = (texts.join(suspects, "version").select("id", "version", "widths", F.posexplode(_both_templates(F.col("text"))).alias("way", "words"))
-             .select("id", "version", "way", "words", F.explode("widths").alias("width"))
-             .select("id", "version", F.size("words").alias("n_words"), F.posexplode(_windows("words", "width")).alias("at", "w"))
-             .select("id", "version", "n_words", "at", "w.template", F.col("w.values").alias("values"))
-             .join(windows.drop("anchor", "free"), "template").where(same_values))
+    found = found.where(same_values)
 
-    slots = found.select("id", "version", "item", "way", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_windows",
+    slots = found.select("id", "version", "item", "way", "shift", "item_at", "item_windows",
                          F.explode_outer(F.arrays_zip("item_values", "values")).alias("slot"))
     by_value = slots.groupBy("id", "version", "item", "way", "shift", F.col("slot.item_values").alias("value")).agg(
         F.collect_set("item_at").alias("at"), F.max("item_windows").alias("item_windows"),

@@ -297,3 +297,41 @@ def test_pipeline_stages_take_empty_tables(spark, scratch):
         result = stage(spark, table(spark, ODD).where("false"), scratch)
         assert result.count() == 0, name
         assert name == "packing" or result.columns == table(spark, ODD).columns
+
+
+def test_sums_and_unspaced_scripts_are_found_inside_documents(spark):
+    # Invented questions, one of numbers only and one each in Chinese and Thai.
+    questions = ["12 + 30 = 42 - 7 * 3 + 5 / 2 - 19", "小明有五个苹果他又买了三个现在他一共有几个苹果", "แม่มีส้มเจ็ดผลให้ลูกสามผลเหลือกี่ผล", "1 + 2 = 3"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    texts = [f"{prose(i, 30)} {q} {prose(i + 9, 30)}" for i, q in enumerate(questions)]
+    texts += ["昨天" + questions[1] + "请回答。", "before 12km " + questions[0], prose(77, 200), "小明 和 苹果 12 30 42", *ODD]
+    found = {(r.id, r.item) for r in decontaminate.find_leaks(table(spark, texts), items).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 1), (5, 0)}
+
+
+def test_common_words_far_apart_make_no_document_suspect(spark):
+    """Documents of the items' own words in another order share no start of an item."""
+    questions = [prose(i, 25) for i in range(30)]
+    words = " ".join(questions).split()
+    shuffled = [" ".join(random.Random(i).sample(words, 400)) for i in range(20)]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    assert decontaminate.find_leaks(table(spark, shuffled), items).count() == 0
+    copied = [" ".join([*text.split()[:50 + i], questions[i], *text.split()[50 + i:]]) for i, text in enumerate(shuffled)]
+    assert {(r.id, r.item, r.share) for r in decontaminate.find_leaks(table(spark, copied), items).collect()} == {(i, i, 1.0) for i in range(20)}
+
+
+def test_quality_counts_equal_a_plain_reading(spark, scratch):
+    texts = [*ODD, prose(1, 40), f"{prose(2, 12)}\n" * 3 + "own line #1\n \n" + prose(2, 12), "a b " * 30, "$5 & <b> " + prose(3, 30), "same\nsame\n\n\nsame \n"]
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    for row in quality.quality_rules(spark, scratch).collect():
+        text = "no id" if row.doc_id is None else texts[row.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = defaultdict(list)
+        for i in range(len(words) - 7):
+            windows[tuple(words[i:i + 8])].append(i)
+        repeated = {i + k for at in windows.values() if len(at) > 1 for i in at for k in range(8)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated), failed), text
+        assert not (failed and row.kept)
