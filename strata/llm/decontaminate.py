@@ -7,10 +7,10 @@ template words of a benchmark item.  Two texts with the same template are the sa
 placeholders correspond, so for each alignment of document and item every value of the item must stand for one
 value of the document throughout.
 
-The windows of the whole corpus are never built.  Each benchmark window is represented by one plain word, its anchor,
-without which it cannot match: the one that fewest items have.  An anchor found in a document tells where the item would
-start there; only where enough windows of an item agree on its start do its words in the document become windows
-of their own, so nothing that would be reported is lost.
+The windows of the whole corpus are never built.  Each benchmark window is represented by an anchor, two neighbouring
+plain words (or one, if it has no two) without which it cannot match.  An anchor found in a document tells where the
+item would start there; only where enough windows of an item agree on its start do its words in the document become
+windows of their own, so nothing that would be reported is lost.
 
 * A pair is reported when an alignment holds at least ``min_share`` of the item's windows and at least
   ``min_consistent`` of its values correspond to a single value.
@@ -94,7 +94,8 @@ def _anchors(questions: DataFrame, width: int, min_share: float) -> DataFrame:
     """Words to search documents for: the ``item`` and ``place`` each is from, the ``n`` windows it stands for and how many the item needs.
 
     A window prefers a word that is plain in both templates, then one that is plain in the first, then a value; of these
-    the one that fewest items have, then the longest.  An item shorter than a window needs all words of its best kind.
+    one whose next word is plain too and has to follow it (``next``), then the one that fewest items have, then the longest.
+    An item shorter than a window needs all words of its best kind.
     """
     first, second = F.col("w")["first"], F.col("w")["second"]
     kind = F.when(_is_plain(second), 2).when(_is_plain(first), 1).otherwise(0)
@@ -104,15 +105,21 @@ def _anchors(questions: DataFrame, width: int, min_share: float) -> DataFrame:
     rarity = words.groupBy("anchor").agg((-F.count_distinct("item")).alias("rarity"))
     words = stored(words.join(rarity, "anchor"), "benchmark-places")
 
-    covering = F.sequence(F.greatest(F.col("place") - F.col("width") + 1, F.lit(0)), F.least("place", F.col("item_windows") - 1))
-    best = F.max(F.struct("kind", "rarity", F.length("anchor").alias("length"), "anchor", "place")).alias("best")
-    chosen = words.where(F.col("width") == width).select("*", F.explode(covering).alias("item_at")).groupBy("item", "item_at", "item_windows").agg(best)
+    long = words.where(F.col("width") == width)
+    following = long.select("item", (F.col("place") - 1).alias("place"), F.col("kind").alias("next_kind"), F.col("anchor").alias("next"))
+    pairs = long.join(following, ["item", "place"]).where((F.col("kind") > 0) & (F.col("next_kind") >= F.col("kind"))).drop("next_kind")
+    either = pairs.unionByName(long.withColumn("next", F.lit(None).cast("string")))
+    last = F.col("place") + F.col("next").isNotNull().cast("int")
+    first_window, last_window = F.greatest(last - F.col("width") + 1, F.lit(0)), F.least("place", F.col("item_windows") - 1)
+    covering = F.when(first_window <= last_window, F.sequence(first_window, F.greatest(first_window, last_window)))
+    best = F.max(F.struct("kind", F.col("next").isNotNull().alias("pair"), "rarity", F.length("anchor").alias("length"), "anchor", "next", "place")).alias("best")
+    chosen = either.select("*", F.explode(covering).alias("item_at")).groupBy("item", "item_at", "item_windows").agg(best)
     # Windows without a word that is plain in both templates may match in the second one without their anchor.
     needed = chosen.groupBy("item").agg((min_share * F.max("item_windows") - F.count_if(F.col("best.kind") == 1)).alias("needed"))
-    long = chosen.groupBy("item", "best.anchor", "best.place").agg(F.count("*").alias("n")).join(needed, "item")
+    long = chosen.groupBy("item", "best.anchor", "best.next", "best.place").agg(F.count("*").alias("n")).join(needed, "item")
     short = words.where(F.col("width") < width)
     short = short.join(short.groupBy("item").agg(F.max("kind").alias("kind")), ["item", "kind"])
-    short = short.select("item", "anchor", "place", F.lit(1).cast("long").alias("n")).join(short.groupBy("item").agg(F.count("*").cast("double").alias("needed")), "item")
+    short = short.select("item", "anchor", F.lit(None).cast("string").alias("next"), "place", F.lit(1).cast("long").alias("n")).join(short.groupBy("item").agg(F.count("*").cast("double").alias("needed")), "item")
     return long.unionByName(short)
 
 
@@ -133,7 +140,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     anchors = stored(_anchors(questions, width, min_share), "benchmark-anchors")
 
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text")).withColumn("version", F.xxhash64("text"))
-    hits = texts.select("id", "version", F.posexplode(_searched_words(F.col("text"))).alias("at", "anchor")).join(anchors, "anchor")
+    words = texts.select("id", "version", _searched_words(F.col("text")).alias("words"))
+    words = words.select("id", "version", F.posexplode(F.arrays_zip("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("then"))).alias("at", "word"))
+    words = words.select("id", "version", "at", F.col("word.words").alias("anchor"), F.col("word.then").alias("then"))
+    hits = words.join(anchors, "anchor").where(F.col("next").isNull() | (F.col("next") == F.col("then")))
     aligned = hits.groupBy("id", "version", "item", (F.col("at") - F.col("place")).alias("shift")).agg(
         F.sum("n").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
     stretches = aligned.select("version", "item", "shift").distinct().join(questions.select("item", "item_words", "width"), "item")
