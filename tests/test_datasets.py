@@ -49,7 +49,7 @@ def read(spark, path, fmt, **options):
 
 def test_a_line_holds_exactly_one_object(spark, scratch):
     bad = [order(2, 1.0) + ",", order(3, 1.0) + order(4, 1.0), "[1]", "5", '{"order_id": 5', '{"order_id": "x", "total": 2}', "null"]
-    nested = '{"order_id": 6, "total": "NaN", "placed": "}{", "more": {"a": {}}}'
+    nested = '{"order_id": 6, "total": 2.5, "placed": "}{", "more": {"a": {}}}'
     land(f"{scratch}/in", "\n".join([order(1, 1.0), "  ", *bad, nested]))
     rows = read(spark, f"{scratch}/in", "jsonl").collect()
     assert sorted(r.raw for r in rows if r.raw) == sorted(bad)
@@ -111,3 +111,13 @@ def test_totals_survive_a_crash_between_data_and_commit(spark, scratch, monkeypa
     for _ in range(2):  # the replay, and a replay of the finished batch
         write(second, 2)
         assert totals() == [(0, 5), (1, 1), (2, 1)]
+
+
+def test_json_lines_keep_to_the_kinds_of_their_contract(spark, scratch):
+    """Single quotes are no JSON, a number is no text and quoted NaN is no number; such lines are malformed."""
+    lines = ["{'order_id': 1, 'total': 2}", '{"order_id": 2, "total": "NaN", "placed": "x"}', '{"order_id": 3, "total": 3, "placed": 5}', '{"order_id": 4, "total": 4, "placed": "x"}']
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/orders.json", "w", encoding="utf-8") as file:
+        file.write("\n".join(lines))
+    rows = read(spark, f"{scratch}/in", "jsonl").collect()
+    assert {(r.order_id, r.total, r.placed) for r in rows} == {(None, None, None), (2, None, "x"), (3, 3.0, None), (4, 4.0, "x")}
