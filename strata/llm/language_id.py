@@ -13,8 +13,6 @@ code wins.  Contexts of all languages share one hash table, so a whole batch of
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +24,6 @@ from strata.llm.common import documents
 
 ORDER = 4
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _CONTEXT_TAG = np.uint64(1 << 62)
 
 
@@ -163,7 +160,7 @@ def language_of(trees: ContextTrees | None):
             languages[here] = np.asarray(trees.languages, object)[bits.argmin(axis=1)]
             scores[here] = 1 / chances.sum(axis=1)
         for i, value in enumerate(text.to_pylist()):
-            if not _LETTER.search(value or ""):
+            if not any(map(str.isalpha, value or "")):
                 languages[i], scores[i] = UNKNOWN, 0.0
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], names=["lang", "score"])
     return predict
