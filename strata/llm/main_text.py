@@ -32,11 +32,13 @@ from pyspark.sql import types as T
 from strata.llm.common import pages
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style noscript template textarea title iframe svg math".split())
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+RAW = set("script style noscript template textarea title iframe svg annotation annotation-xml".split())
+# Parts of formulas, whose text reads on within its sentence.
+FORMULA = set("math semantics annotation annotation-xml mrow mi mn mo mtext msup msub msubsup mfrac msqrt mroot mstyle mfenced munder mover munderover mtable mtr mtd".split())
+INLINE = FORMULA | set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 CONTAINERS = set("html body main article section div td tr tbody table center".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-# Tags and ARIA roles whose content is never part of an article.
+# Tags and ARIA roles whose content is never part of an article; a header inside of one holds its title.
 BOILERPLATE_TAGS = set("nav header footer aside button select dialog menu head object".split()) | RAW
 BOILERPLATE_ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 # Words of class or id names that boilerplate often has.
@@ -68,13 +70,17 @@ class Element:
     """
 
     tag: str
-    path: str
+    path: int
     parent: Element | None
     skipped: bool
     doubtful: bool = False
     needed: float = 0.0
     weight: float = 0.0
+    filled: bool = False
     headed: bool = False
+    chosen: bool = False
+    in_article: bool = False
+    doubt: Element | None = None  # the nearest doubtful element, this one included
     children: list[Element] = field(default_factory=list)
 
 
@@ -87,21 +93,26 @@ class Piece:
     block: int
 
 
-def _opened(tag: str, attributes: str, parent: Element) -> Element:
+def _opened(tag: str, attributes: str, parent: Element, paths: dict[tuple[int, str, str], int]) -> Element:
     names = {}
     for name, *values in _NAMES.findall(attributes):
         names.setdefault(name.lower(), "".join(values).lower())
     named = f"{names.get('class', '')} {names.get('id', '')}"
-    skipped = parent.skipped or tag in BOILERPLATE_TAGS or names.get("role") in BOILERPLATE_ROLES
+    skipped = parent.skipped or (tag in BOILERPLATE_TAGS and not (tag == "header" and parent.in_article)) or names.get("role") in BOILERPLATE_ROLES
     doubtful = tag == "form" or (tag not in HEADINGS | {"html", "body", "article", "main"}
                                  and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", named)))
     needed = ASIDE_SHARE if doubtful and not COMMENT_NAMES.isdisjoint(named.split()) else FORM_SHARE if tag == "form" else 0.0
-    return Element(tag, f"{parent.path}/{tag}" + (f".{names['class']}" if names.get("class") else ""), parent, skipped, doubtful, needed)
+    path = paths.setdefault((parent.path, tag, names.get("class") or ""), len(paths) + 1)
+    element = Element(tag, path, parent, skipped, doubtful, needed, in_article=parent.in_article or tag in ("article", "main"), doubt=parent.doubt)
+    if doubtful:
+        element.doubt = element
+    return element
 
 
 def read_pieces(page: str) -> tuple[Element, list[Piece]]:
     """The page's root element and its text pieces in page order, boilerplate left out."""
-    root = current = Element("", "", None, False)
+    root = current = Element("", 0, None, False)
+    paths: dict[tuple[int, str, str], int] = {}  # numbers of the paths from the root, by parent path, tag and class
     pieces, block, at = [], 0, 0
 
     def add(text: str) -> None:
@@ -132,7 +143,7 @@ def read_pieces(page: str) -> tuple[Element, list[Piece]]:
             current = open_.parent
         if tag in VOID:
             continue
-        element = _opened(tag, attributes, current)
+        element = _opened(tag, attributes, current, paths)
         current.children.append(element)
         if tag in RAW:  # its content is no markup
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -166,13 +177,12 @@ def _content(pieces: list[Piece], ratios: np.ndarray) -> np.ndarray:
     doubtful: dict[int, Element] = {}
     marked = np.zeros(len(pieces), bool)
     for i, piece in enumerate(pieces):
-        element = piece.element
+        marked[i] = piece.element.in_article and lengths[i] > 0
+        element = piece.element.doubt
         while element:
-            marked[i] |= element.tag in ("article", "main") and lengths[i] > 0
-            if element.doubtful:
-                doubtful[id(element)] = element
-                inside.setdefault(id(element), []).append(i)
-            element = element.parent
+            doubtful[id(element)] = element
+            inside.setdefault(id(element), []).append(i)
+            element = element.parent.doubt
     kept = np.ones(len(pieces), bool)
     sure = np.ones(len(pieces), bool)
     for within in inside.values():
@@ -211,19 +221,23 @@ def main_text(page: str) -> str:
     kept = _content(pieces, ratios)
     pieces, weights = [p for p, keep in zip(pieces, kept, strict=True) if keep], weights[kept]
     for piece, weight in zip(pieces, weights.tolist(), strict=True):
-        element, headed = piece.element, False
-        while element:
-            headed = headed or (element.tag in HEADINGS and bool(piece.text.strip()))
-            element.weight += weight
-            element.headed = element.headed or headed
-            element = element.parent
+        piece.element.weight += weight
+        piece.element.filled = piece.element.filled or bool(piece.text.strip())
+    elements = [root]
+    for element in elements:  # parents come before their children
+        elements += element.children
+    for element in reversed(elements[1:]):
+        element.headed = element.headed or (element.tag in HEADINGS and element.filled)
+        element.parent.weight += element.weight
+        element.parent.filled = element.parent.filled or element.filled
+        element.parent.headed = element.parent.headed or element.headed
     holder = _holder(root)
+    holder.chosen = True
+    for element in elements[1:]:
+        element.chosen = element.chosen or element.parent.chosen
     blocks: dict[int, list[str]] = {}
     for piece in pieces:
-        element = piece.element
-        while element and element is not holder:
-            element = element.parent
-        if element:
+        if piece.element.chosen:
             blocks.setdefault(piece.block, []).append(piece.text)
     texts = (" ".join(html.unescape("".join(block)).split()) for block in blocks.values())
     return "\n\n".join(text for text in texts if text)

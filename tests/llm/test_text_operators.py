@@ -335,3 +335,20 @@ def test_quality_counts_equal_a_plain_reading(spark, scratch):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed) == (
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated), failed), text
         assert not (failed and row.kept)
+
+
+def test_titles_in_article_headers_and_formulas_stay():
+    page = ("<body><header>Site name</header><article><header><h1>On energy</h1></header><p>Mass and energy are one, as "
+            "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E = m</annotation></semantics></math> tells, with some factor.</p></article></body>")
+    assert main_text.main_text(page) == "On energy\n\nMass and energy are one, as E=m tells, with some factor."
+
+
+def test_unclosed_tags_take_linear_time():
+    text = main_text.main_text("<p>Some words. " + "<font>word, " * 20_000)
+    assert text.count("word,") == 20_000
+
+
+def test_fractions_and_numerals_are_no_letters(spark):
+    trees = language_id.ContextTrees({"x": ["abab"], "y": ["cdcd"]}, order=1)
+    texts = spark.createDataFrame([("\u00bd \u00b2 \u2167 12",), ("",), (None,), ("\u00bd a",)], "text string")
+    assert [r.f.lang for r in texts.coalesce(1).select(language_id.language_of(trees)("text").alias("f")).collect()] == ["und", "und", "und", "x"]
