@@ -1,9 +1,9 @@
 """Jobs over one-document JSON files (the ``transactions_docs`` feed): per-element rejects, the batch
 schema gate, the inferred bronze load, reject unions and reading bronze across contract versions.
 
-Each landed file is one batch.  Its body is parsed once; element typing, per-batch inference and gate
-messages are column expressions and grouped aggregates over all files at once, so no step loops over
-files on the driver.
+Each landed file is one batch.  Its body is parsed once: a job that needs the records more than once stores
+them as variants first.  Element typing, per-batch inference and gate messages are column expressions and
+grouped aggregates over all files at once, so no step loops over files on the driver.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from strata import specs, tables
 from strata.functions.ordering import LATEST_VERSION_ORDER
-from strata.functions.rules import TRANSACTION_RULES, first_failure, is_bad, status_of
+from strata.functions.rules import TRANSACTION_RULES, first_failure, status_of
 from strata.jobs.landing import DEFAULT_ENVIRONMENT, DEFAULT_RUN_ID
 from strata.operators import audit, gate, gold, quality, refine
-from strata.session import new_work_dir
+from strata.session import new_work_dir, stored
 from strata.sinks import writers
 from strata.sources import files, records
 
@@ -39,39 +39,39 @@ def json_array_row_rejects(spark, root):
     return files.element_rejects(_docs(spark, root).select("file_id", "body"), contract, "body")
 
 
-def _gate_checks(spark, root):
+def _elements(spark, root) -> DataFrame:
+    return files.document_elements(_docs(spark, root).select("file_id", "body"), "body")
+
+
+def _gate_checks(spark, root, elements: DataFrame) -> DataFrame:
+    batches = _docs(spark, root).select("file_id")
+    return gate.batch_checks(batches, gate.batch_column_types(elements), _contract(spark, root, DOCS, 2))
+
+
+def _gated_records(spark, root) -> tuple[DataFrame, DataFrame]:
+    """Every record typed by the contract, with its JSON object, and every batch's gate message."""
     contract = _contract(spark, root, DOCS, 2)
-    docs = _docs(spark, root).select("file_id", "body")
-    elements = files.document_elements(docs, "body")
-    column_types = gate.batch_column_types(elements)
-    return contract, elements, gate.batch_checks(docs.select("file_id"), column_types, contract)
+    elements = stored(_elements(spark, root), "document-records")
+    prepared = records.with_fields(elements, contract)
+    typed = prepared.select("file_id", *records.typed_fields(prepared, contract), records.OBJ)
+    return typed, stored(gate.gate_messages(_gate_checks(spark, root, elements)), "gate-messages")
 
 
 def schema_missing_columns(spark, root):
     """Contract columns each document batch lacks."""
-    return gate.missing_columns(_gate_checks(spark, root)[2])
+    return gate.missing_columns(_gate_checks(spark, root, _elements(spark, root)))
 
 
 def schema_type_mismatch(spark, root):
     """Contract columns whose inferred batch type differs from the label, with no widening."""
-    return gate.type_mismatches(_gate_checks(spark, root)[2])
-
-
-def _gated_counts(spark, root):
-    contract, elements, checks = _gate_checks(spark, root)
-    prepared = records.with_fields(elements, contract)
-    typed = prepared.select("file_id", *records.typed_fields(prepared, contract))
-    counts = typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("records_read"),
-                                          F.count_if(is_bad(TRANSACTION_RULES)).alias("_rule_bad"))
-    docs = _docs(spark, root).select("file_id")
-    out = (docs.join(counts, "file_id", "left").join(gate.gate_messages(checks), "file_id", "left")
-           .fillna(0, ["records_read", "_rule_bad"]))
-    return out
+    return gate.type_mismatches(_gate_checks(spark, root, _elements(spark, root)))
 
 
 def schema_gate(spark, root):
     """The all-or-nothing gate verdict of each document batch and the rows it passes or rejects."""
-    out = _gated_counts(spark, root)
+    typed, messages = _gated_records(spark, root)
+    counts = typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("records_read"))
+    out = messages.join(counts, "file_id", "left").fillna(0, ["records_read"])
     passed = F.col("gate_message").isNull()
     return out.select("file_id", passed.alias("passed"), F.col("gate_message").alias("message"),
                       F.when(passed, F.col("records_read")).otherwise(F.lit(0)).cast("long").alias("rows_passed"),
@@ -89,19 +89,15 @@ def bronze_ingest_inferred(spark, root, work: str | None = None, run_id: str = D
     per batch records the load's start and end time.
     """
     timer = audit.StepTimer()
-    contract, elements, checks = _gate_checks(spark, root)
-    prepared = records.with_fields(elements, contract)
-    typed = prepared.select("file_id", *records.typed_fields(prepared, contract),
-                            F.to_json(F.col(records.OBJ)).alias("raw_record"))
-    messages = gate.gate_messages(checks)
+    typed, messages = _gated_records(spark, root)
+    typed = typed.withColumn("raw_record", F.to_json(records.OBJ)).drop(records.OBJ)
     reason = F.coalesce(F.col("gate_message"), first_failure(TRANSACTION_RULES))
     classified = typed.join(messages, "file_id", "left").withColumn("error_reason", reason)
     work = work or new_work_dir(spark, "bronze-inferred")
     writers.good_and_bad(classified.drop("gate_message"), f"{work}/bronze/good", f"{work}/bronze/bad")
     good = spark.read.parquet(f"{work}/bronze/good").groupBy("file_id").agg(F.count(F.lit(1)).alias("records_good"))
     bad = spark.read.parquet(f"{work}/bronze/bad").groupBy("file_id").agg(F.count(F.lit(1)).alias("records_bad"))
-    summary = (_docs(spark, root).select("file_id").join(messages, "file_id", "left")
-               .join(good, "file_id", "left").join(bad, "file_id", "left")
+    summary = (messages.join(good, "file_id", "left").join(bad, "file_id", "left")
                .fillna(0, ["records_good", "records_bad"])
                .withColumn("records_read", F.col("records_good") + F.col("records_bad"))
                .withColumn("status", status_of(F.col("records_good"), F.col("records_bad"))))
@@ -129,9 +125,8 @@ def _typed_docs_v2(spark, root):
 def union_rejects(spark, root):
     """Schema rejects (every record of a batch failing the gate, with its message) and rule rejects of the
     transactions feed combined by column name."""
-    typed = _typed_docs_v2(spark, root)
-    messages = gate.gate_messages(_gate_checks(spark, root)[2]).filter(F.col("gate_message").isNotNull())
-    schema_rejects = (typed.join(messages, "file_id")
+    typed, messages = _gated_records(spark, root)
+    schema_rejects = (typed.join(messages.filter(F.col("gate_message").isNotNull()), "file_id")
                       .select("txn_id", "user_id", "amount", "location", "merchant_id", "timestamp", "fee", "currency",
                               F.col("gate_message").alias("error_reason")))
     rule_rejects = quality.invalid_rows(quality.classify(tables.txn_records(spark, root)))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from strata import tables
 from strata.functions import rules as R
-from strata.operators import audit, gold, profiles, quality, refine
+from strata.functions.timestamps import rfc3339_to_utc
+from strata.operators import activity, audit, gold, profiles, quality, refine
+from strata.session import stored
 
 # Run parameters used when a caller gives none; a scheduler passes its own per run.
 DEFAULT_RUN_ID = "run-00000000-0000-0000-0000-000000000001"
@@ -218,3 +220,15 @@ def txn_identity_conflicts(spark, root):
     """Keys whose versions disagree on account or merchant."""
     return profiles.identity_conflicts(_bronze_good(spark, root, ["txn_id", "user_id", "merchant_id", "amount"])
                                        .filter(F.col("txn_id").isNotNull()))
+
+
+def load_reconciliation(spark, root):
+    """What became of every landed record, counted per file, so that no loss goes unseen."""
+    return profiles.record_fates(tables.txn_landing(spark, root).select(*C6, "file_id", "landed_at"))
+
+
+def account_activity_features(spark, root, window: dt.timedelta = dt.timedelta(hours=24)):
+    """Each published transaction with what its account did before it, as input of risk models."""
+    rows = silver(spark, root).withColumn("event_time", rfc3339_to_utc(F.col("timestamp")))
+    rows = stored(rows.select("txn_id", "user_id", "merchant_id", "amount", "event_time"), "published-transactions")
+    return activity.activity_before(rows, window).drop("merchant_id", "amount")

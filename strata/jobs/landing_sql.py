@@ -217,3 +217,19 @@ SELECT d.day AS landing_date, d.event_date, CAST(w.n AS BIGINT) AS count_before,
   w.total AS sum_before, coalesce(n.total, 0.0) AS sum_after
 FROM differing d JOIN totals_was w ON w.day = d.day AND w.event_date IS NOT DISTINCT FROM d.event_date
 LEFT JOIN totals_now n ON n.day = d.day AND n.event_date IS NOT DISTINCT FROM d.event_date"""
+RECORD_FATES = f"""WITH good AS (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {LATEST_ORDER}) AS rn FROM txn_landing WHERE {GOOD}),
+  fates AS (SELECT file_id, 'rejected' AS fate FROM txn_landing WHERE NOT {GOOD} UNION ALL
+    SELECT file_id, CASE WHEN rn > 1 THEN 'superseded' WHEN amount > 0 THEN 'published' ELSE 'withheld' END FROM good)
+SELECT file_id, count(*) AS records_read, count(*) FILTER (WHERE fate = 'rejected') AS rejected,
+  count(*) FILTER (WHERE fate = 'superseded') AS superseded, count(*) FILTER (WHERE fate = 'withheld') AS withheld,
+  count(*) FILTER (WHERE fate = 'published') AS published FROM fates GROUP BY file_id"""
+ACTIVITY_BEFORE = f"""WITH {SILVER_CTE},
+  timed AS (SELECT *, {event_time()} AS event_time, epoch_us({event_time()}) AS us FROM silver WHERE user_id IS NOT NULL AND {event_time()} IS NOT NULL)
+SELECT txn_id, user_id, event_time, count(*) OVER day AS txns_before, coalesce(sum(amount) OVER day, 0) AS amount_before,
+  (us - max(us) OVER earlier) / 1e6 AS sec_since_last,
+  CASE WHEN merchant_id IS NOT NULL THEN us = min(us) OVER (PARTITION BY user_id, merchant_id) END AS new_merchant
+FROM timed WINDOW day AS (PARTITION BY user_id ORDER BY us RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING),
+  earlier AS (PARTITION BY user_id ORDER BY us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+RETAINED_ROWS = f"""WITH good AS (SELECT {C6}, file_id, landed_at, landed_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AS recent FROM txn_landing WHERE {GOOD})
+SELECT {C6}, file_id, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id, recent ORDER BY {LATEST_ORDER}) AS rn FROM good) WHERE recent OR rn = 1"""

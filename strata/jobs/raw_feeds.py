@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from strata import specs, tables
 from strata.functions.json_values import BOM
-from strata.session import new_work_dir
+from strata.operators import contracts
+from strata.session import new_work_dir, stored
 from strata.sinks import writers
-from strata.sources import records
+from strata.sources import files, records
 
 KEYS = ["file_id", "line_no"]
 
@@ -80,3 +81,14 @@ def csv_header_check(spark, root, dataset: str = "transactions_csv", version: in
                .when(numeric, F.lit("no header"))
                .otherwise(F.lit("mismatch")))
     return first.select("file_id", ok.alias("header_ok"), problem.alias("problem"))
+
+
+def contract_draft(spark, root, share: float = 0.9, work: str | None = None):
+    """Draft contracts for the events and document feeds from what they landed, and store them as a contract table
+    (``contract_fields.parquet`` in the working folder) from which a typed read can start."""
+    documents = files.document_elements(tables.dataset_documents(spark, root, "transactions_docs").select("body"), "body")
+    feeds = {"events": _event_objects(spark, root), "transactions_docs": documents}
+    objects = [feed.select(F.lit(name).alias("dataset_name"), records.OBJ) for name, feed in feeds.items()]
+    drafts = stored(contracts.drafted_fields(stored(objects[0].unionByName(objects[1]), "landed-objects"), records.OBJ, share), "contract-drafts")
+    contracts.as_contract_table(drafts).write.parquet(f"{work or new_work_dir(spark, 'drafted-contracts')}/contract_fields.parquet")
+    return drafts

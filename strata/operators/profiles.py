@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.rules import TRANSACTION_RULES, first_failure, is_bad, status_of
+from strata.functions.rules import TRANSACTION_RULES, first_failure, is_bad, positive, status_of
 from strata.functions.timestamps import rfc3339_to_utc, utc_date
+from strata.operators import quality, refine
 from strata.tables import CONTRACT_COLUMNS
 
 
@@ -146,3 +147,18 @@ def rows_beyond_watermark(df: DataFrame, delay: dt.timedelta) -> DataFrame:
     return times.join(seen, "landed_at").groupBy(utc_date(F.col("landed_at")).alias("landing_date")).agg(
         F.sum("n").alias("rows"), count(F.col("event").isNull()).alias("no_event_time"),
         count(F.col("event") <= F.col("watermark")).alias("dropped"))
+
+
+def record_fates(landed: DataFrame, key: str = "txn_id", rules=TRANSACTION_RULES) -> DataFrame:
+    """Per landed file, how many of its records were rejected, superseded by another version, withheld for their
+    amount, or published.  Every record has exactly one fate.
+
+    The chosen version of each key carries its file along, so records are never joined with each other.
+    """
+    read = landed.groupBy("file_id").agg(F.count(F.lit(1)).alias("records_read"), F.count_if(is_bad(rules)).alias("rejected"))
+    live = F.coalesce(positive("amount"), F.lit(False))
+    chosen = (refine.latest_per_key(quality.good_rows(landed, rules), key).groupBy("file_id")
+              .agg(F.count_if(~live).alias("withheld"), F.count_if(live).alias("published")))
+    superseded = F.col("records_read") - F.col("rejected") - F.col("withheld") - F.col("published")
+    return (read.join(chosen, "file_id", "left").fillna(0, ["withheld", "published"])
+            .select("file_id", "records_read", "rejected", superseded.alias("superseded"), "withheld", "published"))

@@ -68,9 +68,10 @@ class VersionedTables:
 
     def files_with(self, table: str, condition, schema=None) -> list[str]:
         """Names of the table's files that hold a row for which the condition is true."""
-        rows = self.read(table, schema)
-        if not rows.inputFiles():
+        files = self.files(table)
+        if not files:
             return []
+        rows = self.read(table, schema, files)
         return self.names(table, [row[0] for row in rows.where(condition).select("_metadata.file_path").distinct().collect()])
 
     def stage(self, rows: DataFrame, table: str, partition_by=()) -> list[str]:

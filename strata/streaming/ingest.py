@@ -10,6 +10,7 @@ a restart resumes after the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -21,7 +22,7 @@ from strata.functions.rules import TRANSACTION_RULES, first_failure, positive
 from strata.functions.timestamps import rfc3339_to_utc, utc_hour_start
 from strata.operators import audit
 from strata.operators.quality import good_rows
-from strata.session import path_exists
+from strata.session import child_names, path_exists
 
 REASON = "error_reason"
 
@@ -84,21 +85,32 @@ def hourly_merchant_totals(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_sum")))
 
 
-def upserted_rows(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+def _current_days(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest day list (``day``, ``folder``) of an upserted table, or the newest of an earlier batch."""
+    lists = f"{path}/days"
+    batches = sorted((int(name.removeprefix("batch_id=")) for name in child_names(spark, lists) if name.startswith("batch_id=")), reverse=True)
+    for batch_id in batches:
+        # A folder without its success marker belongs to a batch that stopped before its commit.
+        if (before is None or batch_id < before) and path_exists(spark, f"{lists}/batch_id={batch_id}/_SUCCESS"):
+            return spark.read.schema("day date, folder string").parquet(f"{lists}/batch_id={batch_id}")
+    return None
+
+
+def _rows_of_days(spark: SparkSession, path: str, schema, days: DataFrame | None) -> DataFrame:
+    rows = T.StructType([*schema, T.StructField("day", T.DateType())])
+    folders = [] if days is None else [f"{path}/data/{row.folder}" for row in days.select("folder").collect()]  # one a calendar day
+    if not folders:
+        return spark.createDataFrame([], rows)
+    return spark.read.schema(rows).option("basePath", f"{path}/data").parquet(*folders).select(*rows.names)
+
+
+def upserted_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     """The current rows of a table kept by :func:`upsert_result_writer`, with their ``day``.
 
-    ``schema`` is that of the aggregate.  ``before`` gives the table as it was before that batch.
+    ``schema`` is that of the aggregate.  Only the newest version of each day is opened, however many batches there were.
     """
-    if isinstance(schema, str):
-        schema = T.StructType.fromDDL(schema)
-    versions = T.StructType([*schema, T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, f"{path}/commits"):
-        return spark.createDataFrame([], versions).drop("batch_id")
-    earlier = F.lit(True) if before is None else F.col("batch_id") < before
-    commits = spark.read.schema("day date, batch_id long").parquet(f"{path}/commits").filter(earlier)
-    newest = commits.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    stored = spark.read.schema(versions).parquet(f"{path}/data").filter(earlier)
-    return stored.join(newest, ["day", "batch_id"], "left_semi").drop("batch_id")
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _rows_of_days(spark, path, schema, _current_days(spark, path))
 
 
 def upsert_result_writer(path: str, keys, day_of):
@@ -106,21 +118,31 @@ def upsert_result_writer(path: str, keys, day_of):
     whose totals changed, with their full new values.
 
     A batch writes new versions of the days it touches, with the changed groups in place of their old rows, to a
-    folder of its own, and then a commit record naming those days.  Nothing committed is ever replaced, so a crash
-    at any point loses nothing, and a replayed batch starts from the same earlier state.  Keys compare NULL-safely,
-    so a NULL merchant is a group of its own; days must not be NULL.  Read the table with :func:`upserted_rows`.
+    folder of its own, and then commits a list of all days with the folder that holds each one's newest version.
+    The next batch reads that list and the days it touches itself, so its cost does not grow with the number of
+    batches.  Rows once written are never replaced, so a crash at any point loses nothing, and a replayed
+    batch starts from the same earlier state.  Folders that the newest list does not name can be deleted once no
+    running query reads them.  Keys compare NULL-safely, so a NULL merchant is a group of its own; days must not be
+    NULL.  Read the table with :func:`upserted_rows`.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         changed = batch.withColumn("day", day_of(batch)).persist()
         try:
-            days = changed.select("day").distinct()
-            old = upserted_rows(batch.sparkSession, path, batch.schema, before=batch_id).join(days, "day", "left_semi")
+            touched = changed.select("day").distinct()
+            earlier = _current_days(spark, path, before=batch_id)
+            old_days = None if earlier is None else earlier.join(touched, "day", "left_semi")
+            old = _rows_of_days(spark, path, batch.schema, old_days)
             new_keys = changed.select(*[F.col(k).alias(f"_{k}") for k in keys])
             same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
             merged = old.join(new_keys, same_key, "left_anti").unionByName(changed)
-            merged.write.mode("overwrite").partitionBy("day").parquet(f"{path}/data/batch_id={batch_id}")
-            days.write.mode("overwrite").parquet(f"{path}/commits/batch_id={batch_id}")
+            attempt = f"attempt={uuid.uuid4().hex}"
+            merged.write.partitionBy("day").parquet(f"{path}/data/{attempt}")
+            days = touched.withColumn("folder", F.concat(F.lit(f"{attempt}/day="), F.col("day").cast("string")))
+            if earlier is not None:
+                days = days.unionByName(earlier.join(touched, "day", "left_anti"))
+            days.coalesce(1).write.mode("overwrite").parquet(f"{path}/days/batch_id={batch_id}")
         finally:
             changed.unpersist()
 

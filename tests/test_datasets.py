@@ -99,7 +99,7 @@ def test_totals_survive_a_crash_between_data_and_commit(spark, scratch, monkeypa
     plain = type(second.write).parquet
 
     def stops_before_commit(self, path, *args, **kwargs):
-        if "/commits/" in path:
+        if "/days/" in path:
             raise RuntimeError("stopped")
         return plain(self, path, *args, **kwargs)
 

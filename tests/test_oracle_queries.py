@@ -40,6 +40,8 @@ PAIRS = [
     (history.gold_restatements, landing_sql.RESTATED_DAYS),
     (history.silver_history, landing_sql.PUBLISHED_PERIODS),
     (landing.late_rows_beyond_watermark, landing_sql.ROWS_BEYOND_WATERMARK),
+    (landing.load_reconciliation, landing_sql.RECORD_FATES),
+    (landing.account_activity_features, landing_sql.ACTIVITY_BEFORE),
     (audit_log.reject_rate_per_run, audit_log_sql.REJECT_RATE_PER_RUN),
     (audit_log.latest_status_per_dataset, audit_log_sql.LATEST_STATUS),
     (audit_log.failed_steps_log, audit_log_sql.FAILURE_CAUSES),

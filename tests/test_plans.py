@@ -4,7 +4,7 @@ exactly one shuffle in the silver rebuild, and pruned, filtered scans."""
 import pytest
 
 from strata import specs, tables
-from strata.jobs import landing, raw_feeds
+from strata.jobs import documents, landing, raw_feeds
 from strata.operators import quality, refine
 from strata.plans import ingest
 
@@ -45,3 +45,9 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     assert "PushedFilters: [IsNotNull(txn_id)]" in text
     text = plan(landing.approx_distinct_users_per_day(spark, sf001))
     assert "ReadSchema: struct<user_id:bigint,landed_at:timestamp>" in text
+
+
+@pytest.mark.parametrize("job", [documents.schema_gate, documents.union_rejects])
+def test_documents_are_parsed_before_the_records_are_shared(spark, sf001, job):
+    assert "parse_json" not in plan(job(spark, sf001)) and "parseJson" not in plan(job(spark, sf001))
+    assert "parse" in plan(documents.schema_missing_columns(spark, sf001)).lower()

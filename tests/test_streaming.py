@@ -1,5 +1,6 @@
 """Streaming ingestion survives stops and replays: each file once, each batch's output and audit once."""
 
+import datetime as dt
 import json
 import os
 
@@ -66,3 +67,14 @@ def test_hourly_totals_upsert_across_restarts(spark, scratch):
     run()
     rows = stream.upserted_rows(spark, out, TOTALS).collect()
     assert len(rows) == 1 and (rows[0].txn_count, rows[0].amount_sum) == (3, 8.0)
+
+
+def test_a_batch_opens_only_the_newest_version_of_each_day(spark, scratch):
+    write = stream.upsert_result_writer(scratch, ["hour"], lambda df: utc_date(F.col("hour")))
+    opened = []
+    for batch_id in range(12):  # two days in turn, so ten versions become obsolete
+        hour = dt.datetime(2026, 1, 1 + batch_id % 2, 10, tzinfo=dt.timezone.utc)
+        write(spark.createDataFrame([(hour, batch_id)], "hour timestamp, n long"), batch_id)
+        opened.append(len(stream.upserted_rows(spark, scratch, "hour timestamp, n long").inputFiles()))
+    assert opened == [1] + [2] * 11
+    assert sorted(r.n for r in stream.upserted_rows(spark, scratch, "hour timestamp, n long").collect()) == [10, 11]
