@@ -15,6 +15,8 @@ compares a document with the whole corpus:
 Links are wanted for their components, so a first pass verifies only each group's closest partner; the
 second pass takes all remaining pairs of groups that are still in different components.  A dense cluster
 then costs about one comparison per member instead of one per pair, and no link between components is lost.
+A shingle that very many groups share is split into blocks for separate tasks: at random in the first pass, and in
+the second so that every group outside the shingle's largest component meets all others.
 
 * A text with fewer words than a shingle is one shingle as a whole; null, empty and blank texts have no
   shingles and link with nothing.
@@ -42,6 +44,9 @@ COUNTERS = 1 << 16
 # Documents without an id get one from their text, beyond all real ids.
 NO_ID_FROM = 1 << 62
 
+# Groups under one shingle that a task compares with each other.
+BLOCK_GROUPS = 4096
+
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 _SIGNATURE = T.StructType([T.StructField("n_shingles", T.IntegerType()), T.StructField("d1", T.LongType()),
                            T.StructField("d2", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType())),
@@ -214,14 +219,6 @@ def _whole_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.nd
         yield _columns(held)
 
 
-def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only the rows whose token belongs to two groups or more."""
-    for rows in _whole_tokens(batches):
-        same = rows["token"][1:] == rows["token"][:-1]
-        keep = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(rows["token"]) else same
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in rows.values()], names=list(rows))
-
-
 def _columns(batches: list[pa.RecordBatch]) -> dict[str, np.ndarray]:
     table = pa.Table.from_batches(batches)
     return {name: table.column(name).to_numpy() for name in table.column_names}
@@ -281,8 +278,35 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _in_block(number: Column) -> Column:
+    """What a block of a split shingle goes by in place of its token."""
+    return F.xxhash64("token", number)
+
+
+def _random_blocks(shared: DataFrame, block_groups: int) -> DataFrame:
+    """Rows of shingles that more than ``block_groups`` groups share, dealt into blocks that differ by shingle."""
+    number = F.pmod(F.xxhash64("id", "token"), F.ceil(F.col("n") / block_groups))
+    return shared.withColumn("token", F.when(F.col("n") > block_groups, _in_block(number)).otherwise(F.col("token")))
+
+
+def _meeting_blocks(common: DataFrame, block_groups: int) -> DataFrame:
+    """Rows of such shingles in blocks where any two groups of different components meet at least once.
+
+    The largest component is dealt among the blocks and all other groups go to each of them.  Shingles whose groups
+    are all in one component have nothing left to compare.
+    """
+    largest = (common.groupBy("token", "component").agg(F.count("*").alias("members"))
+               .groupBy("token").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("components"))
+               .where("components > 1").select("token", "largest"))
+    blocks = F.ceil(F.col("n") / block_groups)
+    one = F.array(F.pmod(F.xxhash64("id"), blocks))
+    numbers = F.when(F.col("component") == F.col("largest"), one).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    return (common.join(largest, "token").withColumn("block", F.explode(numbers))
+            .withColumn("token", _in_block(F.col("block"))).select(*common.columns))
+
+
 def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text: str = "text", width: int = 5,
-                              percent: int = 80) -> DataFrame:
+                              percent: int = 80, block_groups: int = BLOCK_GROUPS) -> DataFrame:
     """One row per input row: ``id``, ``n_shingles`` and ``component``, the smallest id it is linked to.
 
     Documents link when their sets of ``width``-word shingles (A-Z lower-cased) have a Jaccard similarity of
@@ -299,16 +323,19 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text:
     outlines = groups.select(F.col("group").alias("id"), F.col("n_shingles").alias("size"), "lead.outline")
     tokens = groups.select(F.posexplode("lead.prefix").alias("place", "token"), F.col("n_shingles").alias("size"), F.col("group").alias("id"),
                            F.col("group").alias("component"), *[F.col("lead")[s].alias(s) for s in _SKETCH])
-    by_token = lambda rows: rows.repartition("token").sortWithinPartitions("token", "size", "id")
-    shared = stored(by_token(tokens).mapInArrow(_shared_tokens, tokens.schema), "shared-shingles")
+    counts = stored(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"), "shingle-counts")
+    shared = stored(tokens.join(counts, "token"), "shared-shingles")
 
+    by_token = lambda rows: rows.select(tokens.columns).repartition("token").sortWithinPartitions("token", "size", "id")
     pairs = "a long, b long, distance int"
-    nearest = (by_token(shared).mapInArrow(_close_pairs(percent, closest=True), pairs)
+    nearest = (by_token(_random_blocks(shared, block_groups)).mapInArrow(_close_pairs(percent, closest=True), pairs)
                .groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b")))
     first = connected_components(_verified(nearest, outlines, texts, width, percent))
-    labelled = (shared.drop("component").join(first, "id", "left")
-                .select("place", "token", "size", "id", F.coalesce("component", "id").alias("component"), *_SKETCH))
-    rest = by_token(labelled).mapInArrow(_close_pairs(percent, closest=False), pairs).select("a", "b").distinct()
+    labelled = lambda rows: (rows.drop("component").join(first, "id", "left")
+                             .withColumn("component", F.coalesce("component", "id")).select(shared.columns))
+    common = stored(labelled(shared.where(F.col("n") > block_groups)), "common-shingles")
+    apart = labelled(shared.where(F.col("n") <= block_groups)).union(_meeting_blocks(common, block_groups))
+    rest = by_token(apart).mapInArrow(_close_pairs(percent, closest=False), pairs).select("a", "b").distinct()
     links = _verified(rest, outlines, texts, width, percent).union(first)
 
     # An id that stands for several different texts ties their groups together.

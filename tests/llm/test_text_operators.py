@@ -93,9 +93,10 @@ def test_near_duplicates_equal_all_pairs_comparison(spark):
             texts.append(" ".join(changed))
     docs = table(spark, texts)
     for width, percent in ((3, 90), (5, 80)):
-        found = near_duplicates.near_duplicate_components(docs, width=width, percent=percent).collect()
         expected = shingle_components([(r.doc_id, r.text) for r in docs.collect()], width, percent)
-        assert {tuple(r) for r in found} == expected
+        for block_groups in (near_duplicates.BLOCK_GROUPS, 4):  # with 4, most shared shingles are split
+            found = near_duplicates.near_duplicate_components(docs, width=width, percent=percent, block_groups=block_groups).collect()
+            assert {tuple(r) for r in found} == expected
     kept = near_duplicates.one_of_each_group(docs.union(table(spark, texts[-1:], first=len(texts) - 1)))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(i for i, _, c in expected if i == c)
