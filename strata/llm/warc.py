@@ -184,8 +184,9 @@ def read_archives(files: DataFrame) -> DataFrame:
     """The records of archives listed in a column ``path``.
 
     A revisit has no ``payload``; its ``payload_bytes`` and ``payload_digest`` are those of the page it refers to.
+    There is a task for each archive: left to itself, Spark would put so short a table into one.
     """
-    return files.select("path").repartition(F.col("path")).mapInArrow(_read_files, RECORDS)
+    return files.select("path").repartition(max(files.count(), 1)).mapInArrow(_read_files, RECORDS)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
