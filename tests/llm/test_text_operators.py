@@ -143,6 +143,27 @@ def test_line_tokens_add_up(spark, rule):
     assert sums == {r.doc_id: len(coder.encode(r.text or "")) for r in docs.collect()}
 
 
+@pytest.mark.parametrize("rule", ["first", "last", "middle"])
+def test_each_section_holds_the_tokens_whose_anchor_lies_in_it(spark, rule):
+    rng, coder = random.Random(4), tokens.encoder(tokens.default_vocabulary())
+    texts = ["".join(rng.choice(["harbor", " isl", "and", "\n", "é", "\U0001F600", "漢字", " "]) for _ in range(60)) for _ in range(20)]
+    cuts = [[sorted(rng.sample(range(len(t) + 1), 2)) for _ in range(6)] for t in texts]  # sections overlap and leave gaps
+    docs = spark.createDataFrame(list(zip(texts, cuts, strict=True)), "text string, cuts array<array<long>>")
+    docs = docs.withColumn("parts", F.transform("cuts", lambda c: F.struct(c[0].alias("start"), c[1].alias("end"))))
+    expected = Counter()
+    for text, spans in zip(texts, cuts, strict=True):
+        holder = [i for i, character in enumerate(text) for _ in character.encode()]  # the character of each byte
+        at, anchors = 0, []
+        for token in coder.whole.encode(text, add_special_tokens=False).ids:
+            held = holder[at:at + int(coder.byte_lengths[token])]
+            anchors.append({"first": held[0], "last": held[-1], "middle": held[(len(held) - 1) // 2]}[rule])
+            at += len(held)
+        expected.update((text, i, a, b, sum(a <= x < b for x in anchors)) for i, (a, b) in enumerate(spans))
+    counted = token_counts.count_section_tokens(docs, "parts", rule=rule)
+    assert Counter(tuple(r) for r in counted.select("row.text", "section", "start", "end", "n_tokens").collect()) == expected
+    assert token_counts.count_section_tokens(docs.limit(0), "parts", rule=rule).count() == 0
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     copies = [t for i in range(30) for t in [prose(i, 5)] * (i % 4 + 1)] + ["large group"] * 60 + [None, ""]
     shards = sharding.balanced_shards(table(spark, copies), F.coalesce("text", F.lit("")), n_shards=5).collect()
