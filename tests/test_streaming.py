@@ -53,6 +53,19 @@ def test_file_ingest_restarts_without_loss_or_repeats(spark, scratch):
     assert spark.read.parquet(f"{lake}/audit").count() == 2
 
 
+def test_batches_bounded_by_bytes_take_many_small_files(spark, scratch):
+    for i in range(40):
+        land(f"{scratch}/src", f"{i}.json", [rec(i, 5.0, i)])
+    batches = []
+    for limit in (1 << 20, 1000):  # a file has about 130 bytes
+        records = stream.file_stream(spark, f"{scratch}/src", SCHEMA, "json", {"multiLine": "false"}, max_bytes_per_trigger=limit)
+        seen = []
+        stream.run_available(records, f"{scratch}/ckpt-{limit}", lambda batch, batch_id: seen.append(batch.count()))
+        assert sum(seen) == 40
+        batches.append(len(seen))
+    assert batches[0] == 1 and batches[1] > 3
+
+
 def test_hourly_totals_upsert_across_restarts(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/totals", f"{scratch}/ckpt"
     sink = stream.upsert_result_writer(out, ["window_start", "merchant_id"], lambda df: utc_date(F.col("window_start")))
