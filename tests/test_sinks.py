@@ -57,6 +57,17 @@ def test_empty_audit_writes_nothing(spark, scratch):
     assert (back.records_read, back.records_good, back.status) == (3, 3, "SUCCESS")
 
 
+def test_a_backlog_of_batches_is_appended_by_one_job_with_a_file_for_each(spark, scratch):
+    rows = spark.range(3000).selectExpr("id", "cast(id % 300 AS int) AS batch")
+    writers.append(rows, f"{scratch}/t", batch="batch", batches=300)
+    writers.append(rows.filter("batch = 0").drop("batch"), f"{scratch}/t")
+    table = spark.read.parquet(f"{scratch}/t")
+    assert table.columns == ["id"] and (table.count(), table.distinct().count()) == (3010, 3000)
+    per_file = table.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.collect_set(F.col("id") % 300).alias("batches")).collect()
+    assert all(len(r.batches) == 1 for r in per_file)
+    assert [r.batches[0] for r in sorted(per_file) if r.batches[0]] == list(range(1, 300))
+
+
 def test_reader_options_case_insensitive_last_wins():
     merged = files.merge_options({"multiLine": "true", "mode": "PERMISSIVE"}, {"MULTILINE": "false", "multiline": "x"})
     assert {k.lower(): v for k, v in merged.items()} == {"multiline": "x", "mode": "PERMISSIVE"}
