@@ -66,6 +66,16 @@ def test_batches_bounded_by_bytes_take_many_small_files(spark, scratch):
     assert batches[0] == 1 and batches[1] > 3
 
 
+def test_keys_are_kept_outside_the_heap_unless_the_session_names_a_store(spark, scratch):
+    land(f"{scratch}/src", "a.json", [rec(1, 5.0, 1), rec(1, 5.0, 1), rec(2, 5.0, 1)])
+    records = stream.with_arrival_time(stream.file_stream(spark, f"{scratch}/src", SCHEMA, "json", {"multiLine": "false"}))
+    stream.run_available(stream.dedup_within_watermark(records), f"{scratch}/ckpt", sink_path=f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+    with open(f"{scratch}/ckpt/offsets/0") as fh:
+        assert stream.ROCKSDB in fh.read()
+    assert stream.STATE_STORE not in spark.conf.getAll
+
+
 def test_hourly_totals_upsert_across_restarts(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/totals", f"{scratch}/ckpt"
     sink = stream.upsert_result_writer(out, ["window_start", "merchant_id"], lambda df: utc_date(F.col("window_start")))
