@@ -68,6 +68,15 @@ def test_a_backlog_of_batches_is_appended_by_one_job_with_a_file_for_each(spark,
     assert [r.batches[0] for r in sorted(per_file) if r.batches[0]] == list(range(1, 300))
 
 
+def test_results_of_many_runs_are_appended_run_by_run(spark, scratch):
+    results = [audit.StepResult(f"run-{i // 2}", "d", "bronze", "SUCCESS", i, i, 0) for i in range(100)]
+    runs = audit.audit_frame(spark, results).withColumn("run", F.substring("run_id", 5, 9).cast("int"))
+    writers.append_audit(runs, f"{scratch}/audit", batch="run", batches=50)
+    back = spark.read.parquet(f"{scratch}/audit")
+    assert back.columns == audit.AUDIT_COLUMNS and sorted(r.records_read for r in back.collect()) == list(range(100))
+    assert len(data_files(f"{scratch}/audit")) == 50
+
+
 def test_reader_options_case_insensitive_last_wins():
     merged = files.merge_options({"multiLine": "true", "mode": "PERMISSIVE"}, {"MULTILINE": "false", "multiline": "x"})
     assert {k.lower(): v for k, v in merged.items()} == {"multiline": "x", "mode": "PERMISSIVE"}
