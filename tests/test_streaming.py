@@ -101,3 +101,19 @@ def test_a_batch_opens_only_the_newest_version_of_each_day(spark, scratch):
         opened.append(len(stream.upserted_rows(spark, scratch, "hour timestamp, n long").inputFiles()))
     assert opened == [1] + [2] * 11
     assert sorted(r.n for r in stream.upserted_rows(spark, scratch, "hour timestamp, n long").collect()) == [10, 11]
+
+
+def test_a_batch_is_computed_once_and_leaves_one_file_a_day(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(n):
+        computed.add(1)
+        return n
+
+    write = stream.upsert_result_writer(scratch, ["hour"], lambda df: utc_date(F.col("hour")))
+    hours = [(dt.datetime(2026, 1, 1 + i % 2, i // 2, tzinfo=dt.timezone.utc), i) for i in range(40)]
+    rows = spark.createDataFrame(hours, "hour timestamp, n long").repartition(8)
+    write(rows.withColumn("n", F.udf(counted, "long")("n")), 0)
+    assert computed.value == 40
+    totals = stream.upserted_rows(spark, scratch, "hour timestamp, n long")
+    assert sorted(r.n for r in totals.collect()) == list(range(40)) and len(totals.inputFiles()) == 2
