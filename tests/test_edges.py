@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -262,3 +263,17 @@ def test_command_line_run(spark, scratch, capsys):
     with pytest.raises(ValueError):
         main(["--config", f"{scratch}/config", "--lake", f"{scratch}/lake2", "--dataset", "missing"])
     assert not os.path.exists(f"{scratch}/lake2")
+
+
+def _optimized_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_filter_on_typed_records_does_not_parse_them_again(spark):
+    lines = spark.createDataFrame([('{"a": 1, "b": "x"}',), ('{"a": "one"}',), ("{",)], "value string")
+    contract = Contract("feed", 1, (ContractField("a", "long", 1), ContractField("b", "string", 2)))
+    typed = files.type_json_lines(lines, contract, corrupt_column="raw")
+    bad = typed.filter("raw IS NOT NULL")
+    assert sorted(r.raw for r in bad.collect()) == ["{", '{"a": "one"}']
+    parses = lambda df: len(re.findall("parse_?json", _optimized_plan(df), re.IGNORECASE))
+    assert parses(bad) == parses(typed) > 0
