@@ -277,3 +277,12 @@ def test_a_filter_on_typed_records_does_not_parse_them_again(spark):
     assert sorted(r.raw for r in bad.collect()) == ["{", '{"a": "one"}']
     parses = lambda df: len(re.findall("parse_?json", _optimized_plan(df), re.IGNORECASE))
     assert parses(bad) == parses(typed) > 0
+
+
+def test_documents_are_judged_once_and_not_for_each_element(spark):
+    docs = spark.createDataFrame([(1, '[{"a": 1}, 2, {"a": 3}]'), (2, "[]"), (3, '{"a": 4}'), (4, "[{"), (5, " ")], "file_id long, value string")
+    elements = files.document_elements(docs)
+    rows = elements.selectExpr("file_id", "element_no", "to_json(_obj) AS o").collect()
+    assert sorted((tuple(r) for r in rows), key=str) == [(1, 1, '{"a":1}'), (1, 3, '{"a":3}'), (3, 1, '{"a":4}'), (4, None, None)]
+    above, below = _optimized_plan(elements).split("Generate", 1)
+    assert "_doc#" not in above and "_elements#" in below
