@@ -39,15 +39,24 @@ def late_arrivals(df: DataFrame) -> DataFrame:
                  (F.max("_d") / F.lit(1e6)).cast("double").alias("max_delay_sec")))
 
 
+def _rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among some keys; NULL is a key like any other."""
+    listed = keys.select(F.col(key).alias("_key"))
+    return rows.join(listed, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+
+
 def duplicate_keys(bronze_good: DataFrame, key: str = "txn_id", columns=CONTRACT_COLUMNS) -> DataFrame:
-    """Keys that arrived more than once, with how many distinct versions and files they span."""
-    return (bronze_good.groupBy(key)
+    """Keys that arrived more than once, with how many distinct versions and files they span.
+
+    Distinct values take a row for each of them and much memory, so only rows of repeated keys get that far.
+    """
+    repeated = bronze_good.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n >= 2")
+    return (_rows_with_keys(bronze_good, repeated, key).groupBy(key)
             .agg(F.count(F.lit(1)).alias("versions"),
                  F.countDistinct(F.struct(*columns)).alias("distinct_rows"),
                  F.countDistinct("file_id").alias("files"),
                  F.min("landed_at").alias("first_landed_at"),
-                 F.max("landed_at").alias("last_landed_at"))
-            .filter(F.col("versions") >= 2))
+                 F.max("landed_at").alias("last_landed_at")))
 
 
 def _row_fingerprint(columns) -> list:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.timestamps import rfc3339_to_utc
-from strata.operators import audit, gate, quality, refine
+from strata.operators import audit, gate, profiles, quality, refine
 from strata.plans import history, ingest
 from strata.sources import files, records
 from strata.specs import Contract, ContractField, DatasetSpec
@@ -286,3 +286,15 @@ def test_documents_are_judged_once_and_not_for_each_element(spark):
     assert sorted((tuple(r) for r in rows), key=str) == [(1, 1, '{"a":1}'), (1, 3, '{"a":3}'), (3, 1, '{"a":4}'), (4, None, None)]
     above, below = _optimized_plan(elements).split("Generate", 1)
     assert "_doc#" not in above and "_elements#" in below
+
+
+def good_versions(spark):
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, 5, 7, 1), (1, 5, 7, 2), (2, 5, 7, 1), (3, 5, None, 1), (3, 6, 8, 1), (None, 5, 7, 1), (None, None, 7, 2), (4, None, None, 1), (4, None, None, 1)]
+    return spark.createDataFrame([(*r, at) for r in rows], "txn_id long, user_id long, merchant_id long, file_id long, landed_at timestamp")
+
+
+def test_only_repeated_keys_reach_the_distinct_counts(spark):
+    repeated = profiles.duplicate_keys(good_versions(spark), columns=["txn_id", "user_id", "merchant_id"])
+    assert {tuple(r)[:4] for r in repeated.collect()} == {(1, 2, 1, 2), (3, 2, 2, 1), (None, 2, 2, 2), (4, 2, 1, 1)}
+    assert "LeftSemi" in _optimized_plan(repeated).split("Expand", 1)[1]  # other rows go before they are multiplied
