@@ -8,6 +8,8 @@ are few (days x reasons), never over raw records.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,15 +126,13 @@ def distinct_users_per_day(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 def identity_conflicts(bronze_good: DataFrame, key: str = "txn_id", identity=("user_id", "merchant_id")) -> DataFrame:
     """Keys whose versions disagree on who or where (account or merchant), with how many distinct values
     each side has.  Silver keeps the latest version, so such keys deserve review rather than silent
-    replacement.  NULL counts as a value of its own."""
-    aggs = [F.count(F.lit(1)).alias("versions")]
-    for c in identity:
-        aggs.append(F.countDistinct(F.coalesce(F.col(c).cast("string"), F.lit("<null>"))).alias(f"distinct_{c}"))
-    out = bronze_good.groupBy(key).agg(*aggs)
-    cond = None
-    for c in identity:
-        cond = (F.col(f"distinct_{c}") > 1) if cond is None else cond | (F.col(f"distinct_{c}") > 1)
-    return out.filter(cond)
+    replacement.  NULL counts as a value of its own.
+
+    The least and greatest value tell which keys disagree; distinct values are counted for those only."""
+    differs = reduce(or_, [(F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1) for c in identity])
+    disagreeing = bronze_good.groupBy(key).agg(F.coalesce(differs, F.lit(False)).alias("differs")).filter("differs")
+    distinct = [F.countDistinct(F.coalesce(F.col(c).cast("string"), F.lit("<null>"))).alias(f"distinct_{c}") for c in identity]
+    return _rows_with_keys(bronze_good, disagreeing, key).groupBy(key).agg(F.count(F.lit(1)).alias("versions"), *distinct)
 
 
 def rows_beyond_watermark(df: DataFrame, delay: dt.timedelta) -> DataFrame:

@@ -298,3 +298,9 @@ def test_only_repeated_keys_reach_the_distinct_counts(spark):
     repeated = profiles.duplicate_keys(good_versions(spark), columns=["txn_id", "user_id", "merchant_id"])
     assert {tuple(r)[:4] for r in repeated.collect()} == {(1, 2, 1, 2), (3, 2, 2, 1), (None, 2, 2, 2), (4, 2, 1, 1)}
     assert "LeftSemi" in _optimized_plan(repeated).split("Expand", 1)[1]  # other rows go before they are multiplied
+
+
+def test_only_disagreeing_keys_reach_the_distinct_counts(spark):
+    conflicts = profiles.identity_conflicts(good_versions(spark))
+    assert {tuple(r) for r in conflicts.collect()} == {(3, 2, 2, 2), (None, 2, 2, 1)}
+    assert "LeftSemi" in _optimized_plan(conflicts).split("Expand", 1)[1]
