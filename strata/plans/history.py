@@ -9,9 +9,11 @@ landing order is a running ``max`` per key.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from itertools import pairwise
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import tables
@@ -126,33 +128,34 @@ def gold_restatements(spark: SparkSession, root: str) -> DataFrame:
     return restated_days(_good_history(spark, root))
 
 
-def merge_changes(new_state: DataFrame, old_state: DataFrame | None, touched: DataFrame, key: str = "txn_id") -> DataFrame:
-    """Keys a merge inserted into, updated in and deleted from silver, looking only at the keys the
-    merged batches touched.  A key is in silver while its newest version's amount is positive or NaN;
-    it is updated when it stays in and its six contract columns change (NULL equals NULL, NaN equals NaN)."""
-    now = new_state.join(touched, key, "left_semi")
-    payload = [c for c in C6 if c != key]
-    if old_state is None:
-        before = now.limit(0)
-    else:
-        before = old_state.join(touched, key, "left_semi")
-    n = now.select(key, *[F.col(c).alias(f"n_{c}") for c in payload])
-    o = before.select(key, *[F.col(c).alias(f"o_{c}") for c in payload])
-    both = n.join(o, key, "full_outer")
-    now_in = F.coalesce(F.col("n_amount") > 0, F.lit(False))
-    was_in = F.coalesce(F.col("o_amount") > 0, F.lit(False))
-    same = F.lit(True)
-    for c in payload:
-        same = same & F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
-    return both.agg(F.count_if(~was_in & now_in).alias("inserted"),
-                    F.count_if(was_in & now_in & ~same).alias("updated"),
-                    F.count_if(was_in & ~now_in).alias("deleted"))
+def merge_change(now: str, was: str, key: str = "txn_id") -> Column:
+    """What a merge did to a key's silver row: ``inserted``, ``updated``, ``deleted`` or NULL for nothing.
+
+    ``now`` and ``was`` name structs of the key's newest version after and before the merge.  A key is in silver while
+    that version's amount is positive or NaN; it is updated when it stays in and its six contract columns change (NULL
+    equals NULL, NaN equals NaN).
+    """
+    now_in, was_in = [F.coalesce(F.col(f"{side}.amount") > 0, F.lit(False)) for side in (now, was)]
+    same = reduce(and_, [F.col(f"{now}.{c}").eqNullSafe(F.col(f"{was}.{c}")) for c in C6 if c != key])
+    return F.when(F.col(key).isNotNull(), F.when(~was_in & now_in, "inserted").when(was_in & now_in & ~same, "updated").when(was_in & ~now_in, "deleted"))
 
 
 def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def merged_state(batch: DataFrame, old: DataFrame, key: str, buckets: int) -> DataFrame:
+    """The newest version of every key of a batch and of the state it falls into, by ``bucket``, with its ``merge_change``.
+
+    One shuffle: rows placed by bucket are also grouped by key within it, and a key's old and new version meet there.
+    """
+    payload = [c for c in batch.columns if c != key]
+    rows = batch.withColumn("_old", F.lit(False)).unionByName(old.withColumn("_old", F.lit(True)))
+    versions = rows.withColumn("bucket", _bucket(key, buckets)).repartition("bucket").groupBy("bucket", key).agg(
+        F.max(version_struct(LATEST_VERSION_ORDER, payload)).alias("v"), F.max(F.when(F.col("_old"), F.struct(*payload))).alias("was"))
+    return versions.select("bucket", key, *[f"v.{c}" for c in payload], merge_change("v", "was", key).alias("merge_change"))
+
+
 def upsert_batches(spark: SparkSession, batches: DataFrame, work: str, key: str = "txn_id", group_by: str = "month",
                    buckets: int = 64) -> DataFrame:
     """Merge landed batches into silver state in landing order, resuming after the last merged one.
@@ -174,16 +177,14 @@ def upsert_batches(spark: SparkSession, batches: DataFrame, work: str, key: str
     for version, (start, end) in enumerate(pairwise([*starts, None]), last["version"] + 1 if last else 1):
         batch = pending.filter(F.col("landed_at") >= F.lit(start))
         batch = batch if end is None else batch.filter(F.col("landed_at") < F.lit(end))
-        newest = refine.latest_per_key(batch, key).withColumn("bucket", _bucket(key, buckets))
-        touched = {f"bucket={r.bucket}" for r in newest.select("bucket").distinct().collect()}
+        touched = {f"bucket={r.bucket}" for r in batch.select(_bucket(key, buckets).alias("bucket")).distinct().collect()}
         files = [name for name in tables.files("state") if touched & set(name.split("/"))]
-        old = tables.read("state", batches.schema, files).withColumn("bucket", _bucket(key, buckets))
-        # One shuffle: rows placed by bucket are also grouped by key within it.
-        payload = [c for c in batches.columns if c != key]
-        merged = (newest.unionByName(old).repartition("bucket").groupBy("bucket", key)
-                  .agg(F.max(version_struct(LATEST_VERSION_ORDER, payload)).alias("v")).select("bucket", key, *[f"v.{c}" for c in payload]))
+        old = tables.read("state", batches.schema, files)
+        merged = merged_state(batch, old, key, buckets)
         state = Change(tables.stage(merged, "state", ["bucket"]), files)
-        changes = merge_changes(tables.read("state", batches.schema, state.add), old if files else None, newest.select(key), key)
+        # Counted from the stored rows, so a task that ran twice counts once.
+        changes = tables.read("state", "merge_change string", state.add).agg(
+            *[F.count_if(F.col("merge_change") == change).alias(change) for change in ("inserted", "updated", "deleted")])
         through = batch.agg(F.max("landed_at").alias("last_landed_at"))
         merge = changes.crossJoin(through).select(F.lit(version).cast("long").alias("version"), "last_landed_at", "inserted", "updated", "deleted")
         tables.commit({"state": state, "merges": Change(tables.stage(merge, "merges"))})

@@ -77,7 +77,7 @@ class VersionedTables:
     def stage(self, rows: DataFrame, table: str, partition_by=()) -> list[str]:
         """Write rows to new files that belong to no table yet; return their names."""
         path = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
         return self.names(table, self.spark.read.schema(rows.schema).parquet(path).inputFiles())
 
     def commit(self, changes: dict[str, Change]) -> int:

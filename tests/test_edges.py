@@ -186,6 +186,19 @@ def test_upsert_is_replay_safe(spark, scratch):
     assert sorted(map(repr, first.collect())) == sorted(map(repr, want.collect())) == sorted(map(repr, again.collect()))
 
 
+def test_merge_moves_rows_once_and_tells_what_changed(spark):
+    schema = "txn_id long, user_id long, amount double, location string, merchant_id long, timestamp string, file_id long, landed_at timestamp"
+    row = lambda txn, amount, day: (txn, 1, amount, "x", 1, "t", day, dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc))
+    old = spark.createDataFrame([row(1, 5.0, 1), row(2, 5.0, 1), row(3, 5.0, 1), row(4, 5.0, 1), row(5, 0.0, 1)], schema)
+    batch = spark.createDataFrame([row(1, 6.0, 2), row(2, 0.0, 2), row(3, 5.0, 2), row(5, 7.0, 2), row(6, 8.0, 2), row(7, 0.0, 2)], schema)
+    merged = history.merged_state(batch, old, "txn_id", 4)
+    changes = {r.txn_id: (r.amount, r.merge_change) for r in merged.collect()}
+    assert changes == {1: (6.0, "updated"), 2: (0.0, "deleted"), 3: (5.0, None), 4: (5.0, None), 5: (7.0, "inserted"), 6: (8.0, "inserted"),
+                       7: (0.0, None)}
+    plan = merged.select("*")._jdf.queryExecution().executedPlan().toString()  # not run yet, so each exchange stands there once
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def _write_lines(path, lines):
     os.makedirs(path, exist_ok=True)
     with open(os.path.join(path, "part-0.json"), "w") as fh:
