@@ -223,11 +223,10 @@ def keep_good_documents(docs: DataFrame, text: str = "text", lang: str = "lang",
     version = F.xxhash64(F.col(text).cast("string")).alias("version")
     counted = stored(docs.select(F.col(lang).alias("lang"), F.col(source).alias("source"), version, text_counts(F.col(text).cast("string")).alias("counts")),
                      "quality-counts")
-    # Equal texts of a group share their verdict, so rejected ones are found again by group and text.
-    group = lambda lang, source: _groups(F.col(lang), F.col(source))[0].alias("group")
-    rejected = with_verdict(counted, fit_outlier_model(counted)).where(~F.col("kept")).select(group("row.lang", "row.source"), "row.version")
-    rows = docs.select(F.struct("*").alias("row"), group(lang, source), version)
-    return rows.join(stored(rejected.distinct(), "quality-rejected"), ["group", "version"], "left_anti").select("row.*")
+    # The model is small and joins where the texts lie: counting them once more costs less than moving them to a list of rejected ones.
+    again = text_counts.asNondeterministic()(F.col(text).cast("string"))  # not repeated in filters below the join
+    rows = docs.select(F.struct("*").alias("row"), F.col(lang).alias("lang"), F.col(source).alias("source"), again.alias("counts"))
+    return with_verdict(rows, fit_outlier_model(counted)).where("kept").select("row.row.*")
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:

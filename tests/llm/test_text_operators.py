@@ -374,3 +374,12 @@ def test_fractions_and_numerals_are_no_letters(spark):
     trees = language_id.ContextTrees({"x": ["abab"], "y": ["cdcd"]}, order=1)
     texts = spark.createDataFrame([("\u00bd \u00b2 \u2167 12",), ("",), (None,), ("\u00bd a",)], "text string")
     assert [r.f.lang for r in texts.coalesce(1).select(language_id.language_of(trees)("text").alias("f")).collect()] == ["und", "und", "und", "x"]
+
+
+def test_good_documents_are_kept_without_moving_their_texts(spark):
+    words = "plain words of an ordinary text that says a little about something and then goes on for a while until it ends".split()
+    texts = [" ".join(words[i % 7:] + words[:i % 7]) for i in range(60)] + ["too short", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' AS lang", "'web' AS source")
+    kept = quality.keep_good_documents(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(60))
+    assert "LeftAnti" not in kept._jdf.queryExecution().optimizedPlan().toString()
