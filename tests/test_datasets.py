@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata import specs
+from strata import specs, tables
 from strata.functions.timestamps import utc_date
 from strata.plans import ingest
 from strata.streaming import ingest as stream
@@ -121,3 +121,14 @@ def test_json_lines_keep_to_the_kinds_of_their_contract(spark, scratch):
         file.write("\n".join(lines))
     rows = read(spark, f"{scratch}/in", "jsonl").collect()
     assert {(r.order_id, r.total, r.placed) for r in rows} == {(None, None, None), (2, None, "x"), (3, 3.0, None), (4, 4.0, "x")}
+
+
+def test_bodies_of_one_row_group_are_dealt_to_many_tasks(spark, scratch):
+    """Made-up bodies of random digits, so that they do not compress to almost nothing."""
+    bodies = spark.range(400, numPartitions=1).selectExpr(
+        "id AS file_id", "'docs' AS dataset_name", "timestamp'2026-01-01' AS landed_at",
+        "array_join(transform(sequence(1, 1000), i -> sha2(concat(id, ' ', i), 256)), '') AS body")
+    bodies.write.parquet(f"{scratch}/feed_files.parquet")
+    rows = tables.dataset_documents(spark, scratch, "docs").selectExpr("file_id", "length(body) AS size", "spark_partition_id() AS task")
+    per_task = [r.bytes for r in rows.groupBy("task").agg(F.sum("size").alias("bytes")).collect()]
+    assert sum(per_task) == 400 * 64_000 and max(per_task) < 200 * 64_000
