@@ -132,3 +132,13 @@ def test_bodies_of_one_row_group_are_dealt_to_many_tasks(spark, scratch):
     rows = tables.dataset_documents(spark, scratch, "docs").selectExpr("file_id", "length(body) AS size", "spark_partition_id() AS task")
     per_task = [r.bytes for r in rows.groupBy("task").agg(F.sum("size").alias("bytes")).collect()]
     assert sum(per_task) == 400 * 64_000 and max(per_task) < 200 * 64_000
+
+
+def test_files_in_one_folder_give_their_number(spark, scratch):
+    for number, total in ((7, 1.5), (12, 2.5)):
+        land(f"{scratch}/json", order(number, total), f"file-{number}.txt")
+        land(f"{scratch}/csv", f"order_id,total,placed\n{number},{total},N/A\n", f"file-{number}.txt")
+    named, numbers = {"fileIdPattern": r"^file-(\d+)"}, [(7, 7), (12, 12)]
+    for fmt, folder, options in (("jsonl", "json", {}), ("json", "json", {}), ("csv", "csv", {"header": "true"})):
+        rows = ingest.read_dataset(spark, specs.DatasetSpec("orders", fmt, f"{scratch}/{folder}", 1, {**options, **named}), ORDERS)
+        assert sorted((r.file_id, r.order_id) for r in rows.collect()) == numbers
